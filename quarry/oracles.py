@@ -1,3 +1,19 @@
-"""DuckDB SQL stating what several queries return, used as tests of the Spark code."""
+"""DuckDB SQL stating what queries return, read from ``quarry/plans/sql``.
 
-ORACLES: dict[str, str] = {}
+Each file is named after the query it checks; the SQL reads the project
+tables as views of the same names.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_sql() -> dict[str, str]:
+    """Map of query name to DuckDB SQL."""
+    folder = resources.files("quarry.plans") / "sql"
+    return {
+        entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")
+        for entry in folder.iterdir()
+        if entry.name.endswith(".sql")
+    }
