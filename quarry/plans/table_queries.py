@@ -435,3 +435,35 @@ def fasta_composition_job(spark, folder):
     from quarry.plans.fasta_jobs import composition_job
 
     return composition_job(read_table(spark, folder, "fasta_lines"), scratch_path(spark, "fasta-composition"))
+
+
+# --- streaming -----------------------------------------------------------------------
+# The given tables are single Parquet files; each stream reads its table's
+# file from the folder as a file stream (a glob filter picks the file).
+
+_CORPUS_SCHEMA = "file string, line_no bigint, line string"
+_PROTEIN_SCHEMA = "line_id bigint, line string"
+_FLAT_SCHEMA = "line_id bigint, " + ", ".join(
+    f"{c} string" for c in ("product", "title", "price", "user", "profile_name", "helpfulness", "score", "time", "summary", "text")
+)
+
+
+def streaming_word_count(spark, folder):
+    from quarry.streaming.aggregates import stream_word_counts
+
+    return stream_word_counts(spark, folder, scratch_path(spark, "stream-words"), fmt="parquet",
+                              schema=_CORPUS_SCHEMA, text="line", file_filter="corpus_lines.parquet")
+
+
+def streaming_residue_counts(spark, folder):
+    from quarry.streaming.aggregates import stream_residue_counts
+
+    return stream_residue_counts(spark, folder, scratch_path(spark, "stream-residues"), fmt="parquet",
+                                 schema=_PROTEIN_SCHEMA, text="line", file_filter="protein_lines.parquet")
+
+
+def streaming_product_means(spark, folder):
+    from quarry.streaming.aggregates import stream_product_means
+
+    return stream_product_means(spark, folder, scratch_path(spark, "stream-means"), fmt="parquet",
+                                schema=_FLAT_SCHEMA, file_filter="review_flat.parquet")

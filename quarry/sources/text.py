@@ -20,21 +20,27 @@ from quarry.operators.ordering import offsets_by
 
 
 def _root_prefix(root: str) -> str:
-    return os.path.abspath(root).rstrip("/") + "/" if "://" not in root else root.rstrip("/") + "/"
+    """The root as a path prefix comparable with ``_metadata.file_path`` minus its scheme."""
+    if root.startswith("file:"):
+        from urllib.parse import unquote, urlparse
 
+        root = unquote(urlparse(root).path)
+    elif "://" in root:
+        return root.split("://", 1)[1].split("/", 1)[-1].rstrip("/") + "/"
+    return os.path.abspath(root).rstrip("/") + "/"
 
-def read_lines(spark: SparkSession, root: str, strip_cr: bool = True) -> DataFrame:
-    """Read every file under ``root`` as ``(file, line_no, line)``.
+
+def read_lines(spark: SparkSession, root: str, strip_cr: bool = True, files: list[str] | None = None) -> DataFrame:
+    """Read every file under ``root`` (or only ``files``) as ``(file, line_no, line)``.
 
     Only a line feed ends a line; with ``strip_cr`` one carriage return
     before it is dropped, so CRLF files read like LF files. Empty and blank
     lines are rows. ``file`` is the path relative to ``root``.
     """
     prefix = _root_prefix(root)
+    reader = spark.read.option("lineSep", "\n")
     raw = (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .text(root)
+        (reader.text(files) if files else reader.option("recursiveFileLookup", "true").text(root))
         .select(
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_split"),
