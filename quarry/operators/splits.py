@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from quarry.operators.ordering import with_row_ids
 
 
-def number_ratings(ratings: DataFrame) -> DataFrame:
+def number_ratings(ratings: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Add ``row_id``: the 0-based rank of ``line_id`` among all ratings."""
+    if block_rows:
+        return with_row_ids(ratings, "line_id", "row_id", block_rows=block_rows)
     return with_row_ids(ratings, "line_id", "row_id")
 
 

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numbers import trim_space
 from quarry.functions.text import strip_one_cr
-from quarry.operators.ordering import Running, offsets_by, running_totals
+from quarry.operators.ordering import DEFAULT_BLOCK_ROWS, Running, offsets_by, running_totals
 
 _BLANK = r"(?U)^\s*$"
 
 
-def dump_lines_with_records(lines: DataFrame) -> DataFrame:
+def dump_lines_with_records(lines: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Label every non-separator line of a dump with its ``record_no``.
 
     Input: ``(file, line_no, line)`` with dense 0-based line numbers per file.
@@ -38,6 +38,7 @@ def dump_lines_with_records(lines: DataFrame) -> DataFrame:
             Running("_first", F.col("line_no"), "min"),
         ],
         groups=["file"],
+        block_rows=block_rows,
     )
     starts = scanned.withColumn(
         "_start",
@@ -46,7 +47,9 @@ def dump_lines_with_records(lines: DataFrame) -> DataFrame:
             & ((F.col("line_no") == F.col("_first")) | (F.col("_last_sep") == F.col("line_no") - 1))
         ).cast("bigint"),
     )
-    numbered = running_totals(starts, "line_no", [Running("_rec", F.col("_start"), "sum")], groups=["file"])
+    numbered = running_totals(
+        starts, "line_no", [Running("_rec", F.col("_start"), "sum")], groups=["file"], block_rows=block_rows
+    )
     per_file = starts.groupBy("file").agg(F.sum("_start").alias("_records"))
     file_offsets = offsets_by(per_file, "file", "_records", "_rec_off").select("file", "_rec_off")
     content = numbered.where(~F.col("_sep")).join(file_offsets, "file")

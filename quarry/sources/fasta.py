@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.sequences import SEQUENCE_SEPARATOR
-from quarry.operators.ordering import Running, running_totals
+from quarry.operators.ordering import DEFAULT_BLOCK_ROWS, Running, running_totals
 
 _TRAILING_SPACE = r"(?U)\s+$"
 _ANY_SPACE = r"(?U)\s+"
 
 
-def fasta_entries(lines: DataFrame) -> DataFrame:
+def fasta_entries(lines: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """One row per entry: ``file, entry_no, header, sequence``.
 
     Input: ``(file, line_no, line)``. A line starting with ``>`` opens an
@@ -24,7 +24,8 @@ def fasta_entries(lines: DataFrame) -> DataFrame:
     is_header = F.col("line").startswith(">")
     marked = lines.select("file", "line_no", "line", is_header.alias("_hdr"))
     scanned = running_totals(
-        marked, "line_no", [Running("_entries", F.col("_hdr").cast("bigint"), "sum")], groups=["file"]
+        marked, "line_no", [Running("_entries", F.col("_hdr").cast("bigint"), "sum")], groups=["file"],
+        block_rows=block_rows,
     )
     body = scanned.where(F.col("_entries") > 0).withColumn("entry_no", F.col("_entries") - 1)
     header = F.regexp_replace(F.expr("substring(line, 2)"), _TRAILING_SPACE, "")
