@@ -25,19 +25,19 @@ _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def first_seen_values(records: DataFrame, kinds: Sequence[tuple[str, str]] = (("product", PRODUCT_KEY), ("user", USER_KEY))) -> DataFrame:
-    """``(kind, value, first_record_no)`` for every non-null value of the given keys."""
+    """``(kind, value, first_record_no)`` for every non-null value of the given keys.
+
+    All kinds come from one aggregation: each record contributes one
+    (kind, value) pair per key, and partial minima combine map-side.
+    """
     values = record_values(records, [(key, kind) for kind, key in kinds])
-    parts = [
-        values.where(F.col(kind).isNotNull())
-        .groupBy(F.col(kind).alias("value"))
+    pairs = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("value")) for kind, _ in kinds])
+    exploded = values.select("record_no", F.explode(pairs).alias("_p")).select("record_no", "_p.kind", "_p.value")
+    return (
+        exploded.where(F.col("value").isNotNull())
+        .groupBy("kind", "value")
         .agg(F.min("record_no").alias("first_record_no"))
-        .select(F.lit(kind).alias("kind"), "value", "first_record_no")
-        for kind, _ in kinds
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    )
 
 
 def number_first_seen(first_seen: DataFrame, base: DataFrame | None = None) -> DataFrame:

@@ -11,8 +11,9 @@ every row into one task. Here the order key is cut into blocks of
    n / block_rows rows; a window over it gives every block the total of all
    earlier blocks in its group.
 3. The block totals are joined back on (group, block) and combined with the
-   local values. The join's small side is left to adaptive execution, which
-   broadcasts it only when its measured size is under the threshold.
+   local values. The large side keeps the partitioning of step 1, so only
+   the small carry table moves; adaptive execution broadcasts it instead
+   when its measured size is under the threshold.
 
 The plan is deterministic, so recomputing a lost partition gives the same
 numbers, and it needs no checkpoint. Order keys must be unique within a group
@@ -78,7 +79,9 @@ def running_totals(
         frame = upto.rowsBetween(Window.unboundedPreceding, 0 if m.inclusive else -1)
         local = local.withColumn(f"_l{i}", _agg(m.kind, F.col(f"_v{i}")).over(frame))
 
-    summary = keyed.groupBy(*groups, _BLOCK).agg(
+    # The window's output is already hash-partitioned by (groups, block), so
+    # this aggregation and the join below add no shuffle of the large side.
+    summary = local.groupBy(*groups, _BLOCK).agg(
         *[_agg(m.kind, F.col(f"_v{i}")).alias(f"_b{i}") for i, m in enumerate(measures)]
     )
     earlier = Window.partitionBy(*groups).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators import etl
+from quarry.session import materialize
 from quarry.sources import dump
 from quarry.sources.reviews import render_review_lines, write_review_lines
 
@@ -16,17 +17,21 @@ from quarry.sources.reviews import render_review_lines, write_review_lines
 ENCODED = (("product_id", "product"), ("user_id", "user"))
 
 
-def parse_dump(lines: DataFrame, layout: Sequence[tuple[str, str, str]], record_offset: int = 0):
-    """Records, bad lines and flat rows (original strings) of dump lines.
+def parse_dump(lines: DataFrame, layout: Sequence[tuple[str, str, str]], records_path: str,
+               record_offset: int = 0):
+    """Records, bad lines and flat rows (trimmed strings) of dump lines.
 
     ``record_offset`` shifts ``record_no`` so that later batches continue
-    the numbering of earlier ones.
+    the numbering of earlier ones. The labelled lines are persisted (both
+    the records and the bad-line branches read them) and the records are
+    written to ``records_path`` once, since the dictionary, the flat rows
+    and the counts all read them.
     """
     labelled = dump.dump_lines_with_records(lines)
     if record_offset:
         labelled = labelled.withColumn("record_no", F.col("record_no") + F.lit(record_offset))
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
-    records = dump.review_records(labelled)
+    records = materialize(dump.review_records(labelled), records_path)
     bad = dump.dump_bad_lines(labelled)
     flat = etl.flat_reviews(records, layout)
     return records, bad, flat
@@ -41,7 +46,7 @@ def review_etl_job(lines: DataFrame, layout: Sequence[tuple[str, str, str]], out
     ``encode``, the ``dictionary`` of product and user ids. Returns the
     flat rows read back.
     """
-    records, bad, flat = parse_dump(lines, layout)
+    records, bad, flat = parse_dump(lines, layout, f"{out}/records")
     bad.write.parquet(f"{out}/quarantine")
     if encode:
         dictionary = etl.number_first_seen(etl.first_seen_values(records))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import TOKENIZERS, strip_one_cr
 from quarry.operators import etl, evaluation, recommend, reviews, sequences, splits, words
 from quarry.plans import jobs
-from quarry.session import scratch_path
+from quarry.session import materialize, scratch_path
 from quarry.sources import dump, fasta
 from quarry.sources.reviews import render_review_lines, write_review_lines
 from quarry.sources.sequences import sequence_records
@@ -333,8 +333,9 @@ def review_dump_quarantine(spark, folder):
 
 
 def first_seen_ids(spark, folder):
-    records = dump.review_records(_dump_labelled(spark, folder))
-    return etl.number_first_seen(etl.first_seen_values(records))
+    # The first-seen table is read twice (block windows and block totals), so write it once.
+    seen = materialize(etl.first_seen_values(dump.review_records(_dump_labelled(spark, folder))), name="first-seen")
+    return etl.number_first_seen(seen)
 
 
 def review_etl(spark, folder):

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -36,3 +36,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path under the checkpoint folder for one job run."""
     return f"{checkpoint_dir(spark).rstrip('/')}/quarry-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, path: str | None = None, name: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet and return it read back, cutting its lineage.
+
+    Unlike ``DataFrame.checkpoint()``, which computes its input once for the
+    action and again to write the files, this computes it once. Without
+    ``path`` the table goes to a fresh folder under the checkpoint folder.
+    """
+    spark = df.sparkSession
+    target = path or scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

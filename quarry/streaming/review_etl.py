@@ -2,10 +2,12 @@
 
 The streaming file source decides which files are new and records them in
 its checkpoint, so a restart neither skips nor repeats a file. Each
-micro-batch re-reads its (few) new files with line numbers, parses them like
-the batch ETL and writes four outputs under ``state``, each in a
+micro-batch reads its (few) new files with line numbers, parses them like
+the batch ETL and writes five outputs under ``state``, each in a
 ``batch=<id>`` folder written with overwrite:
 
+* ``records``: the parsed records;
+
 * ``reviews``: flat rows with integer ids;
 * ``dictionary``: the product and user values first seen in this batch;
 * ``quarantine``: dump lines without a colon;
@@ -29,42 +31,50 @@ from quarry.sources.text import read_lines
 
 
 def _committed(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except Exception:  # no batch has been written yet
+    """Rows written by batches before ``batch_id``; None before the first batch."""
+    jvm = spark._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
         return None
-    return df.where(F.col("batch") < batch_id).drop("batch")
-
-
-def _next_record_no(spark: SparkSession, state: str, batch_id: int) -> int:
-    progress = _committed(spark, f"{state}/progress", batch_id)
-    if progress is None:
-        return 0
-    row = progress.agg(F.max("next_record_no")).first()
-    return int(row[0]) if row and row[0] is not None else 0
+    return spark.read.parquet(path).where(F.col("batch") < batch_id).drop("batch")
 
 
 def _process(spark: SparkSession, root: str, state: str, layout: Sequence[tuple[str, str, str]]):
     names = [name for _, name, _ in layout]
+    # Next free record number after the last batch this run finished; after
+    # a restart it is read back from the committed progress table.
+    progress: dict[int, int] = {}
+
+    def next_record_no(batch_id: int) -> int:
+        if batch_id - 1 in progress:
+            return progress[batch_id - 1]
+        done = _committed(spark, f"{state}/progress", batch_id)
+        if done is None:
+            return 0
+        row = done.agg(F.max("next_record_no")).first()
+        return int(row[0]) if row and row[0] is not None else 0
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        paths = sorted(r[0] for r in batch.select(F.input_file_name()).distinct().collect())
+        paths = sorted(r["path"] for r in batch.collect())
         if not paths:
             return
+        offset = next_record_no(batch_id)
         lines = read_lines(spark, root, files=paths)
-        offset = _next_record_no(spark, state, batch_id)
-        records, bad, flat = parse_dump(lines, layout, record_offset=offset)
+        records, bad, flat = parse_dump(lines, layout, f"{state}/records/batch={batch_id}", record_offset=offset)
+        bad.write.mode("overwrite").parquet(f"{state}/quarantine/batch={batch_id}")
         base = _committed(spark, f"{state}/dictionary", batch_id)
         full = etl.number_first_seen(etl.first_seen_values(records), base)
         new = full if base is None else full.join(base.select("kind", "value"), ["kind", "value"], "left_anti")
         new.write.mode("overwrite").parquet(f"{state}/dictionary/batch={batch_id}")
-        encoded = etl.encode_ids(flat, full, ENCODED).select("record_no", *names)
+        dictionary = _committed(spark, f"{state}/dictionary", batch_id + 1)
+        encoded = etl.encode_ids(flat, dictionary, ENCODED).select("record_no", *names)
         encoded.write.mode("overwrite").parquet(f"{state}/reviews/batch={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{state}/quarantine/batch={batch_id}")
         count = records.count()
         spark.createDataFrame([(offset + count,)], "next_record_no bigint").write.mode("overwrite").parquet(
             f"{state}/progress/batch={batch_id}"
         )
+        progress[batch_id] = offset + count
 
     return handle
 
@@ -72,11 +82,15 @@ def _process(spark: SparkSession, root: str, state: str, layout: Sequence[tuple[
 def run_incremental_etl(spark: SparkSession, root: str, state: str, layout: Sequence[tuple[str, str, str]],
                         files_per_batch: int = 1) -> DataFrame:
     """Process dump files under ``root`` that earlier runs have not seen; return all flat rows so far."""
+    # One row per new file (binaryFile without its content column reads no
+    # data); the batch handler then reads exactly those files with line numbers.
     source = (
-        spark.readStream.option("maxFilesPerTrigger", str(files_per_batch))
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("maxFilesPerTrigger", str(files_per_batch))
         .option("recursiveFileLookup", "true")
-        .option("lineSep", "\n")
-        .text(root)
+        .load(root)
+        .select("path")
     )
     query = (
         source.writeStream.foreachBatch(_process(spark, root, state, layout))
