@@ -98,12 +98,15 @@ def top_products_per_user(model: ALSModel, train: DataFrame, k: int = 10) -> Dat
 
     Spark ML's blocked top-k scores every (user, product) pair of a block
     with a bounded heap. To leave out rated products exactly, users are
-    grouped into tiers by the number r of products they rated, and each
-    tier asks for k + (largest r in the tier) items, then drops rated ones.
+    grouped into tiers by the number r of products they rated (powers of 8),
+    and each tier asks for k + (largest r in the tier) items, then drops
+    rated ones.
     """
     rated = train.select("user_id", "product_id").distinct()
     per_user = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_r"))
-    tiered = per_user.withColumn("_tier", F.ceil(F.log2(F.col("_r") + 1)).cast("int"))
+    # Tiers by powers of 8: few top-k passes, and no user asks for more than
+    # k + 8 x (its own rated count) items.
+    tiered = per_user.withColumn("_tier", F.floor(F.log(8.0, F.col("_r"))).cast("int"))
     tiers = tiered.groupBy("_tier").agg(F.max("_r").alias("_max_r")).collect()
     parts = []
     for row in tiers:

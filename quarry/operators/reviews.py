@@ -242,3 +242,60 @@ def product_words(reviews: DataFrame, tokenizer: str = "whitespace") -> DataFram
         checks.parsed_id(F.col("product")).alias("product_id"),
         F.explode(tokens(F.col("text"), tokenizer)).alias("word"),
     )
+
+
+def yearly_trend(reviews: DataFrame) -> DataFrame:
+    """Per product and UTC calendar year of the review time: ratings and mean rating.
+
+    Rows count when they are ratings (product, user and score parse) and
+    their time is digits. Shows products whose ratings drift over the years.
+    """
+    t = checks.parsed_time(F.col("time"))
+    is_rating = checks.id_ok(F.col("product")) & checks.id_ok(F.col("user")) & checks.score_ok(F.col("score"))
+    rows = reviews.where(is_rating & checks.time_ok(F.col("time")) & t.isNotNull()).select(
+        checks.parsed_id(F.col("product")).alias("product_id"),
+        F.year(F.date_from_unix_date(F.floor(t / SECONDS_PER_DAY).cast("int"))).alias("year"),
+        checks.parsed_score(F.col("score")).alias("rating"),
+    )
+    return rows.groupBy("product_id", "year").agg(
+        F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("mean_rating")
+    )
+
+
+def user_bias(ratings: DataFrame) -> DataFrame:
+    """Per user: ratings and the mean of (rating - that product's mean rating).
+
+    A user-bias baseline is what a factor model has to beat. Product means
+    are one row per product; adaptive execution broadcasts them when small
+    and splits a hot product's partition otherwise.
+    """
+    means = ratings.groupBy("product_id").agg(F.avg("rating").alias("_pm"))
+    return (
+        ratings.join(means, "product_id")
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("rating_count"), F.avg(F.col("rating") - F.col("_pm")).alias("mean_bias"))
+    )
+
+
+def helpfulness_weighted_means(reviews: DataFrame) -> DataFrame:
+    """Per product: plain mean rating and mean weighted by helpful votes.
+
+    Uses ratings whose helpfulness cell is ``helpful/total`` with helpful not
+    above total. The weighted mean is null when no rating has a helpful vote.
+    """
+    h = trim_space(F.col("helpfulness"))
+    valid = h.rlike(r"^[0-9]+/[0-9]+$")
+    helpful = F.regexp_extract(h, r"^([0-9]+)/([0-9]+)$", 1).try_cast("bigint")
+    total = F.regexp_extract(h, r"^([0-9]+)/([0-9]+)$", 2).try_cast("bigint")
+    is_rating = checks.id_ok(F.col("product")) & checks.id_ok(F.col("user")) & checks.score_ok(F.col("score"))
+    rows = reviews.where(is_rating & valid).select(
+        checks.parsed_id(F.col("product")).alias("product_id"),
+        checks.parsed_score(F.col("score")).alias("rating"),
+        helpful.alias("helpful"),
+        total.alias("total"),
+    ).where(F.col("helpful").isNotNull() & F.col("total").isNotNull() & (F.col("helpful") <= F.col("total")))
+    return rows.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("rating_count"),
+        F.avg("rating").alias("mean_rating"),
+        F.try_divide(F.sum(F.col("rating") * F.col("helpful")), F.sum("helpful").cast("double")).alias("weighted_mean_rating"),
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import TOKENIZERS, first_tab_field, strip_one_cr, tokens
+from quarry.session import materialize
 
 
 def line_text(df: DataFrame, line: str = "line") -> DataFrame:
@@ -89,7 +90,8 @@ def frequent_words(
         yield out
 
     summaries = words.mapInPandas(summarize, "word string, approx_count long")
-    merged = summaries.groupBy("word").agg(F.sum("approx_count").alias("approx_count")).persist()
+    # At most (tasks x k) rows; written once because it is read twice (total, then words).
+    merged = materialize(summaries.groupBy("word").agg(F.sum("approx_count").alias("approx_count")), name="frequent-words")
     total_row = merged.where(F.col("word").isNull()).first()
     total = int(total_row["approx_count"]) if total_row and total_row["approx_count"] else 0
     return merged.where(

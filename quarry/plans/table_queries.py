@@ -199,6 +199,18 @@ def approx_product_median_rating(spark, folder):
     return reviews.approx_median_rating(_ratings(spark, folder))
 
 
+def product_rating_trend(spark, folder):
+    return reviews.yearly_trend(_flat(spark, folder))
+
+
+def user_rating_bias(spark, folder):
+    return reviews.user_bias(_ratings(spark, folder))
+
+
+def helpfulness_weighted_means(spark, folder):
+    return reviews.helpfulness_weighted_means(_flat(spark, folder))
+
+
 def delimited_records_sink(spark, folder):
     lines, rejected = render_review_lines(_flat(spark, folder))
     out = scratch_path(spark, "flat-reviews")
