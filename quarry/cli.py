@@ -11,6 +11,7 @@ Examples::
     python -m quarry.cli als-holdout /data/reviews /out/als [--in-sample]
     python -m quarry.cli als-tuned /data/reviews /out/als
     python -m quarry.cli fasta-flatten /data/fasta /out/flat
+    python -m quarry.cli fasta-composition /data/fasta /out/composition
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
 memory and ``spark.checkpoint.dir`` are set with ``spark-submit`` options.
@@ -58,7 +59,7 @@ def parser() -> argparse.ArgumentParser:
     w.add_argument("tokenizer", choices=sorted(WORD_COUNT_LAYOUTS))
     w.add_argument("input")
     w.add_argument("output")
-    for name in ("means", "global-mean", "als-tuned", "fasta-flatten"):
+    for name in ("means", "global-mean", "als-tuned", "fasta-flatten", "fasta-composition"):
         x = sub.add_parser(name)
         x.add_argument("input")
         x.add_argument("output")
@@ -92,9 +93,13 @@ def run(argv: list[str], spark: SparkSession | None = None):
     if args.job == "als-tuned":
         return jobs.tuned_job(read_review_files(spark, args.input), args.output)
     if args.job == "etl":
-        return review_etl_job(read_lines(spark, args.input), REVIEW_LAYOUT, args.output, encode=not args.plain_ids)
+        # The dump parser drops a line's trailing CR itself.
+        lines = read_lines(spark, args.input, strip_cr=False)
+        return review_etl_job(lines, REVIEW_LAYOUT, args.output, encode=not args.plain_ids)
     if args.job == "fasta-flatten":
         return fasta_jobs.flatten_job(read_lines(spark, args.input), args.output)
+    if args.job == "fasta-composition":
+        return fasta_jobs.composition_job(read_lines(spark, args.input), args.output)
     raise SystemExit(f"unknown job {args.job}")
 
 

@@ -60,7 +60,7 @@ def _process(spark: SparkSession, root: str, state: str, layout: Sequence[tuple[
         if not paths:
             return
         offset = next_record_no(batch_id)
-        lines = read_lines(spark, root, files=paths)
+        lines = read_lines(spark, root, strip_cr=False, files=paths)  # the parser drops one CR
         records, bad, flat = parse_dump(lines, layout, f"{state}/records/batch={batch_id}", record_offset=offset)
         bad.write.mode("overwrite").parquet(f"{state}/quarantine/batch={batch_id}")
         base = _committed(spark, f"{state}/dictionary", batch_id)
