@@ -78,6 +78,35 @@ def legacy_errors(scored: DataFrame, denominator: int) -> DataFrame:
     )
 
 
+def legacy_errors_over_split(labelled: DataFrame, target: str = "validation") -> DataFrame:
+    """:func:`legacy_errors` with the whole ``target`` split as denominator, in one pass.
+
+    Rows of the split are left-joined to the product train means; unscored
+    rows count toward the denominator only.
+    """
+    rows = labelled.where(F.col("split") == target)
+    scored = rows.join(product_train_means(labelled), "product_id", "left")
+    e = F.col("product_mean") - F.col("rating")
+    pairs = scored.groupBy("user_id", "product_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count("product_mean").alias("_k"),
+        F.sum(F.abs(e)).alias("_ae"),
+        F.sum(e * e).alias("_se"),
+    )
+    totals = pairs.agg(
+        F.coalesce(F.sum(F.col("_k") * F.col("_k")), F.lit(0)).cast("bigint").alias("n_joined"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("denominator"),
+        F.sum(F.col("_k") * F.col("_ae")).alias("_ae"),
+        F.sum(F.col("_k") * F.col("_se")).alias("_se"),
+    )
+    return totals.select(
+        "n_joined",
+        "denominator",
+        F.try_divide(F.col("_ae"), F.col("denominator").cast("double")).alias("mae"),
+        F.sqrt(F.try_divide(F.col("_se"), F.col("denominator").cast("double"))).alias("rmse"),
+    )
+
+
 def baseline_rmse(labelled: DataFrame, fit: Sequence[str] = ("train", "validation"), evaluate: str = "test") -> DataFrame:
     """RMSE of predicting the mean of the ``fit`` splits for every ``evaluate`` rating.
 

@@ -29,9 +29,13 @@ def fit_als(train: DataFrame, settings: AlsSettings = AlsSettings(), seed: int =
 
     Factor RDDs are checkpointed every 10 iterations into the session's
     checkpoint folder, which bounds lineage for long fits. ``blocks`` sets the
-    user and item block counts (defaults to Spark's 10).
+    user and item block counts; by default it follows the cluster's
+    parallelism (at least 10, Spark's own default), so a large cluster
+    solves many blocks at once.
     """
-    checkpoint_dir(train.sparkSession)
+    spark = train.sparkSession
+    checkpoint_dir(spark)
+    blocks = blocks or max(10, spark.sparkContext.defaultParallelism)
     als = ALS(
         rank=settings.rank,
         maxIter=settings.max_iter,

@@ -151,3 +151,22 @@ def length_quantiles(sequences: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy:
     return sketch.select(F.arrays_zip(qs.alias("quantile"), F.col("_v").alias("length")).alias("_z")).select(
         F.explode("_z").alias("_p")
     ).select(F.col("_p.quantile").alias("quantile"), F.col("_p.length").cast("bigint").alias("length"))
+
+
+def residue_pair_counts(sequences: DataFrame) -> DataFrame:
+    """Counts of overlapping adjacent residue pairs over all sequences (case kept).
+
+    ``MKKC`` contributes ``MK``, ``KK`` and ``KC``; sequences shorter than two
+    residues contribute nothing. Pairs are generated per row and counted
+    map-side like single residues.
+    """
+    pairs = F.expr(
+        "CASE WHEN length(sequence) >= 2 "
+        "THEN transform(sequence(1, length(sequence) - 1), i -> substr(sequence, i, 2)) "
+        "ELSE array() END"
+    )
+    return (
+        sequences.select(F.explode(pairs).alias("pair"))
+        .groupBy("pair")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )

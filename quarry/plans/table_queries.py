@@ -261,10 +261,7 @@ def prediction_errors(spark, folder):
 
 
 def prediction_errors_split_denominator(spark, folder):
-    labelled = _three_way(spark, folder)
-    denominator = labelled.where(F.col("split") == "validation").count()
-    scored = evaluation.stand_in_predictions(labelled, "validation")
-    return evaluation.legacy_errors(scored, denominator)
+    return evaluation.legacy_errors_over_split(_three_way(spark, folder), "validation")
 
 
 def baseline_rmse(spark, folder):
@@ -383,6 +380,10 @@ def residue_counts(spark, folder):
     return sequences.residue_counts(_sequences(spark, folder))
 
 
+def residue_pair_counts(spark, folder):
+    return sequences.residue_pair_counts(_sequences(spark, folder))
+
+
 def residue_frequencies(spark, folder):
     return sequences.residue_frequencies(sequences.residue_counts(_sequences(spark, folder)))
 
