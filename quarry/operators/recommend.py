@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -73,21 +74,30 @@ def grid(ranks: Sequence[int] = (6, 18), reg_params: Sequence[float] = (0.1, 10.
 
 
 def grid_search(train: DataFrame, validation: DataFrame, candidates: Sequence[AlsSettings],
-                seed: int = DEFAULT_SEED) -> tuple[DataFrame, ALSModel | None, int | None]:
+                seed: int = DEFAULT_SEED, parallelism: int = 4) -> tuple[DataFrame, ALSModel | None, int | None]:
     """Fit every candidate on ``train`` and score ``validation``.
 
     Returns ``(metrics, best_model, best_index)``; metrics has one row per
     candidate. The best model has the smallest finite rmse (earliest on
-    ties) and is kept, not refitted. Callers should persist both inputs.
+    ties) and is kept, not refitted. Up to ``parallelism`` candidates are
+    fitted at once from driver threads, as Spark ML's tuning estimators do,
+    so small fits share the cluster instead of leaving it idle. Callers
+    should persist both inputs.
     """
     spark = train.sparkSession
-    rows = []
-    best, best_rmse, best_index = None, None, None
-    for index, s in enumerate(candidates):
+
+    def evaluate(index_and_settings):
+        index, s = index_and_settings
         model = fit_als(train, s, seed)
         m = prediction_errors(predict(model, validation)).first()
-        rows.append((index, s.rank, float(s.reg_param), s.max_iter, int(m["n_scored"]), m["mae"], m["rmse"]))
-        rmse = m["rmse"]
+        row = (index, s.rank, float(s.reg_param), s.max_iter, int(m["n_scored"]), m["mae"], m["rmse"])
+        return row, model
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(evaluate, enumerate(candidates)))
+    rows = [row for row, _ in results]
+    best, best_rmse, best_index = None, None, None
+    for (index, *_rest, rmse), (_, model) in zip(rows, results):
         if rmse is not None and rmse == rmse and (best_rmse is None or rmse < best_rmse):
             best, best_rmse, best_index = model, rmse, index
     metrics = spark.createDataFrame(
