@@ -25,6 +25,7 @@ def test_sequence_methods(spark, tmp_folder):
 
 
 def test_means_and_wordcount(spark, tmp_folder):
+    # Made-up flat review lines; the last one is deliberately malformed.
     rows = [["1", "t", "1", "7", "p", "0/0", "5.0", "1", "s", "x y"], ["1", "t", "1", "2", "p", "0/0", "4.0", "1", "s", "x"],
             ["2", "t", "1", "7", "p", "0/0", "1.0", "1", "s", '"q']]
     write(f"{tmp_folder}/flat/a.txt", [SEP.join(r) for r in rows] + ["bad" + SEP + "row"])

@@ -1,6 +1,5 @@
 """Flat review checks, rating statistics, dump parsing and ids on hand-made rows."""
 
-from pyspark.sql import functions as F
 
 from quarry.functions.checks import REVIEW_CELLS
 from quarry.operators import etl, reviews
@@ -73,8 +72,8 @@ def dump_lines(spark, files):
     return spark.createDataFrame(rows, "file string, line_no bigint, line string")
 
 
-# A small dump: CRLF, a whitespace separator, repeated blank lines, no final separator,
-# a line without a colon, a value holding a colon and one starting with a quote.
+# A small made-up dump: CRLF, a whitespace separator, repeated blank lines, no final
+# separator, a line without a colon, a value holding a colon and one starting with a quote.
 DUMP = {
     "a.txt": ["product/productId: B9\r", "review/userId: U7\r", "review/score: 5.0\r", "\r",
               "product/productId: B9", "review/userId: U2", "review/text:   a: b  ", "", "", "  ",

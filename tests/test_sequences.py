@@ -1,6 +1,5 @@
 """Sequence records, runs, composition and FASTA parsing on hand-made entries."""
 
-from pyspark.sql import functions as F
 
 from quarry.operators import sequences
 from quarry.sources import fasta

@@ -62,6 +62,7 @@ LAYOUT = [("product/productId", "product_id", "STRING"), ("review/userId", "user
 
 
 def test_incremental_etl_matches_one_pass(spark, tmp_folder):
+    # Made-up dump files, including a bad score, a line without a colon and no final separator.
     from quarry.plans.review_etl import review_etl_job
     from quarry.sources.text import read_lines
 
