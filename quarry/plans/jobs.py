@@ -33,13 +33,15 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 def word_count_job(lines: DataFrame, out: str, tokenizer: str, layout: str, tsv_first_field: bool = False) -> DataFrame:
     """Count tokens of every line and write them as text part files in ``layout``.
 
-    Returns the counts ``(word, count)``. ``tsv_first_field`` keeps only the
-    text before a line's first tab (an empty field yields no tokens).
+    Returns the counts ``(word, count)``, also kept as Parquet in
+    ``out/counts`` so the text layout is rendered from a written table.
+    ``tsv_first_field`` keeps only the text before a line's first tab (an
+    empty field yields no tokens).
     """
     text = strip_one_cr("line") if tokenizer != "whitespace" else F.col("line")
     if tsv_first_field:
         text = first_tab_field(strip_one_cr("line"))
-    counts = words.word_counts(lines.select(text.alias("line")), tokenizer).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = _write(words.word_counts(lines.select(text.alias("line")), tokenizer), f"{out}/counts")
     sinks.write_counts(counts, f"{out}/{layout}", layout)
     return counts
 
@@ -152,6 +154,41 @@ def tuned_job(raw: DataFrame, out: str, candidates=None) -> DataFrame:
     return _write(report, f"{out}/report")
 
 
+# --- parsing jobs with quarantines ----------------------------------------------------
+
+
+def rating_triples_job(raw: DataFrame, out: str) -> DataFrame:
+    """Ratings of flat reviews; rows that do not parse go to ``out/quarantine`` with a reason."""
+    reviews.rating_failures(raw).write.parquet(f"{out}/quarantine")
+    return _write(reviews.rating_triples(raw), f"{out}/ratings")
+
+
+def review_quarantine_job(raw: DataFrame, out: str) -> DataFrame:
+    """Write every failing flat review row with its first failed check; return that table."""
+    return _write(reviews.review_quarantine(raw), f"{out}/quarantine")
+
+
+def review_blocks_job(lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Dump lines to records; lines without a colon go to ``out/quarantine``.
+
+    Returns ``(records, quarantine)`` as written.
+    """
+    from quarry.sources import dump
+
+    labelled = dump.dump_lines_with_records(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    bad = _write(dump.dump_bad_lines(labelled), f"{out}/quarantine")
+    records = _write(dump.review_records(labelled), f"{out}/records")
+    labelled.unpersist()
+    return records, bad
+
+
+def sequence_records_job(lines: DataFrame, out: str) -> DataFrame:
+    """Flattened sequence lines to records; lines without ``Ä`` go to ``out/quarantine``."""
+    records, bad = sequence_records(lines)
+    bad.write.parquet(f"{out}/quarantine")
+    return _write(records, f"{out}/records")
+
+
 # --- sequences ---------------------------------------------------------------------
 
 

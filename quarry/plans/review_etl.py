@@ -40,18 +40,19 @@ def parse_dump(lines: DataFrame, layout: Sequence[tuple[str, str, str]], records
 def review_etl_job(lines: DataFrame, layout: Sequence[tuple[str, str, str]], out: str, encode: bool = True) -> DataFrame:
     """Run the ETL and write its outputs under ``out``.
 
-    Writes ``quarantine`` (lines without a colon), ``reviews`` (flat rows as
-    Parquet), ``flat`` (U+000E-delimited text, one line per review in record
-    order), ``rejected`` (rows a text line cannot hold) and, when
-    ``encode``, the ``dictionary`` of product and user ids. Returns the
-    flat rows read back.
+    Writes ``quarantine`` (lines without a colon), ``records``, ``reviews``
+    (flat rows as Parquet), ``flat`` (U+000E-delimited text, one line per
+    review in record order), ``rejected`` (rows a text line cannot hold)
+    and, when ``encode``, the ``products`` and ``users`` dictionaries
+    (value, id) plus their combined ``dictionary``. Returns the flat rows
+    read back.
     """
     records, bad, flat = parse_dump(lines, layout, f"{out}/records")
     bad.write.parquet(f"{out}/quarantine")
     if encode:
-        dictionary = etl.number_first_seen(etl.first_seen_values(records))
-        dictionary.write.parquet(f"{out}/dictionary")
-        dictionary = flat.sparkSession.read.parquet(f"{out}/dictionary")
+        dictionary = materialize(etl.number_first_seen(etl.first_seen_values(records)), f"{out}/dictionary")
+        for _, kind in ENCODED:
+            dictionary.where(F.col("kind") == kind).select("value", "id").write.parquet(f"{out}/{kind}s")
         flat = etl.encode_ids(flat, dictionary, ENCODED)
     names = [name for _, name, _ in layout]
     flat = flat.select("record_no", *names)

@@ -124,11 +124,11 @@ def approx_frequent_words(spark, folder):
 
 
 def review_quarantine(spark, folder):
-    return reviews.review_quarantine(_flat(spark, folder))
+    return jobs.review_quarantine_job(_flat(spark, folder), scratch_path(spark, "review-quarantine"))
 
 
 def rating_triples(spark, folder):
-    return _ratings(spark, folder)
+    return jobs.rating_triples_job(_flat(spark, folder), scratch_path(spark, "rating-triples"))
 
 
 def product_mean_rating(spark, folder):
