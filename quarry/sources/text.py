@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import strip_one_cr
 from quarry.operators.ordering import offsets_by
+from quarry.session import materialize
 
 
 def _root_prefix(root: str) -> str:
@@ -30,40 +31,51 @@ def _root_prefix(root: str) -> str:
     return os.path.abspath(root).rstrip("/") + "/"
 
 
+# Largest per-split table broadcast to every task (one row per input split,
+# about 100 bytes each); beyond it the split table is joined without a broadcast.
+MAX_BROADCAST_SPLITS = 1_000_000
+
+
 def read_lines(spark: SparkSession, root: str, strip_cr: bool = True, files: list[str] | None = None) -> DataFrame:
     """Read every file under ``root`` (or only ``files``) as ``(file, line_no, line)``.
 
     Only a line feed ends a line; with ``strip_cr`` one carriage return
     before it is dropped, so CRLF files read like LF files. Empty and blank
     lines are rows. ``file`` is the path relative to ``root``.
+
+    The lines are never shuffled. Inside a task, the rows of one input split
+    come out consecutively, and so do their ``monotonically_increasing_id``
+    values, so a line's place in its split is its id minus the split's
+    smallest id. A small table with one row per split (smallest id and line
+    count) gives each split its first line number within the file. That table
+    is written once, counted, and broadcast when it has at most
+    :data:`MAX_BROADCAST_SPLITS` rows; beyond that it is joined normally.
     """
     prefix = _root_prefix(root)
     reader = spark.read.option("lineSep", "\n")
-    raw = (
-        (reader.text(files) if files else reader.option("recursiveFileLookup", "true").text(root))
-        .select(
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_seq"),
-            F.col("value").alias("line"),
-        )
+    scan = reader.text(files) if files else reader.option("recursiveFileLookup", "true").text(root)
+    raw = scan.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"),
     )
-    in_split = raw.withColumn(
-        "_i", F.row_number().over(Window.partitionBy("_path", "_split").orderBy("_seq")) - 1
-    )
-    split_sizes = raw.groupBy("_path", "_split").agg(F.count(F.lit(1)).alias("_n"))
+    splits = raw.groupBy("_path", "_split").agg(F.min("_seq").alias("_first_seq"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    split_offsets = split_sizes.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    lines = in_split.join(split_offsets.select("_path", "_split", "_off"), ["_path", "_split"])
-    path = F.regexp_replace(F.col("_path"), "^file:(//)?", "")
-    relative = F.when(
-        F.instr(path, prefix) > 0, F.expr("substring(_p, instr(_p, _r) + length(_r))")
+    splits = materialize(
+        splits.select("_path", "_split", "_first_seq", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off")),
+        name="line-splits",
     )
+    if splits.count() <= MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
+    lines = raw.join(splits, ["_path", "_split"])
+    path = F.regexp_replace(F.col("_path"), "^file:(//)?", "")
+    relative = F.when(F.instr(path, prefix) > 0, F.expr("substring(_p, instr(_p, _r) + length(_r))"))
     lines = lines.withColumn("_p", path).withColumn("_r", F.lit(prefix))
     text = strip_one_cr("line") if strip_cr else F.col("line")
     return lines.select(
         F.coalesce(relative, path).alias("file"),
-        (F.col("_off") + F.col("_i")).cast("bigint").alias("line_no"),
+        (F.col("_off") + F.col("_seq") - F.col("_first_seq")).cast("bigint").alias("line_no"),
         text.alias("line"),
     )
 
