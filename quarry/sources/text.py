@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import strip_one_cr
 from quarry.operators.ordering import offsets_by
-from quarry.session import materialize
 
 
 def _root_prefix(root: str) -> str:
@@ -47,9 +46,11 @@ def read_lines(spark: SparkSession, root: str, strip_cr: bool = True, files: lis
     come out consecutively, and so do their ``monotonically_increasing_id``
     values, so a line's place in its split is its id minus the split's
     smallest id. A small table with one row per split (smallest id and line
-    count) gives each split its first line number within the file. That table
-    is written once, counted, and broadcast when it has at most
-    :data:`MAX_BROADCAST_SPLITS` rows; beyond that it is joined normally.
+    count) gives each split its first line number within the file. A split
+    is a piece of one file inside one read partition, so there are at most
+    (read partitions + files) of them, both known when the read is planned;
+    the table is broadcast when that bound is at most
+    :data:`MAX_BROADCAST_SPLITS`, and joined normally beyond it.
     """
     prefix = _root_prefix(root)
     reader = spark.read.option("lineSep", "\n")
@@ -62,11 +63,10 @@ def read_lines(spark: SparkSession, root: str, strip_cr: bool = True, files: lis
     )
     splits = raw.groupBy("_path", "_split").agg(F.min("_seq").alias("_first_seq"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = materialize(
-        splits.select("_path", "_split", "_first_seq", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off")),
-        name="line-splits",
+    splits = splits.select(
+        "_path", "_split", "_first_seq", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off")
     )
-    if splits.count() <= MAX_BROADCAST_SPLITS:
+    if scan.rdd.getNumPartitions() + len(scan.inputFiles()) <= MAX_BROADCAST_SPLITS:
         splits = F.broadcast(splits)
     lines = raw.join(splits, ["_path", "_split"])
     path = F.regexp_replace(F.col("_path"), "^file:(//)?", "")
