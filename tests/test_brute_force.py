@@ -88,7 +88,7 @@ def py_records(files):
         current = None
         for i, raw in enumerate(files[name]):
             line = raw[:-1] if raw.endswith("\r") else raw
-            if line.strip() == "" and not line.strip("\t\n\r\f\v  "):
+            if line.strip() == "":
                 current = None
                 continue
             if current is None:
