@@ -128,7 +128,7 @@ def baseline_rmse(labelled: DataFrame, fit: Sequence[str] = ("train", "validatio
     return sums.select(
         "mean_rating",
         F.col("n_test").cast("bigint").alias("n_test"),
-        F.sqrt(F.greatest(sq, F.lit(0.0)) / F.col("n_test")).alias("baseline_rmse"),
+        F.sqrt(F.try_divide(F.greatest(sq, F.lit(0.0)), F.col("n_test"))).alias("baseline_rmse"),
     )
 
 

@@ -188,11 +188,15 @@ def duplicate_groups(reviews: DataFrame, cells=REVIEW_CELLS) -> DataFrame:
 
 
 def monthly_counts(reviews: DataFrame) -> DataFrame:
-    """Per UTC calendar month of valid review times: reviews, ratings and mean rating."""
+    """Per UTC calendar month of valid review times: reviews, ratings and mean rating.
+
+    Times too large for any calendar date are skipped rather than failing the job.
+    """
     t = checks.parsed_time(F.col("time"))
     is_rating = checks.id_ok(F.col("product")) & checks.id_ok(F.col("user")) & checks.score_ok(F.col("score"))
-    rows = reviews.where(checks.time_ok(F.col("time")) & t.isNotNull()).select(
-        F.date_format(F.date_from_unix_date(F.floor(t / SECONDS_PER_DAY).cast("int")), "yyyy-MM").alias("month"),
+    day = F.floor(t / SECONDS_PER_DAY).try_cast("int")  # null for times beyond any calendar date
+    rows = reviews.where(checks.time_ok(F.col("time")) & day.isNotNull()).select(
+        F.date_format(F.date_from_unix_date(day), "yyyy-MM").alias("month"),
         F.when(is_rating, checks.parsed_score(F.col("score"))).alias("rating"),
     )
     return rows.groupBy("month").agg(
@@ -252,9 +256,10 @@ def yearly_trend(reviews: DataFrame) -> DataFrame:
     """
     t = checks.parsed_time(F.col("time"))
     is_rating = checks.id_ok(F.col("product")) & checks.id_ok(F.col("user")) & checks.score_ok(F.col("score"))
-    rows = reviews.where(is_rating & checks.time_ok(F.col("time")) & t.isNotNull()).select(
+    day = F.floor(t / SECONDS_PER_DAY).try_cast("int")  # null for times beyond any calendar date
+    rows = reviews.where(is_rating & checks.time_ok(F.col("time")) & day.isNotNull()).select(
         checks.parsed_id(F.col("product")).alias("product_id"),
-        F.year(F.date_from_unix_date(F.floor(t / SECONDS_PER_DAY).cast("int"))).alias("year"),
+        F.year(F.date_from_unix_date(day)).alias("year"),
         checks.parsed_score(F.col("score")).alias("rating"),
     )
     return rows.groupBy("product_id", "year").agg(
