@@ -14,7 +14,8 @@ Examples::
     python -m quarry.cli fasta-composition /data/fasta /out/composition
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
-memory and ``spark.checkpoint.dir`` are set with ``spark-submit`` options.
+memory and ``spark.checkpoint.dir`` are set with ``spark-submit`` options;
+``--master local[8]`` (before the job name) runs without spark-submit.
 """
 
 from __future__ import annotations
@@ -50,6 +51,7 @@ WORD_COUNT_LAYOUTS = {"space": "spark", "space_trimmed": "spark", "whitespace":
 
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="quarry", description=__doc__.splitlines()[0])
+    p.add_argument("--master", help="Spark master URL when not launched by spark-submit, e.g. local[8]")
     sub = p.add_subparsers(dest="job", required=True)
     s = sub.add_parser("sequences", help="composition (stats) or longest runs (repeats) of flattened sequences")
     s.add_argument("method")
@@ -76,7 +78,11 @@ def parser() -> argparse.ArgumentParser:
 
 def run(argv: list[str], spark: SparkSession | None = None):
     args = parser().parse_args(argv)
-    spark = spark or SparkSession.builder.appName(f"quarry-{args.job}").getOrCreate()
+    if spark is None:
+        builder = SparkSession.builder.appName(f"quarry-{args.job}")
+        if args.master:
+            builder = builder.master(args.master)
+        spark = builder.getOrCreate()
     if args.job == "sequences":
         return jobs.run_sequence_method(spark, args.method, read_sequence_files(spark, args.input), args.output)
     if args.job == "wordcount":
