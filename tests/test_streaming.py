@@ -84,3 +84,24 @@ def test_incremental_etl_matches_one_pass(spark, tmp_folder):
     cols = ["record_no", "product_id", "user_id", "rating"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, once.select(*cols).collect()))
     assert got.count() == 5
+
+
+def test_incremental_batch_replay_is_idempotent(spark, tmp_folder):
+    """A batch run twice with the same id (as after a crash) leaves the same tables."""
+    from quarry.streaming.review_etl import _process, flat_reviews_so_far
+
+    src, state = f"{tmp_folder}/dump", f"{tmp_folder}/state"
+    # Made-up dump files.
+    write(src, "d0.txt", ["product/productId: P1", "review/userId: U1", "review/score: 4.0", ""])
+    write(src, "d1.txt", ["product/productId: P2", "review/userId: U1", "review/score: 2.0"])
+    handle = _process(spark, src, state, LAYOUT)
+    batch0 = spark.createDataFrame([(f"file://{src}/d0.txt",)], "path string")
+    batch1 = spark.createDataFrame([(f"file://{src}/d1.txt",)], "path string")
+    handle(batch0, 0)
+    handle(batch0, 0)  # replay
+    fresh = _process(spark, src, state, LAYOUT)  # a restarted run keeps no memory of earlier batches
+    fresh(batch1, 1)
+    fresh(batch1, 1)  # replay
+    rows = sorted(map(tuple, flat_reviews_so_far(spark, state).select("record_no", "product_id", "user_id").collect()))
+    assert rows == [(0, 0, 0), (1, 1, 0)]
+    assert spark.read.parquet(f"{state}/dictionary").count() == 3
