@@ -287,10 +287,13 @@ def best_candidate(spark, folder):
 
 
 def _fit_holdout_model(spark, folder):
+    # The training split is persisted while ALS iterates over it, then released;
+    # later reads of the splits recompute them (the plan is deterministic).
     labelled = _holdout(spark, folder).persist()
     train = labelled.where(F.col("split") == "train")
     model = recommend.fit_als(train)
     model.write().save(scratch_path(spark, "als-model"))
+    labelled.unpersist()
     return labelled, train, model
 
 
@@ -311,10 +314,13 @@ def als_top_products_per_user(spark, folder):
 
 
 def als_grid_search(spark, folder):
+    # The splits are persisted once for all eight fits and released afterwards.
     labelled = _three_way(spark, folder).persist()
     train = labelled.where(F.col("split") == "train").persist()
     validation = labelled.where(F.col("split") == "validation").persist()
     metrics, _, _ = recommend.grid_search(train, validation, recommend.grid())
+    for df in (train, validation, labelled):
+        df.unpersist()
     return metrics
 
 
