@@ -64,3 +64,27 @@ def test_grid_search_keeps_best(spark):
     assert len({r["n_scored"] for r in rows}) == 1
     finite = [(r["rmse"], r["candidate"]) for r in rows if r["rmse"] == r["rmse"]]
     assert index == min(finite)[1]
+
+
+def test_holdout_model_laws_on_tables(spark, data_dir):
+    from quarry.plans import table_queries as q
+
+    folder = f"{data_dir}/sf0.01"
+    fac = q.als_fit(spark, folder).collect()
+    users = {r["id"]: np.array(r["features"], dtype=float) for r in fac if r["kind"] == "user"}
+    items = {r["id"]: np.array(r["features"], dtype=float) for r in fac if r["kind"] == "product"}
+    assert {len(r["features"]) for r in fac} == {12}
+    assert all(np.isfinite(r["features"]).all() for r in fac)
+    splits = {r["line_id"]: r["split"] for r in q.split_holdout(spark, folder).collect()}
+    ratings = {r["line_id"]: r for r in q.rating_triples(spark, folder).collect()}
+    train = [ratings[i] for i, s in splits.items() if s == "train"]
+    assert set(users) == {r["user_id"] for r in train} and set(items) == {r["product_id"] for r in train}
+    errors = [float(users[r["user_id"]] @ items[r["product_id"]]) - r["rating"] for r in train]
+    assert np.sqrt(np.mean(np.square(errors))) < np.std([r["rating"] for r in train])
+    pred = {r["line_id"]: r for r in q.als_predict(spark, folder).collect()}
+    expected = {i for i, s in splits.items() if s == "validation"
+                and ratings[i]["user_id"] in users and ratings[i]["product_id"] in items}
+    assert set(pred) == expected
+    for r in pred.values():
+        dot = float(users[r["user_id"]] @ items[r["product_id"]])
+        assert abs(r["prediction"] - dot) <= 1e-4 * max(1.0, abs(dot))
