@@ -88,3 +88,26 @@ def test_holdout_model_laws_on_tables(spark, data_dir):
     for r in pred.values():
         dot = float(users[r["user_id"]] @ items[r["product_id"]])
         assert abs(r["prediction"] - dot) <= 1e-4 * max(1.0, abs(dot))
+
+
+def test_top_products_match_brute_force(spark, data_dir):
+    """Every user's top 10 unrated products equal an exhaustive scoring of all products."""
+    from quarry.plans import table_queries as q
+
+    folder = f"{data_dir}/sf0.001"
+    fac = q.als_fit(spark, folder).collect()
+    users = {r["id"]: np.array(r["features"], dtype=np.float32) for r in fac if r["kind"] == "user"}
+    items = {r["id"]: np.array(r["features"], dtype=np.float32) for r in fac if r["kind"] == "product"}
+    splits = {r["line_id"]: r["split"] for r in q.split_holdout(spark, folder).collect()}
+    rated = {(r["user_id"], r["product_id"]) for r in q.rating_triples(spark, folder).collect()
+             if splits.get(r["line_id"]) == "train"}
+    got = {}
+    for r in q.als_top_products_per_user(spark, folder).collect():
+        got.setdefault(r["user_id"], []).append((r["rank"], r["product_id"], r["score"]))
+    assert set(got) == set(users)
+    for u, vec in users.items():
+        scored = sorted(((-float(vec @ f), p) for p, f in items.items() if (u, p) not in rated))
+        want = [p for _, p in scored[:10]]
+        mine = [p for _, p, _ in sorted(got[u])]
+        assert mine == want, (u, mine, want)
+        assert np.allclose([s for _, _, s in sorted(got[u])], [-s for s, _ in scored[:10]], rtol=1e-4)
