@@ -24,7 +24,7 @@ def _col(c: Column | str) -> Column:
 def strip_one_cr(c: Column | str) -> Column:
     """Drop one trailing carriage return, as left behind by CRLF line endings."""
     c = _col(c)
-    return F.regexp_replace(c, "\r\\z", "")
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def first_tab_field(c: Column | str) -> Column:
