@@ -304,3 +304,20 @@ def helpfulness_weighted_means(reviews: DataFrame) -> DataFrame:
         F.avg("rating").alias("mean_rating"),
         F.try_divide(F.sum(F.col("rating") * F.col("helpful")), F.sum("helpful").cast("double")).alias("weighted_mean_rating"),
     )
+
+
+def length_by_rating(reviews: DataFrame) -> DataFrame:
+    """Per rating value: ratings, mean and largest number of words in the review text.
+
+    Words are white-space tokens; a null text has no words.
+    """
+    is_rating = checks.id_ok(F.col("product")) & checks.id_ok(F.col("user")) & checks.score_ok(F.col("score"))
+    rows = reviews.where(is_rating).select(
+        checks.parsed_score(F.col("score")).alias("rating"),
+        F.coalesce(F.size(tokens(F.col("text"), "whitespace")), F.lit(0)).cast("bigint").alias("_words"),
+    )
+    return rows.groupBy("rating").agg(
+        F.count(F.lit(1)).alias("review_count"),
+        F.avg("_words").alias("mean_words"),
+        F.max("_words").alias("max_words"),
+    )

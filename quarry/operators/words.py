@@ -97,3 +97,26 @@ def frequent_words(
     return merged.where(
         F.col("word").isNotNull() & (F.col("approx_count") >= F.lit((support - error) * total))
     ).select("word", "approx_count")
+
+
+def bigram_counts(df: DataFrame, tokenizer: str = "whitespace", text: str = "line") -> DataFrame:
+    """Counts of adjacent token pairs within each line: ``(first, second, count)``.
+
+    Pairs never cross lines. They are generated per row and counted with a
+    map-side combine, like single words.
+    """
+    # Tokens are computed once per line into a column; indexing the expression
+    # inside the lambda would re-run the tokeniser for every pair.
+    toks = F.col("_toks")
+    pairs = F.when(
+        F.size(toks) >= 2,
+        F.arrays_zip(
+            F.slice(toks, 1, F.size(toks) - 1).alias("first"), F.slice(toks, 2, F.size(toks) - 1).alias("second")
+        ),
+    )
+    return (
+        df.select(tokens(F.col(text), tokenizer).alias("_toks"))
+        .select(F.explode(pairs).alias("p"))
+        .groupBy(F.col("p.first").alias("first"), F.col("p.second").alias("second"))
+        .agg(F.count(F.lit(1)).alias("count"))
+    )

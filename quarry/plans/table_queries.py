@@ -112,6 +112,10 @@ def word_counts_sink(spark, folder):
     return jobs.word_counts_in_layouts(counts, scratch_path(spark, "word-counts-sink"))
 
 
+def word_bigram_counts(spark, folder):
+    return words.bigram_counts(_corpus(spark, folder))
+
+
 def approx_distinct_words(spark, folder):
     return words.distinct_words_per_file(_corpus(spark, folder))
 
@@ -211,6 +215,10 @@ def helpfulness_weighted_means(spark, folder):
     return reviews.helpfulness_weighted_means(_flat(spark, folder))
 
 
+def review_length_by_rating(spark, folder):
+    return reviews.length_by_rating(_flat(spark, folder))
+
+
 def delimited_records_sink(spark, folder):
     lines, rejected = render_review_lines(_flat(spark, folder))
     out = scratch_path(spark, "flat-reviews")
