@@ -24,6 +24,7 @@ from quarry.functions.checks import REVIEW_CELLS
 from quarry.functions.sequences import SEQUENCE_SEPARATOR, residues
 from quarry.functions.text import tokens
 from quarry.operators import reviews
+from quarry.session import path_exists
 
 LINE_SCHEMA = "value string"
 
@@ -70,8 +71,14 @@ def run_quarantine(bad: DataFrame, out: str, checkpoint: str, name: str, availab
     return writer.start()
 
 
-def current(spark: SparkSession, out: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The upserted table as it stands: for each key, the values of its latest batch."""
+def current(spark: SparkSession, out: str, keys: Sequence[str], values: Sequence[str],
+            schema: str | None = None) -> DataFrame:
+    """The upserted table as it stands: for each key, the values of its latest batch.
+
+    Before any batch has written rows the table is empty (with ``schema``).
+    """
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], schema or ", ".join(f"{c} string" for c in [*keys, *values]))
     log = spark.read.parquet(out)
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
@@ -93,7 +100,7 @@ def stream_word_counts(spark: SparkSession, source: str, state: str, fmt: str =
     lines = read_stream(spark, source, fmt, schema, file_filter, max_files)
     q = run_upsert(word_count_stream(lines, text), f"{state}/counts", f"{state}/checkpoint", "word_counts")
     q.awaitTermination()
-    return current(spark, f"{state}/counts", ["word"], ["count"])
+    return current(spark, f"{state}/counts", ["word"], ["count"], "word string, count bigint")
 
 
 # --- residue counts -----------------------------------------------------------------
@@ -117,7 +124,7 @@ def stream_residue_counts(spark: SparkSession, source: str, state: str, fmt: str
                         "residue_quarantine")
     q1.awaitTermination()
     q2.awaitTermination()
-    return current(spark, f"{state}/counts", ["residue"], ["count"])
+    return current(spark, f"{state}/counts", ["residue"], ["count"], "residue string, count bigint")
 
 
 # --- product means ------------------------------------------------------------------
@@ -146,7 +153,8 @@ def stream_product_means(spark: SparkSession, source: str, state: str, fmt: str
                         f"{state}/quarantine-checkpoint", "product_means_quarantine")
     q1.awaitTermination()
     q2.awaitTermination()
-    table = current(spark, f"{state}/means", ["product_id"], ["review_count", "rating_sum"])
+    table = current(spark, f"{state}/means", ["product_id"], ["review_count", "rating_sum"],
+                    "product_id int, review_count bigint, rating_sum double")
     return table.select(
         "product_id", "review_count", (F.col("rating_sum") / F.col("review_count")).alias("mean_rating")
     )

@@ -27,15 +27,13 @@ from pyspark.sql import functions as F
 
 from quarry.operators import etl
 from quarry.plans.review_etl import ENCODED, parse_dump
+from quarry.session import path_exists
 from quarry.sources.text import read_lines
 
 
 def _committed(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Rows written by batches before ``batch_id``; None before the first batch."""
-    jvm = spark._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
+    if not path_exists(spark, path):
         return None
     return spark.read.parquet(path).where(F.col("batch") < batch_id).drop("batch")
 
@@ -100,9 +98,17 @@ def run_incremental_etl(spark: SparkSession, root: str, state: str, layout: Sequ
         .start()
     )
     query.awaitTermination()
-    return flat_reviews_so_far(spark, state)
-
-
-def flat_reviews_so_far(spark: SparkSession, state: str) -> DataFrame:
-    """All flat rows written by committed batches."""
+    return flat_reviews_so_far(spark, state, layout)
+
+
+def flat_reviews_so_far(spark: SparkSession, state: str,
+                        layout: Sequence[tuple[str, str, str]] | None = None) -> DataFrame:
+    """All flat rows written by committed batches; empty (with the layout's columns) before the first."""
+    if not path_exists(spark, f"{state}/reviews"):
+        encoded = {column for column, _ in ENCODED}
+        cols = ["record_no bigint"] + [
+            f"{name} {'int' if name in encoded else 'double' if typ.upper() == 'DOUBLE' else 'string'}"
+            for _, name, typ in (layout or [])
+        ]
+        return spark.createDataFrame([], ", ".join(cols))
     return spark.read.parquet(f"{state}/reviews").drop("batch")

@@ -105,3 +105,15 @@ def test_incremental_batch_replay_is_idempotent(spark, tmp_folder):
     rows = sorted(map(tuple, flat_reviews_so_far(spark, state).select("record_no", "product_id", "user_id").collect()))
     assert rows == [(0, 0, 0), (1, 1, 0)]
     assert spark.read.parquet(f"{state}/dictionary").count() == 3
+
+
+def test_streams_over_no_files_give_empty_tables(spark, tmp_folder):
+    os.makedirs(f"{tmp_folder}/empty")
+    got = stream_word_counts(spark, f"{tmp_folder}/empty", f"{tmp_folder}/state")
+    assert got.columns == ["word", "count"] and got.count() == 0
+
+
+def test_incremental_etl_with_no_files(spark, tmp_folder):
+    os.makedirs(f"{tmp_folder}/dump")
+    got = run_incremental_etl(spark, f"{tmp_folder}/dump", f"{tmp_folder}/state", LAYOUT)
+    assert got.columns == ["record_no", "product_id", "user_id", "rating"] and got.count() == 0
