@@ -14,6 +14,7 @@ from quarry.functions.checks import REVIEW_CELLS
 from quarry.functions.numbers import half_up_2dp, trim_space
 from quarry.functions.text import tokens
 from quarry.operators.ordering import Running, running_totals
+from quarry.session import materialize
 
 SECONDS_PER_DAY = 86_400
 
@@ -168,18 +169,33 @@ def helpfulness_by_product(reviews: DataFrame) -> DataFrame:
     )
 
 
+# Most repeated fingerprints (8 bytes each) broadcast to every task when
+# picking out candidate rows; beyond this the rows are grouped after one
+# shuffle keyed by fingerprint instead.
+MAX_BROADCAST_FINGERPRINTS = 5_000_000
+
+
 def duplicate_groups(reviews: DataFrame, cells=REVIEW_CELLS) -> DataFrame:
     """Groups of rows equal in every cell (null equal to null): first line id, copies, line ids.
 
-    Only a 64-bit fingerprint and the line id cross the first shuffle; full
-    rows are shuffled only for fingerprints seen twice, and then compared
-    exactly, so a hash collision can never merge different rows.
+    A 64-bit fingerprint of the cells is counted first (a narrow shuffle of
+    fingerprints only). When the repeated fingerprints are few enough to
+    broadcast, only rows carrying one of them are shuffled and compared
+    cell by cell. Otherwise every row is shuffled once, partitioned by its
+    fingerprint, and grouped on all cells inside its partition. Either way
+    rows are compared exactly, so a hash collision never merges different rows.
     """
     marked = [F.coalesce(F.concat(F.lit("v"), F.col(c)), F.lit("n")) for c in cells]
     fp = reviews.select("line_id", *cells, F.xxhash64(*marked).alias("_fp"))
-    repeated = fp.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_fp")
-    candidates = fp.join(repeated, "_fp", "left_semi")
-    groups = candidates.groupBy(*[F.col(c) for c in cells]).agg(
+    repeated = materialize(
+        fp.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_fp"),
+        name="repeated-fingerprints",
+    )
+    if repeated.count() <= MAX_BROADCAST_FINGERPRINTS:
+        rows = fp.join(F.broadcast(repeated), "_fp", "left_semi")
+    else:
+        rows = fp.repartition("_fp")
+    groups = rows.groupBy("_fp", *[F.col(c) for c in cells]).agg(
         F.min("line_id").alias("first_line_id"),
         F.count(F.lit(1)).alias("copies"),
         F.array_sort(F.collect_list("line_id")).alias("line_ids"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numbers import half_up_2dp
 from quarry.functions.sequences import accession, legacy_run, longest_run, residues
+from quarry.session import materialize
 
 
 def with_accessions(sequences: DataFrame) -> DataFrame:
@@ -114,19 +115,34 @@ def per_sequence_composition(sequences: DataFrame) -> DataFrame:
     )
 
 
+# Most repeated accessions broadcast when picking out their rows; beyond this
+# all rows are grouped by accession directly.
+MAX_BROADCAST_ACCESSIONS = 2_000_000
+
+
 def duplicate_accessions(sequences: DataFrame) -> DataFrame:
     """Accessions on two or more lines: line count, distinct sequences, line ids.
 
-    A first shuffle of (accession) alone finds repeated accessions; only
-    their rows, with full sequences, go through the second aggregation.
+    Accessions are counted first, a narrow shuffle of the accession alone.
+    When the repeated ones are few enough to broadcast, only their rows (with
+    full sequences) are shuffled; otherwise all rows are grouped by accession.
     """
     keyed = with_accessions(sequences).where(F.col("accession").isNotNull())
-    repeated = keyed.groupBy("accession").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
-    rows = keyed.join(repeated.select("accession"), "accession", "left_semi")
-    return rows.groupBy("accession").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.countDistinct("sequence").alias("distinct_sequences"),
-        F.array_sort(F.collect_list("line_id")).alias("line_ids"),
+    repeated = materialize(
+        keyed.groupBy("accession").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("accession"),
+        name="repeated-accessions",
+    )
+    rows = keyed
+    if repeated.count() <= MAX_BROADCAST_ACCESSIONS:
+        rows = keyed.join(F.broadcast(repeated), "accession", "left_semi")
+    return (
+        rows.groupBy("accession")
+        .agg(
+            F.count(F.lit(1)).alias("line_count"),
+            F.countDistinct("sequence").alias("distinct_sequences"),
+            F.array_sort(F.collect_list("line_id")).alias("line_ids"),
+        )
+        .where(F.col("line_count") >= 2)
     )
 
 

@@ -120,3 +120,19 @@ def test_first_seen_ids_continue_a_dictionary(spark):
     ids = {(r["kind"], r["value"]): r["id"] for r in etl.number_first_seen(etl.first_seen_values(records), base).collect()}
     assert ids[("product", "B3")] == 0 and ids[("product", "B9")] == 1 and ids[("product", "B1")] == 2
     assert ids[("user", "U9")] == 0 and ids[("user", "U7")] == 1
+
+
+def test_duplicate_groups_both_ways(spark):
+    # Made-up rows: three copies, two copies with a null cell, and a near copy.
+    base = ("1", "t", "1.0", "7", "p", "0/0", "5.0", "9", "s", "x")
+    rows = [(0, *base), (1, *base), (2, "1", "t", "1.0", "7", "p", "0/0", "5.0", "9", "s", "x "),
+            (3, *base[:9], None), (4, *base[:9], None), (5, *base)]
+    df = spark.createDataFrame(rows, FLAT_SCHEMA)
+    want = [(0, 3, [0, 1, 5]), (3, 2, [3, 4])]
+    assert sorted(map(tuple, reviews.duplicate_groups(df).collect())) == want
+    old = reviews.MAX_BROADCAST_FINGERPRINTS
+    try:
+        reviews.MAX_BROADCAST_FINGERPRINTS = 0  # force the shuffle-by-fingerprint path
+        assert sorted(map(tuple, reviews.duplicate_groups(df).collect())) == want
+    finally:
+        reviews.MAX_BROADCAST_FINGERPRINTS = old
