@@ -12,11 +12,6 @@ from quarry.functions.text import TOKENIZERS, first_tab_field, strip_one_cr, tok
 from quarry.session import materialize
 
 
-def line_text(df: DataFrame, line: str = "line") -> DataFrame:
-    """Replace ``line`` by its text: the line minus one trailing carriage return."""
-    return df.withColumn(line, strip_one_cr(line))
-
-
 def token_rows(df: DataFrame, tokenizer: str, text: str = "line", keep: Sequence[str] = ("file", "line_no")) -> DataFrame:
     """One row per token: ``keep`` columns, ``token_index`` (0-based) and ``word``."""
     return df.select(

@@ -92,8 +92,3 @@ def with_global_line_ids(lines: DataFrame, out: str = "line_id") -> DataFrame:
         .withColumn(out, F.col("_file_off") + F.col("line_no"))
         .drop("_file_off")
     )
-
-
-def write_lines(df: DataFrame, path: str, column: str = "line") -> None:
-    """Write one text line per row (UTF-8, LF-terminated) as part files under ``path``."""
-    df.select(F.col(column).alias("value")).write.mode("errorifexists").option("lineSep", "\n").text(path)
