@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.text import TOKENIZERS, first_tab_field, strip_one_cr, tokens
+from quarry.functions.text import TOKENIZERS, first_tab_field, tokens
 from quarry.session import materialize
 
 
