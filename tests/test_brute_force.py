@@ -132,3 +132,52 @@ def test_fasta_matches_python(spark, lines):
     df = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "file string, line_no bigint, line string")
     got = sorted((r["entry_no"], r["header"], r["sequence"]) for r in fasta.fasta_entries(df, block_rows=3).collect())
     assert got == py_fasta(lines)
+
+
+def py_first_failure(cells):
+    def trimmed(v):
+        return v.strip(" \t\u00a0\u2003")
+
+    def id_ok(v):
+        t = trimmed(v)
+        return re.fullmatch(r"[0-9]{1,10}", t) is not None and int(t) <= 2147483647
+
+    def score_ok(v):
+        t = trimmed(v)
+        return re.fullmatch(r"[0-9]+(\.[0-9]+)?", t) is not None and Decimal(1) <= Decimal(t) <= Decimal(5)
+
+    if any(v is None for v in cells.values()):
+        return "short"
+    if not id_ok(cells["product"]):
+        return "product"
+    if not id_ok(cells["user"]):
+        return "user"
+    if not score_ok(cells["score"]):
+        return "score"
+    if re.fullmatch(r"[0-9]+", trimmed(cells["time"])) is None:
+        return "time"
+    if any(re.search("[\u000e\r\n]", v) for v in cells.values()):
+        return "delimiter"
+    return None
+
+
+CELL = st.one_of(st.none(), st.text(st.sampled_from(list("0123456789. \t\u00a0\u2003-e5")), max_size=12),
+                 st.sampled_from(["2147483647", "2147483648", "5.0", "5.01", "0.9", "1", " 3.5 ", "4,0", "x\ny"]))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(CELL, CELL, CELL, CELL), min_size=1, max_size=40))
+def test_review_checks_match_python(spark, rows):
+    from quarry.functions.checks import REVIEW_CELLS
+    from quarry.operators.reviews import review_quarantine
+
+    full = []
+    for i, (product, user, score, time) in enumerate(rows):
+        cells = {c: "v" for c in REVIEW_CELLS}
+        cells.update(product=product, user=user, score=score, time=time)
+        full.append((i, *[cells[c] for c in REVIEW_CELLS]))
+    df = spark.createDataFrame(full, "line_id bigint, " + ", ".join(f"{c} string" for c in REVIEW_CELLS))
+    got = {r["line_id"]: r["reason"] for r in review_quarantine(df).collect()}
+    for row in full:
+        want = py_first_failure(dict(zip(REVIEW_CELLS, row[1:])))
+        assert got.get(row[0]) == want, (row, got.get(row[0]), want)
