@@ -17,7 +17,7 @@ from quarry.functions.text import tokens
 from quarry.sources import dump, fasta
 
 SETTINGS = settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
-ALPHABET = st.sampled_from(list(" \t\r\f,\"()*abAé x:"))
+ALPHABET = st.sampled_from(list(" \t\r\f,\"()*abAé\u00a0x:"))
 LINES = st.lists(st.text(ALPHABET, max_size=12), min_size=1, max_size=40)
 
 

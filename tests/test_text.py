@@ -46,7 +46,7 @@ def test_empty_line_and_space_lines(spark):
 
 def test_space_tokens_rejoin_to_the_line(spark):
     # Law: joining a line's words with single spaces gives back its text.
-    lines = ["  lead", "trail  ", "a  b", "", " ", "x y z"]
+    lines = ["  lead", "trail  ", "a  b", "", " ", "x\u00a0y z"]
     df = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "file string, line_no bigint, line string")
     toks = words.token_rows(df, "space")
     back = toks.groupBy("line_no").agg(F.array_join(F.array_sort(F.collect_list(F.struct("token_index", "word"))).getField("word"), " ").alias("t"))
