@@ -20,3 +20,29 @@ def test_plan_is_jvm_only_and_pair_free(spark, data_dir, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|PythonUDF", plan), plan
     assert not re.search(r"CartesianProduct|BroadcastNestedLoopJoin", plan), plan
+
+
+_PASS_THROUGH = ("Project", "Filter", "Sort", "Window", "WholeStageCodegen", "ColumnarToRow", "InputAdapter",
+                 "AQEShuffleRead", "ShuffleQueryStage", "Union")
+_BOUNDED = ("HashAggregate", "ObjectHashAggregate", "SortAggregate", "TakeOrderedAndProject", "LocalTableScan")
+
+
+def _operators_below(lines, start):
+    """Operator names in the subtree under line ``start`` of a plan tree printout."""
+    depth = len(lines[start]) - len(lines[start].lstrip(" :+-"))
+    for line in lines[start + 1:]:
+        stripped = line.lstrip(" :+-")
+        if len(line) - len(stripped) <= depth:
+            break
+        yield re.sub(r"^\*\(\d+\) ", "", stripped).split(" ")[0].split("(")[0]
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_single_partition_steps_only_see_aggregated_tables(spark, data_dir, name):
+    df = getattr(q, name)(spark, f"{data_dir}/sf0.001")
+    lines = df._jdf.queryExecution().executedPlan().toString().split("\n")
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" not in line:
+            continue
+        first = next((op for op in _operators_below(lines, i) if not op.startswith(_PASS_THROUGH)), None)
+        assert first is not None and first.startswith(_BOUNDED), (name, first, line)
