@@ -81,20 +81,36 @@ def flat_reviews(records: DataFrame, layout: Sequence[tuple[str, str, str]]) ->
     return values.select("record_no", *cols)
 
 
-def encode_ids(flat: DataFrame, dictionary: DataFrame, columns: Sequence[tuple[str, str]] = (("product_id", "product"), ("user_id", "user"))) -> DataFrame:
+# Largest dictionary (values of all kinds) broadcast to every task when
+# encoding; beyond it ids are looked up on a narrow projection instead.
+MAX_BROADCAST_VALUES = 5_000_000
+
+
+def encode_ids(flat: DataFrame, dictionary: DataFrame,
+               columns: Sequence[tuple[str, str]] = (("product_id", "product"), ("user_id", "user")),
+               key: str = "record_no") -> DataFrame:
     """Replace string values by dictionary ids (null stays null).
 
-    The dictionary has one row per value; adaptive execution broadcasts it
-    when its measured size allows and otherwise splits hot values' partitions.
+    A dictionary of at most :data:`MAX_BROADCAST_VALUES` values is
+    broadcast, so the wide rows are not shuffled at all. A larger one is
+    joined to a narrow projection (``key`` and the encoded columns) and the
+    ids are joined back on ``key``, so the wide rows are shuffled once rather
+    than once per encoded column; adaptive execution still splits hot values.
     """
-    out = flat
+    small = dictionary.count() <= MAX_BROADCAST_VALUES
+    target = flat if small else flat.select(key, *[c for c, _ in columns])
     for column, kind in columns:
         ids = dictionary.where(F.col("kind") == kind).select(
             F.col("value").alias(f"_{column}_v"), F.col("id").alias(f"_{column}_id")
         )
-        out = (
-            out.join(ids, out[column] == ids[f"_{column}_v"], "left")
+        if small:
+            ids = F.broadcast(ids)
+        target = (
+            target.join(ids, target[column] == ids[f"_{column}_v"], "left")
             .withColumn(column, F.col(f"_{column}_id").cast("int"))
             .drop(f"_{column}_v", f"_{column}_id")
         )
-    return out
+    if small:
+        return target
+    encoded = [c for c, _ in columns]
+    return flat.drop(*encoded).join(target, key).select(*flat.columns)
