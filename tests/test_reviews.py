@@ -138,9 +138,10 @@ def test_duplicate_groups_both_ways(spark):
         reviews.MAX_BROADCAST_FINGERPRINTS = old
 
 
-def test_encode_ids_both_ways(spark):
+def test_encode_ids_both_ways(spark, tmp_folder):
     records = dump.review_records(dump.dump_lines_with_records(dump_lines(spark, DUMP)))
-    dictionary = etl.number_first_seen(etl.first_seen_values(records))
+    etl.number_first_seen(etl.first_seen_values(records)).write.parquet(f"{tmp_folder}/dictionary")
+    dictionary = spark.read.parquet(f"{tmp_folder}/dictionary")
     layout = [("product/productId", "product_id", "STRING"), ("review/userId", "user_id", "STRING")]
     flat = etl.flat_reviews(records, layout)
 
@@ -148,10 +149,10 @@ def test_encode_ids_both_ways(spark):
         return sorted(map(tuple, etl.encode_ids(flat, dictionary).select("record_no", "product_id", "user_id").collect()))
 
     broadcast = encoded()
-    old = etl.MAX_BROADCAST_VALUES
+    old = etl.MAX_BROADCAST_DICTIONARY_BYTES
     try:
-        etl.MAX_BROADCAST_VALUES = 0  # force the narrow-projection path
+        etl.MAX_BROADCAST_DICTIONARY_BYTES = 0  # force the narrow-projection path
         assert encoded() == broadcast
     finally:
-        etl.MAX_BROADCAST_VALUES = old
+        etl.MAX_BROADCAST_DICTIONARY_BYTES = old
     assert broadcast == [(0, 0, 0), (1, 0, 1), (2, 1, 0), (3, 0, 2), (4, 2, 1)]
