@@ -18,23 +18,23 @@ ENCODED = (("product_id", "product"), ("user_id", "user"))
 
 
 def parse_dump(lines: DataFrame, layout: Sequence[tuple[str, str, str]], records_path: str,
-               record_offset: int = 0):
-    """Records, bad lines and flat rows (trimmed strings) of dump lines.
+               quarantine_path: str, record_offset: int = 0):
+    """Records and flat rows (trimmed strings) of dump lines.
 
     ``record_offset`` shifts ``record_no`` so that later batches continue
     the numbering of earlier ones. The labelled lines are persisted (both
-    the records and the bad-line branches read them) and the records are
-    written to ``records_path`` once, since the dictionary, the flat rows
-    and the counts all read them.
+    the records and the lines without a colon read them) until both are written:
+    the records to ``records_path``, since the dictionary, the flat rows and
+    the counts all read them, and the bad lines to ``quarantine_path``.
     """
     labelled = dump.dump_lines_with_records(lines)
     if record_offset:
         labelled = labelled.withColumn("record_no", F.col("record_no") + F.lit(record_offset))
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     records = materialize(dump.review_records(labelled), records_path)
-    bad = dump.dump_bad_lines(labelled)
-    flat = etl.flat_reviews(records, layout)
-    return records, bad, flat
+    dump.dump_bad_lines(labelled).write.mode("overwrite").parquet(quarantine_path)
+    labelled.unpersist()
+    return records, etl.flat_reviews(records, layout)
 
 
 def review_etl_job(lines: DataFrame, layout: Sequence[tuple[str, str, str]], out: str, encode: bool = True) -> DataFrame:
@@ -47,8 +47,7 @@ def review_etl_job(lines: DataFrame, layout: Sequence[tuple[str, str, str]], out
     (value, id) plus their combined ``dictionary``. Returns the flat rows
     read back.
     """
-    records, bad, flat = parse_dump(lines, layout, f"{out}/records")
-    bad.write.parquet(f"{out}/quarantine")
+    records, flat = parse_dump(lines, layout, f"{out}/records", f"{out}/quarantine")
     if encode:
         dictionary = materialize(etl.number_first_seen(etl.first_seen_values(records)), f"{out}/dictionary")
         for _, kind in ENCODED:

@@ -28,13 +28,18 @@ from quarry.session import path_exists
 
 LINE_SCHEMA = "value string"
 
+# A century: no waiting file is too old to be read.
+MAX_FILE_AGE = "36500d"
+
 
 def read_stream(spark: SparkSession, source: str, fmt: str, schema: StructType | str | None = None,
-                file_filter: str | None = None, max_files: int | None = None) -> DataFrame:
-    """A file stream: ``text`` gives one ``value`` row per line; other formats need ``schema``."""
-    reader = spark.readStream.option("recursiveFileLookup", "true")
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
+                max_files: int | None = None) -> DataFrame:
+    """A file stream: ``text`` gives one ``value`` row per line; other formats need ``schema``.
+
+    Files count however old they are; without :data:`MAX_FILE_AGE` Spark skips
+    those more than a week older than the newest one.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     if fmt == "text":
@@ -94,10 +99,10 @@ def word_count_stream(lines: DataFrame, text: str = "value") -> DataFrame:
 
 
 def stream_word_counts(spark: SparkSession, source: str, state: str, fmt: str = "text",
-                       schema=None, text: str = "value", file_filter: str | None = None,
+                       schema=None, text: str = "value",
                        max_files: int | None = None) -> DataFrame:
     """Process every new file under ``source`` and return the current ``(word, count)`` table."""
-    lines = read_stream(spark, source, fmt, schema, file_filter, max_files)
+    lines = read_stream(spark, source, fmt, schema, max_files)
     q = run_upsert(word_count_stream(lines, text), f"{state}/counts", f"{state}/checkpoint", "word_counts")
     q.awaitTermination()
     return current(spark, f"{state}/counts", ["word"], ["count"], "word string, count bigint")
@@ -107,10 +112,10 @@ def stream_word_counts(spark: SparkSession, source: str, state: str, fmt: str =
 
 
 def stream_residue_counts(spark: SparkSession, source: str, state: str, fmt: str = "text",
-                          schema=None, text: str = "value", file_filter: str | None = None,
+                          schema=None, text: str = "value",
                           max_files: int | None = None) -> DataFrame:
     """Residue counts over flattened sequence lines; lines without ``Ä`` are quarantined."""
-    lines = read_stream(spark, source, fmt, schema, file_filter, max_files)
+    lines = read_stream(spark, source, fmt, schema, max_files)
     has_sep = F.instr(F.col(text), SEQUENCE_SEPARATOR) > 0
     seq = F.get(F.split(F.col(text), SEQUENCE_SEPARATOR, -1), 1)
     counts = (
@@ -131,14 +136,14 @@ def stream_residue_counts(spark: SparkSession, source: str, state: str, fmt: str
 
 
 def stream_product_means(spark: SparkSession, source: str, state: str, fmt: str = "parquet",
-                         schema=None, file_filter: str | None = None, max_files: int | None = None) -> DataFrame:
+                         schema=None, max_files: int | None = None) -> DataFrame:
     """Per-product rating counts and means over flat review rows as they arrive.
 
     ``fmt="text"`` reads U+000E-delimited lines (no line ids); other formats
     read rows with ``line_id`` and the ten cells. Rows failing the product,
     user or score check go to ``state/quarantine``.
     """
-    raw = read_stream(spark, source, fmt, schema, file_filter, max_files)
+    raw = read_stream(spark, source, fmt, schema, max_files)
     if fmt == "text":
         cells = F.split(F.col("value"), "\u000e", -1)
         raw = raw.select(F.lit(None).cast("bigint").alias("line_id"),

@@ -29,6 +29,7 @@ from quarry.operators import etl
 from quarry.plans.review_etl import ENCODED, parse_dump
 from quarry.session import path_exists
 from quarry.sources.text import read_lines
+from quarry.streaming.aggregates import MAX_FILE_AGE
 
 
 def _committed(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
@@ -59,8 +60,9 @@ def _process(spark: SparkSession, root: str, state: str, layout: Sequence[tuple[
             return
         offset = next_record_no(batch_id)
         lines = read_lines(spark, root, strip_cr=False, files=paths)  # the parser drops one CR
-        records, bad, flat = parse_dump(lines, layout, f"{state}/records/batch={batch_id}", record_offset=offset)
-        bad.write.mode("overwrite").parquet(f"{state}/quarantine/batch={batch_id}")
+        records, flat = parse_dump(
+            lines, layout, f"{state}/records/batch={batch_id}", f"{state}/quarantine/batch={batch_id}", offset
+        )
         base = _committed(spark, f"{state}/dictionary", batch_id)
         full = etl.number_first_seen(etl.first_seen_values(records), base)
         new = full if base is None else full.join(base.select("kind", "value"), ["kind", "value"], "left_anti")
@@ -78,14 +80,19 @@ def _process(spark: SparkSession, root: str, state: str, layout: Sequence[tuple[
 
 
 def run_incremental_etl(spark: SparkSession, root: str, state: str, layout: Sequence[tuple[str, str, str]],
-                        files_per_batch: int = 1) -> DataFrame:
-    """Process dump files under ``root`` that earlier runs have not seen; return all flat rows so far."""
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Process dump files under ``root`` that earlier runs have not seen; return all flat rows so far.
+
+    All waiting files form one batch, which numbers their records in name order.
+    ``files_per_batch`` limits a batch; batches then follow the files' modification times.
+    """
     # One row per new file (binaryFile without its content column reads no
     # data); the batch handler then reads exactly those files with line numbers.
     source = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("maxFilesPerTrigger", str(files_per_batch))
+        .option("maxFilesPerTrigger", str(files_per_batch or 2**31 - 1))
+        .option("maxFileAge", MAX_FILE_AGE)
         .option("recursiveFileLookup", "true")
         .load(root)
         .select("path")

@@ -117,3 +117,34 @@ def test_incremental_etl_with_no_files(spark, tmp_folder):
     os.makedirs(f"{tmp_folder}/dump")
     got = run_incremental_etl(spark, f"{tmp_folder}/dump", f"{tmp_folder}/state", LAYOUT)
     assert got.columns == ["record_no", "product_id", "user_id", "rating"] and got.count() == 0
+
+
+def test_old_files_count(spark, tmp_folder):
+    src, state = f"{tmp_folder}/text", f"{tmp_folder}/state"
+    write(src, "new.txt", ["a b"])
+    stream_word_counts(spark, src, state)
+    write(src, "old.txt", ["a"])
+    month_ago = os.path.getmtime(f"{src}/new.txt") - 30 * 86400
+    os.utime(f"{src}/old.txt", (month_ago, month_ago))
+    assert dict(map(tuple, stream_word_counts(spark, src, state).collect())) == {"a": 2, "b": 1}
+
+
+def test_stream_reads_a_table_of_part_files(spark, tmp_folder):
+    from quarry.plans.table_queries import streaming_word_count
+
+    rows = [("f", i, f"w{i % 3}") for i in range(9)]
+    df = spark.createDataFrame(rows, "file string, line_no bigint, line string")
+    df.repartition(3).write.parquet(f"{tmp_folder}/corpus_lines.parquet")
+    got = dict(map(tuple, streaming_word_count(spark, tmp_folder).collect()))
+    assert got == {"w0": 3, "w1": 3, "w2": 3}
+
+
+def test_waiting_dump_files_are_numbered_by_name(spark, tmp_folder):
+    # Made-up dump files whose modification times run against their names.
+    src = f"{tmp_folder}/dump"
+    for i, name in enumerate(["a!b.txt", "a b.txt", "c.txt"]):
+        write(src, name, [f"product/productId: P{name[:3]}", "review/userId: U"])
+        os.utime(f"{src}/{name}", (1e9 - i, 1e9 - i))
+    got = run_incremental_etl(spark, src, f"{tmp_folder}/state", LAYOUT)
+    assert sorted(map(tuple, got.select("record_no", "product_id").collect())) == [(0, 0), (1, 1), (2, 2)]
+    assert not spark._jsc.getPersistentRDDs()
