@@ -10,7 +10,7 @@ or packed into partitions.
 
 from __future__ import annotations
 
-import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,20 +19,11 @@ from quarry.functions.text import strip_one_cr
 from quarry.operators.ordering import offsets_by
 
 
-def _root_prefix(root: str) -> str:
-    """The root as a path prefix comparable with ``_metadata.file_path`` minus its scheme."""
-    if root.startswith("file:"):
-        from urllib.parse import unquote, urlparse
-
-        root = unquote(urlparse(root).path)
-    elif "://" in root:
-        return root.split("://", 1)[1].split("/", 1)[-1].rstrip("/") + "/"
-    return os.path.abspath(root).rstrip("/") + "/"
-
-
-# Largest per-split table broadcast to every task (one row per input split,
-# about 100 bytes each); beyond it the split table is joined without a broadcast.
-MAX_BROADCAST_SPLITS = 1_000_000
+def _root_prefix(spark: SparkSession, root: str) -> str:
+    """The fully qualified root, as the paths of its files begin."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    full = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return re.sub(r"^file:/+", "/", full).rstrip("/") + "/"
 
 
 def read_lines(spark: SparkSession, root: str, strip_cr: bool = True, files: list[str] | None = None) -> DataFrame:
@@ -46,13 +37,11 @@ def read_lines(spark: SparkSession, root: str, strip_cr: bool = True, files: lis
     come out consecutively, and so do their ``monotonically_increasing_id``
     values, so a line's place in its split is its id minus the split's
     smallest id. A small table with one row per split (smallest id and line
-    count) gives each split its first line number within the file. A split
-    is a piece of one file inside one read partition, so there are at most
-    (read partitions + files) of them, both known when the read is planned;
-    the table is broadcast when that bound is at most
-    :data:`MAX_BROADCAST_SPLITS`, and joined normally beyond it.
+    count) gives each split its first line number within the file. It is
+    broadcast: with splits of 128 MB it takes about a millionth of the text.
+    If the files are split differently in the two scans, the job fails.
     """
-    prefix = _root_prefix(root)
+    prefix = _root_prefix(spark, root)
     reader = spark.read.option("lineSep", "\n")
     scan = reader.text(files) if files else reader.option("recursiveFileLookup", "true").text(root)
     raw = scan.select(
@@ -66,16 +55,18 @@ def read_lines(spark: SparkSession, root: str, strip_cr: bool = True, files: lis
     splits = splits.select(
         "_path", "_split", "_first_seq", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off")
     )
-    if scan.rdd.getNumPartitions() + len(scan.inputFiles()) <= MAX_BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
-    lines = raw.join(splits, ["_path", "_split"])
-    path = F.regexp_replace(F.col("_path"), "^file:(//)?", "")
-    relative = F.when(F.instr(path, prefix) > 0, F.expr("substring(_p, instr(_p, _r) + length(_r))"))
-    lines = lines.withColumn("_p", path).withColumn("_r", F.lit(prefix))
+    lines = raw.join(F.broadcast(splits), ["_path", "_split"], "left")
+    # Paths come percent-encoded, but with a literal plus sign.
+    path = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(path, "^file:/+", "/")
+    relative = F.when(path.startswith(prefix), path.substr(F.lit(len(prefix) + 1), F.length(path)))
+    unmatched = F.raise_error(F.lit("a file was split differently while its lines were counted; run again"))
     text = strip_one_cr("line") if strip_cr else F.col("line")
     return lines.select(
         F.coalesce(relative, path).alias("file"),
-        (F.col("_off") + F.col("_seq") - F.col("_first_seq")).cast("bigint").alias("line_no"),
+        F.when(F.col("_off").isNull(), unmatched.cast("bigint"))
+        .otherwise(F.col("_off") + F.col("_seq") - F.col("_first_seq"))
+        .alias("line_no"),
         text.alias("line"),
     )
 

@@ -92,3 +92,16 @@ def test_frequent_words_bounds(spark):
             assert w not in got
     for w, a in got.items():
         assert exact[w] - 0.0001 * n <= a <= exact[w]
+
+
+def test_file_names_come_back_as_they_are(spark, tmp_folder):
+    from quarry.sources.text import read_lines
+
+    names = ["a b.txt", "a!b.txt", "50%.txt", "x+y.txt", "é/ü.txt"]
+    root = os.path.join(tmp_folder, "my files")
+    for name in names:
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with open(os.path.join(root, name), "w", encoding="utf-8") as f:
+            f.write("one\ntwo\n")
+    got = {(r["file"], r["line_no"], r["line"]) for r in read_lines(spark, root).collect()}
+    assert got == {(n, i, w) for n in names for i, w in enumerate(["one", "two"])}
