@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 # Unicode white space at either end of a string.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
+# Decimals kept of a number: all that the shortest text of a double from 1 up can have.
+_DECIMALS = 17
 # Ratings and counts are scaled by this factor to exact integers before rounding.
-_SCALE = 10**10
+_SCALE = 10**_DECIMALS
 
 
 def trim_space(c: Column) -> Column:
@@ -22,6 +24,11 @@ def _floor_div(a: Column, b: Column) -> Column:
     return ((a - F.pmod(a, b)) / b).cast("bigint")
 
 
+def exact_sum(c: Column) -> Column:
+    """Sum of doubles as the decimals they are written as, without binary rounding."""
+    return F.sum(c.cast(f"decimal(28,{_DECIMALS})"))
+
+
 def half_up_2dp(numerator: Column, denominator: Column) -> Column:
     """Render numerator / denominator rounded half up to two decimals, e.g. ``2.13``.
 
@@ -30,7 +37,7 @@ def half_up_2dp(numerator: Column, denominator: Column) -> Column:
     arithmetic, so ``0.125`` becomes ``0.13`` and a binary approximation never
     tips a tie the wrong way. A zero denominator gives null.
     """
-    num = (numerator.cast("decimal(38,10)") * F.lit(_SCALE)).cast("decimal(38,0)")
+    num = (numerator.cast(f"decimal(38,{_DECIMALS})") * F.lit(_SCALE)).cast("decimal(38,0)")
     den = (denominator.cast("decimal(38,0)") * F.lit(_SCALE)).cast("decimal(38,0)")
     cents = _floor_div(num * F.lit(200) + den, den * F.lit(2))
     return F.when(denominator != 0, format_cents(cents))

@@ -81,28 +81,17 @@ def flat_reviews(records: DataFrame, layout: Sequence[tuple[str, str, str]]) ->
     return values.select("record_no", *cols)
 
 
-# Largest dictionary, by the planner's size estimate (file bytes for a
-# written dictionary), broadcast to every task when encoding; beyond it ids
-# are looked up on a narrow projection instead.
-MAX_BROADCAST_DICTIONARY_BYTES = 256 * 1024 * 1024
-
-
 def encode_ids(flat: DataFrame, dictionary: DataFrame,
                columns: Sequence[tuple[str, str]] = (("product_id", "product"), ("user_id", "user")),
                key: str = "record_no") -> DataFrame:
     """Replace string values by dictionary ids (null stays null).
 
-    A dictionary whose planned size is at most
-    :data:`MAX_BROADCAST_DICTIONARY_BYTES` (for a dictionary read from
-    files, the size of those files; no job runs to find it) is joined to the
-    wide rows directly, where adaptive execution broadcasts it once its
-    measured size is under the broadcast threshold. A larger one is
-    joined to a narrow projection (``key`` and the encoded columns) and the
-    ids are joined back on ``key``, so the wide rows are shuffled once rather
-    than once per encoded column; adaptive execution still splits hot values.
+    Ids are looked up on a narrow projection (``key`` and the encoded columns)
+    and joined back on ``key``, so the wide rows are shuffled once rather than
+    once per encoded column. Adaptive execution broadcasts a small dictionary
+    and splits hot values.
     """
-    small = _planned_bytes(dictionary) <= MAX_BROADCAST_DICTIONARY_BYTES
-    target = flat if small else flat.select(key, *[c for c, _ in columns])
+    target = flat.select(key, *[c for c, _ in columns])
     for column, kind in columns:
         ids = dictionary.where(F.col("kind") == kind).select(
             F.col("value").alias(f"_{column}_v"), F.col("id").alias(f"_{column}_id")
@@ -112,12 +101,5 @@ def encode_ids(flat: DataFrame, dictionary: DataFrame,
             .withColumn(column, F.col(f"_{column}_id").cast("int"))
             .drop(f"_{column}_v", f"_{column}_id")
         )
-    if small:
-        return target
     encoded = [c for c, _ in columns]
     return flat.drop(*encoded).join(target, key).select(*flat.columns)
-
-
-def _planned_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` in bytes (very large when unknown)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -15,8 +15,9 @@ from quarry.operators.evaluation import prediction_errors
 from quarry.session import checkpoint_dir
 
 DEFAULT_SEED = 42
-# Ratings per ALS block when the block count follows the data size.
-RATINGS_PER_BLOCK = 50_000
+# User and item blocks of a fit. A fit's result depends on it, so it follows neither data nor cluster;
+# raise it so that a block's ratings and factors fit a task's memory.
+DEFAULT_BLOCKS = 10
 
 
 @dataclass(frozen=True)
@@ -27,17 +28,15 @@ class AlsSettings:
 
 
 def fit_als(train: DataFrame, settings: AlsSettings = AlsSettings(), seed: int = DEFAULT_SEED,
-            blocks: int | None = None) -> ALSModel:
+            blocks: int = DEFAULT_BLOCKS) -> ALSModel:
     """Fit explicit-feedback ALS on ``(user_id, product_id, rating)``.
 
     Factor RDDs are checkpointed every 10 iterations into the session's
     checkpoint folder, which bounds lineage for long fits. ``blocks`` sets the
-    user and item block counts; by default :func:`block_count` sizes them to
-    the data.
+    user and item block counts; the same data, seed and blocks give the same model.
     """
     spark = train.sparkSession
     checkpoint_dir(spark)
-    blocks = blocks or block_count(train)
     als = ALS(
         rank=settings.rank,
         maxIter=settings.max_iter,
@@ -51,23 +50,10 @@ def fit_als(train: DataFrame, settings: AlsSettings = AlsSettings(), seed: int =
         seed=seed,
         checkpointInterval=10,
     )
-    if blocks:
-        als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
+    als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     return als.fit(train.select("user_id", "product_id", "rating"))
 
 
-def block_count(train: DataFrame) -> int:
-    """ALS blocks for ``train``: one per RATINGS_PER_BLOCK ratings, at least 2, at most the
-    cluster's parallelism (never capped below Spark's default of 10).
-
-    Small inputs then avoid per-block task overhead, and large ones solve one
-    block per core. Counting is cheap when the input is persisted.
-    """
-    spark = train.sparkSession
-    cap = max(10, spark.sparkContext.defaultParallelism)
-    return int(min(cap, max(2, -(-train.count() // RATINGS_PER_BLOCK))))
-
-
 def factors(model: ALSModel) -> DataFrame:
     """``(kind, id, features)`` for every user and product of the training data."""
     users = model.userFactors.select(F.lit("user").alias("kind"), F.col("id").cast("int"), "features")
@@ -98,11 +84,10 @@ def grid_search(train: DataFrame, validation: DataFrame, candidates: Sequence[Al
     should persist both inputs.
     """
     spark = train.sparkSession
-    blocks = block_count(train)
 
     def evaluate(index_and_settings):
         index, s = index_and_settings
-        model = fit_als(train, s, seed, blocks=blocks)
+        model = fit_als(train, s, seed)
         m = prediction_errors(predict(model, validation)).first()
         row = (index, s.rank, float(s.reg_param), s.max_iter, int(m["n_scored"]), m["mae"], m["rmse"])
         return row, model

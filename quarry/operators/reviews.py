@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import checks
 from quarry.functions.checks import REVIEW_CELLS
-from quarry.functions.numbers import half_up_2dp, trim_space
+from quarry.functions.numbers import exact_sum, half_up_2dp, trim_space
 from quarry.functions.text import tokens
 from quarry.operators.ordering import Running, running_totals
 from quarry.session import materialize
@@ -86,7 +86,7 @@ def global_mean(ratings: DataFrame) -> DataFrame:
 def formatted_product_means(ratings: DataFrame) -> DataFrame:
     """``(product_id, mean_text)``: the exact mean, half up to two decimals."""
     return ratings.groupBy("product_id").agg(
-        half_up_2dp(F.sum(F.col("rating").cast("decimal(38,10)")), F.count(F.lit(1))).alias("mean_text")
+        half_up_2dp(exact_sum(F.col("rating")), F.count(F.lit(1))).alias("mean_text")
     )
 
 
@@ -95,7 +95,7 @@ def product_report(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("review_count"),
         F.avg("rating").alias("mean_rating"),
-        half_up_2dp(F.sum(F.col("rating").cast("decimal(38,10)")), F.count(F.lit(1))).alias("mean_text"),
+        half_up_2dp(exact_sum(F.col("rating")), F.count(F.lit(1))).alias("mean_text"),
     )
 
 
@@ -169,21 +169,13 @@ def helpfulness_by_product(reviews: DataFrame) -> DataFrame:
     )
 
 
-# Most repeated fingerprints (8 bytes each) broadcast to every task when
-# picking out candidate rows; beyond this the rows are grouped after one
-# shuffle keyed by fingerprint instead.
-MAX_BROADCAST_FINGERPRINTS = 5_000_000
-
-
 def duplicate_groups(reviews: DataFrame, cells=REVIEW_CELLS) -> DataFrame:
     """Groups of rows equal in every cell (null equal to null): first line id, copies, line ids.
 
     A 64-bit fingerprint of the cells is counted first (a narrow shuffle of
-    fingerprints only). When the repeated fingerprints are few enough to
-    broadcast, only rows carrying one of them are shuffled and compared
-    cell by cell. Otherwise every row is shuffled once, partitioned by its
-    fingerprint, and grouped on all cells inside its partition. Either way
-    rows are compared exactly, so a hash collision never merges different rows.
+    fingerprints only). Rows carrying a repeated one are then compared cell by
+    cell, so a hash collision never merges different rows. Adaptive execution
+    broadcasts the repeated fingerprints if they turn out small.
     """
     marked = [F.coalesce(F.concat(F.lit("v"), F.col(c)), F.lit("n")) for c in cells]
     fp = reviews.select("line_id", *cells, F.xxhash64(*marked).alias("_fp"))
@@ -191,10 +183,7 @@ def duplicate_groups(reviews: DataFrame, cells=REVIEW_CELLS) -> DataFrame:
         fp.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_fp"),
         name="repeated-fingerprints",
     )
-    if repeated.count() <= MAX_BROADCAST_FINGERPRINTS:
-        rows = fp.join(F.broadcast(repeated), "_fp", "left_semi")
-    else:
-        rows = fp.repartition("_fp")
+    rows = fp.join(repeated, "_fp", "left_semi")
     groups = rows.groupBy("_fp", *[F.col(c) for c in cells]).agg(
         F.min("line_id").alias("first_line_id"),
         F.count(F.lit(1)).alias("copies"),

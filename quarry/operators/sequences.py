@@ -115,26 +115,18 @@ def per_sequence_composition(sequences: DataFrame) -> DataFrame:
     )
 
 
-# Most repeated accessions broadcast when picking out their rows; beyond this
-# all rows are grouped by accession directly.
-MAX_BROADCAST_ACCESSIONS = 2_000_000
-
-
 def duplicate_accessions(sequences: DataFrame) -> DataFrame:
     """Accessions on two or more lines: line count, distinct sequences, line ids.
 
     Accessions are counted first, a narrow shuffle of the accession alone.
-    When the repeated ones are few enough to broadcast, only their rows (with
-    full sequences) are shuffled; otherwise all rows are grouped by accession.
+    Only rows with a repeated one are then grouped with their full sequences.
     """
     keyed = with_accessions(sequences).where(F.col("accession").isNotNull())
     repeated = materialize(
         keyed.groupBy("accession").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("accession"),
         name="repeated-accessions",
     )
-    rows = keyed
-    if repeated.count() <= MAX_BROADCAST_ACCESSIONS:
-        rows = keyed.join(F.broadcast(repeated), "accession", "left_semi")
+    rows = keyed.join(repeated, "accession", "left_semi")
     return (
         rows.groupBy("accession")
         .agg(
@@ -169,20 +161,24 @@ def length_quantiles(sequences: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy:
     ).select(F.col("_p.quantile").alias("quantile"), F.col("_p.length").cast("bigint").alias("length"))
 
 
-def residue_pair_counts(sequences: DataFrame) -> DataFrame:
-    """Counts of overlapping adjacent residue pairs over all sequences (case kept).
+def residue_kmer_counts(sequences: DataFrame, k: int = 3) -> DataFrame:
+    """Counts of all stretches of ``k`` consecutive residues over all sequences (case kept).
 
-    ``MKKC`` contributes ``MK``, ``KK`` and ``KC``; sequences shorter than two
-    residues contribute nothing. Pairs are generated per row and counted
-    map-side like single residues.
+    ``MKKC`` with ``k = 2`` contributes ``MK``, ``KK`` and ``KC``; shorter
+    sequences contribute nothing. Each sequence is split into residues once, so
+    the work grows in proportion to its length.
     """
-    pairs = F.expr(
-        "CASE WHEN length(sequence) >= 2 "
-        "THEN transform(sequence(1, length(sequence) - 1), i -> substr(sequence, i, 2)) "
-        "ELSE array() END"
-    )
+    single = residues(F.col("sequence"))
+    starts = F.when(F.size("_r") >= k, F.sequence(F.lit(1), F.size("_r") - (k - 1)))
+    kmers = F.transform(starts, lambda i: F.array_join(F.slice("_r", i, k), ""))
     return (
-        sequences.select(F.explode(pairs).alias("pair"))
-        .groupBy("pair")
+        sequences.select(single.alias("_r"))
+        .select(F.explode(kmers).alias("kmer"))
+        .groupBy("kmer")
         .agg(F.count(F.lit(1)).alias("count"))
     )
+
+
+def residue_pair_counts(sequences: DataFrame) -> DataFrame:
+    """Counts of overlapping adjacent residue pairs over all sequences (case kept)."""
+    return residue_kmer_counts(sequences, 2).withColumnRenamed("kmer", "pair")

@@ -81,7 +81,7 @@ def product_means_job(raw: DataFrame, out: str) -> DataFrame:
 def global_mean_job(raw: DataFrame, out: str) -> DataFrame:
     """Mean of all valid scores (other cells do not matter), with its two-decimal text."""
     from quarry.functions import checks
-    from quarry.functions.numbers import half_up_2dp
+    from quarry.functions.numbers import exact_sum, half_up_2dp
 
     ok = checks.score_ok(F.col("score"))
     raw.where(~ok).select("line_id", F.lit("score").alias("reason")).write.parquet(f"{out}/quarantine")
@@ -89,7 +89,7 @@ def global_mean_job(raw: DataFrame, out: str) -> DataFrame:
     report = scores.agg(
         F.count(F.lit(1)).alias("review_count"),
         F.avg("rating").alias("mean_rating"),
-        half_up_2dp(F.sum(F.col("rating").cast("decimal(38,10)")), F.count(F.lit(1))).alias("mean_text"),
+        half_up_2dp(exact_sum(F.col("rating")), F.count(F.lit(1))).alias("mean_text"),
     )
     return _write(report, f"{out}/report")
 

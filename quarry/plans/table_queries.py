@@ -398,6 +398,10 @@ def residue_pair_counts(spark, folder):
     return sequences.residue_pair_counts(_sequences(spark, folder))
 
 
+def residue_kmer_counts(spark, folder):
+    return sequences.residue_kmer_counts(_sequences(spark, folder))
+
+
 def residue_frequencies(spark, folder):
     return sequences.residue_frequencies(sequences.residue_counts(_sequences(spark, folder)))
 
@@ -476,22 +480,27 @@ _FLAT_SCHEMA = "line_id bigint, " + ", ".join(
 )
 
 
+def _stream_of(folder: str, table: str) -> str:
+    """A pattern that a file stream accepts for a table that is one file as well as for a folder of part files."""
+    return f"{folder.rstrip('/')}/{table}.parque[t]"
+
+
 def streaming_word_count(spark, folder):
     from quarry.streaming.aggregates import stream_word_counts
 
-    return stream_word_counts(spark, folder, scratch_path(spark, "stream-words"), fmt="parquet",
-                              schema=_CORPUS_SCHEMA, text="line", file_filter="corpus_lines.parquet")
+    return stream_word_counts(spark, _stream_of(folder, "corpus_lines"), scratch_path(spark, "stream-words"), fmt="parquet",
+                              schema=_CORPUS_SCHEMA, text="line")
 
 
 def streaming_residue_counts(spark, folder):
     from quarry.streaming.aggregates import stream_residue_counts
 
-    return stream_residue_counts(spark, folder, scratch_path(spark, "stream-residues"), fmt="parquet",
-                                 schema=_PROTEIN_SCHEMA, text="line", file_filter="protein_lines.parquet")
+    return stream_residue_counts(spark, _stream_of(folder, "protein_lines"), scratch_path(spark, "stream-residues"), fmt="parquet",
+                                 schema=_PROTEIN_SCHEMA, text="line")
 
 
 def streaming_product_means(spark, folder):
     from quarry.streaming.aggregates import stream_product_means
 
-    return stream_product_means(spark, folder, scratch_path(spark, "stream-means"), fmt="parquet",
-                                schema=_FLAT_SCHEMA, file_filter="review_flat.parquet")
+    return stream_product_means(spark, _stream_of(folder, "review_flat"), scratch_path(spark, "stream-means"), fmt="parquet",
+                                schema=_FLAT_SCHEMA)

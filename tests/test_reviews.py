@@ -122,7 +122,7 @@ def test_first_seen_ids_continue_a_dictionary(spark):
     assert ids[("user", "U9")] == 0 and ids[("user", "U7")] == 1
 
 
-def test_duplicate_groups_both_ways(spark):
+def test_duplicate_groups(spark):
     # Made-up rows: three copies, two copies with a null cell, and a near copy.
     base = ("1", "t", "1.0", "7", "p", "0/0", "5.0", "9", "s", "x")
     rows = [(0, *base), (1, *base), (2, "1", "t", "1.0", "7", "p", "0/0", "5.0", "9", "s", "x "),
@@ -130,15 +130,9 @@ def test_duplicate_groups_both_ways(spark):
     df = spark.createDataFrame(rows, FLAT_SCHEMA)
     want = [(0, 3, [0, 1, 5]), (3, 2, [3, 4])]
     assert sorted(map(tuple, reviews.duplicate_groups(df).collect())) == want
-    old = reviews.MAX_BROADCAST_FINGERPRINTS
-    try:
-        reviews.MAX_BROADCAST_FINGERPRINTS = 0  # force the shuffle-by-fingerprint path
-        assert sorted(map(tuple, reviews.duplicate_groups(df).collect())) == want
-    finally:
-        reviews.MAX_BROADCAST_FINGERPRINTS = old
 
 
-def test_encode_ids_both_ways(spark, tmp_folder):
+def test_encode_ids(spark, tmp_folder):
     records = dump.review_records(dump.dump_lines_with_records(dump_lines(spark, DUMP)))
     etl.number_first_seen(etl.first_seen_values(records)).write.parquet(f"{tmp_folder}/dictionary")
     dictionary = spark.read.parquet(f"{tmp_folder}/dictionary")
@@ -148,11 +142,10 @@ def test_encode_ids_both_ways(spark, tmp_folder):
     def encoded():
         return sorted(map(tuple, etl.encode_ids(flat, dictionary).select("record_no", "product_id", "user_id").collect()))
 
-    broadcast = encoded()
-    old = etl.MAX_BROADCAST_DICTIONARY_BYTES
-    try:
-        etl.MAX_BROADCAST_DICTIONARY_BYTES = 0  # force the narrow-projection path
-        assert encoded() == broadcast
-    finally:
-        etl.MAX_BROADCAST_DICTIONARY_BYTES = old
-    assert broadcast == [(0, 0, 0), (1, 0, 1), (2, 1, 0), (3, 0, 2), (4, 2, 1)]
+    assert encoded() == [(0, 0, 0), (1, 0, 1), (2, 1, 0), (3, 0, 2), (4, 2, 1)]
+
+
+def test_formatted_means_keep_all_decimals(spark):
+    df = spark.createDataFrame([(1, 2.00499999999999), (2, 2.005)], "product_id int, rating double")
+    got = {r["product_id"]: r["mean_text"] for r in reviews.formatted_product_means(df).collect()}
+    assert got == {1: "2.00", 2: "2.01"}

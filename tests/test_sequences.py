@@ -65,3 +65,11 @@ def test_top_by_breaks_ties(spark):
     recs, _ = sequence_records(df)
     top = [(r["rank"], r["line_id"], r["accession"]) for r in sequences.top_by(sequences.longest_runs(recs), "longest_run", 3).collect()]
     assert top == [(1, 1, "A"), (2, 4, "A"), (3, 0, "B")]
+
+
+def test_residue_kmers(spark):
+    from quarry.operators.sequences import residue_kmer_counts
+
+    df = spark.createDataFrame([("AAAAC",), ("AAa",), ("AC",), ("",), (None,)], "sequence string")
+    got = dict(map(tuple, residue_kmer_counts(df).collect()))
+    assert got == {"AAA": 2, "AAC": 1, "AAa": 1}
