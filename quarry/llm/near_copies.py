@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import NON_SPACE, Texts, as_texts, byte_fold, map_slices, mix
@@ -33,7 +33,7 @@ SHINGLE_WORDS = 5
 #: Similar sets share at least 75 of 100 shingles of their union.
 SHARED, OF = 75, 100
 #: Sets compared with each other in one step; larger groups are cut into blocks of this size.
-BLOCK_SETS = 400
+BLOCK_SETS = 1_200
 
 # Largest set size of each band, each at least one and up to 1.6 times the one before.
 _BANDS = np.unique(np.ceil(1.6 ** np.arange(1, 60)).astype(np.int64))
@@ -134,33 +134,43 @@ def signatures(value: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return sig.view(np.int64), owner, tag
 
 
+BLOCK_COLUMNS = "bucket int, low binary, high binary, keys binary, tags binary, lengths binary"
+
+
 def _signature_blocks(buckets: int):
-    """Pack the signatures of a slice into one row per bucket."""
+    """Pack the signatures of a slice into one row per bucket.
+
+    Within a bucket, 48 bits tell signatures apart; a chance match only adds a
+    comparison. A set's key and tag stand once before all its signatures.
+    """
 
     def work():
-        seen: set[int] = set()
+        seen = _SeenKeys()
 
         def step(part):
             value, bounds = shingle_sets(as_texts(part.column("text")))
             keys = set_keys(value, bounds)
-            # Equal sets give equal signatures, so each is sent once per task.
-            fresh = np.zeros(len(keys), dtype=bool)
-            fresh[np.unique(keys, return_index=True)[1]] = True
-            fresh &= np.array([k not in seen for k in keys.tolist()], dtype=bool)
-            if len(seen) < 1_000_000:
-                seen.update(keys.tolist())
+            fresh = seen.first(keys)
             sig, owner, tag = signatures(value, bounds)
-            sig, owner, tag = (x[fresh[owner]] for x in (sig, owner, tag))
-            bucket = (sig.view(np.uint64) >> np.uint64(32)) % np.uint64(buckets)
+            sig, owner, tag = (x[fresh[owner]] for x in (sig.view(np.uint64), owner, tag))
+            bucket = ((sig >> np.uint64(48)) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            own = [order[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
-            full = [i for i, o in enumerate(own) if len(o)]
-            return {
-                "bucket": full,
-                "sigs": [sig[own[i]].tobytes() for i in full],
-                "keys": [keys[owner[own[i]]].tobytes() for i in full],
-                "tags": [tag[own[i]].astype(np.int32).tobytes() for i in full],
+            sig, owner, tag, bucket = (x[order] for x in (sig, owner, tag, bucket))
+            new = np.ones(len(sig), dtype=bool)
+            new[1:] = (bucket[1:] != bucket[:-1]) | (owner[1:] != owner[:-1]) | (tag[1:] != tag[:-1])
+            start = np.flatnonzero(new)
+            columns = {
+                "low": (sig & np.uint64(0xFFFFFFFF)).astype(np.uint32),
+                "high": (sig >> np.uint64(32)).astype(np.uint16),
+                "keys": keys[owner[start]],
+                "tags": tag[start].astype(np.int32),
+                "lengths": np.diff(np.append(start, len(sig))).astype(np.int32),
+            }
+            full = np.unique(bucket)
+            cuts = {len(sig): np.searchsorted(bucket, [full, full + 1]).T}
+            cuts[len(start)] = np.searchsorted(bucket[start], [full, full + 1]).T
+            return {"bucket": full} | {
+                name: [c[i:j].tobytes() for i, j in cuts[len(c)]] for name, c in columns.items()
             }
 
         return step
@@ -168,14 +178,35 @@ def _signature_blocks(buckets: int):
     return work
 
 
+class _SeenKeys:
+    """Tells the first row of each set within a task; equal sets give equal signatures and shingles.
+
+    Beyond a million sets it may tell some again, which only repeats work.
+    """
+
+    def __init__(self):
+        self._seen: set[int] = set()
+
+    def first(self, keys: np.ndarray) -> np.ndarray:
+        fresh = np.zeros(len(keys), dtype=bool)
+        fresh[np.unique(keys, return_index=True)[1]] = True
+        fresh &= np.array([k not in self._seen for k in keys.tolist()], dtype=bool)
+        if len(self._seen) < 1_000_000:
+            self._seen.update(keys.tolist())
+        return fresh
+
+
 def _shared_signatures(table: pa.Table) -> pa.Table:
     """Of one bucket, the signatures that at least two different sets have."""
-    joined = [
-        np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=t)
-        for c, t in (("sigs", np.int64), ("keys", np.int64), ("tags", np.int32))
-    ]
-    order = np.lexsort((joined[1], joined[0]))
-    sig, key, tag = (x[order] for x in joined)
+    types = {"low": np.uint32, "high": np.uint16, "keys": np.int64, "tags": np.int32, "lengths": np.int32}
+    low, high, keys, tags, lengths = (
+        np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=t) for c, t in types.items()
+    )
+    bucket = table.column("bucket")[0].as_py()
+    sig = ((np.int64(bucket) << 48) | (high.astype(np.int64) << 32)) | low
+    key, tag = np.repeat(keys, lengths), np.repeat(tags, lengths)
+    order = np.lexsort((key, sig))
+    sig, key, tag = sig[order], key[order], tag[order]
     new = np.ones(len(sig), dtype=bool)
     new[1:] = (sig[1:] != sig[:-1]) | (key[1:] != key[:-1])
     sig, key, tag = sig[new], key[new], tag[new]
@@ -189,19 +220,23 @@ def _shared_signatures(table: pa.Table) -> pa.Table:
 def candidates(documents: DataFrame) -> DataFrame:
     """Rows ``sig``, ``key`` of the sets that may have a similar partner."""
     spark = documents.sparkSession
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = map_slices(
-        documents.select("text"), "bucket int, sigs binary, keys binary, tags binary", _signature_blocks(buckets)
-    )
+    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 15)
+    blocks = map_slices(documents.select("text"), BLOCK_COLUMNS, _signature_blocks(buckets))
     shared = blocks.groupBy("bucket").applyInArrow(_shared_signatures, "sig long, key long, tag int")
     shared = materialize(shared, name="signatures")
+    need = F.floor(F.col("tag") / 64)
     for _ in range(2):
         # Sets that share too few signatures have no partner; without them, others share fewer.
-        enough = shared.groupBy("key", "tag").count().where(F.col("count") >= F.floor(F.col("tag") / 64))
+        enough = shared.groupBy("key", "tag").count().where(F.col("count") >= need)
         kept = shared.join(materialize(enough.select("key", "tag"), name="sets"), ["key", "tag"])
-        often = kept.groupBy("sig").agg(F.count("*").alias("n")).where("n > 1").select("sig")
-        shared = materialize(kept.join(often, "sig", "left_semi"), name="signatures")
-    return shared
+        often = kept.groupBy("sig").agg(F.count("*").alias("often")).where("often > 1")
+        shared = materialize(kept.drop("often").join(often, "sig"), name="signatures")
+    # Partners share at least ``need`` signatures, so they also share one when each leaves out its need - 1 most
+    # frequent ones. That keeps common passages from tying unrelated groups together.
+    own = Window.partitionBy("key", "tag")
+    rank = F.row_number().over(own.orderBy("often", "sig"))
+    ranked = shared.withColumn("rank", rank).withColumn("size", F.count("*").over(own))
+    return materialize(ranked.where(F.col("rank") <= F.col("size") - need + 1).select("sig", "key"), name="signatures")
 
 
 def similar(table: pa.Table) -> pa.Table:
@@ -254,10 +289,12 @@ def near_copies(documents: DataFrame) -> DataFrame:
     wanted = spark.sparkContext.broadcast(KeyFilter(groups.select("key")))
 
     def work():
+        seen = _SeenKeys()
+
         def step(part):
             value, bounds = shingle_sets(as_texts(part.column("text")))
             keys = set_keys(value, bounds)
-            hit = wanted.value(keys) & (np.diff(bounds) > 0)
+            hit = wanted.value(keys) & (np.diff(bounds) > 0) & seen.first(keys)
             cuts = zip(bounds, bounds[1:], hit, strict=False)
             return {
                 "doc_id": part.column("doc_id"),
@@ -281,10 +318,8 @@ def near_copies(documents: DataFrame) -> DataFrame:
     pairs = placed.select(
         "key", "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
-    one_each = sets.where("shingles is not null").groupBy("key").agg(F.first("shingles").alias("shingles"))
-    edges = (
-        pairs.join(one_each, "key").groupBy("group", "low", "high").applyInArrow(similar, "a long, b long").where("a <> b")
-    )
+    held = pairs.join(sets.where("shingles is not null").select("key", "shingles"), "key")
+    edges = held.groupBy("group", "low", "high").applyInArrow(similar, "a long, b long").where("a <> b")
     linked = components(edges)
     narrow = sets.select("doc_id", "n_shingles", "key")
     joined = narrow.join(linked, narrow["key"] == linked["node"], "left").select(
