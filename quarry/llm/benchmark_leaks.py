@@ -4,7 +4,7 @@ Texts are reduced to templates: numbers, names and units become typed
 placeholders. Windows of template words are hashed and joined with those of
 the benchmark. Matches that lie at one distance from an item's start are taken
 together; they count if they cover enough of the item and every value of the
-item is replaced by one value throughout.
+item in the matched windows is replaced by one value throughout.
 """
 
 from __future__ import annotations

@@ -217,6 +217,17 @@ def _shared_signatures(table: pa.Table) -> pa.Table:
     return pa.table({"sig": sig[twice], "key": key[twice], "tag": tag[twice]})
 
 
+def _possible(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows whose ``key`` may be in ``keys``, found without a shuffle; most others are gone."""
+    wanted = rows.sparkSession.sparkContext.broadcast(KeyFilter(keys.select("key")))
+
+    def keep(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(wanted.value(batch.column("key").to_numpy())))
+
+    return rows.mapInArrow(keep, rows.schema)
+
+
 def candidates(documents: DataFrame) -> DataFrame:
     """Rows ``sig``, ``key`` of the sets that may have a similar partner."""
     spark = documents.sparkSession
@@ -228,7 +239,8 @@ def candidates(documents: DataFrame) -> DataFrame:
     for _ in range(2):
         # Sets that share too few signatures have no partner; without them, others share fewer.
         enough = shared.groupBy("key", "tag").count().where(F.col("count") >= need)
-        kept = shared.join(materialize(enough.select("key", "tag"), name="sets"), ["key", "tag"])
+        enough = materialize(enough.select("key", "tag"), name="sets")
+        kept = _possible(shared, enough).join(enough, ["key", "tag"])
         often = kept.groupBy("sig").agg(F.count("*").alias("often")).where("often > 1")
         shared = materialize(kept.drop("often").join(often, "sig"), name="signatures")
     # Partners share at least ``need`` signatures, so they also share one when each leaves out its need - 1 most

@@ -83,7 +83,7 @@ def find_candidates(documents: DataFrame) -> DataFrame:
             for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
                 for m in _CANDIDATE.finditer(text or ""):
                     start, end = m.span(m.lastgroup)
-                    if m.lastgroup != "run" or any(map(str.isdigit, m[0])):
+                    if m.lastgroup != "run" or any(map(str.isdigit, m[0])) or _KNOWN.fullmatch(m[0]):
                         found.append((doc_id, start, end, text[start:end], *describe(text, start, end)))
             names = [c.split()[0] for c in SCHEMA.split(", ")]
             return dict(zip(names, map(list, zip(*found, strict=True)) if found else [[]] * len(names), strict=True))
@@ -112,7 +112,7 @@ def train(findings: DataFrame, sample_rows: int = SAMPLE_ROWS) -> RandomForestCl
 
 
 def judge(findings: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
-    """Add ``score`` and ``secret``; without a model, documented formats decide."""
+    """Add ``score`` and ``secret``. Documented formats are always credentials; the model decides on the others."""
     if model is None:
         scored = findings.withColumn("score", F.col("known").cast("double"))
     elif model.numClasses < 2:
@@ -120,7 +120,8 @@ def judge(findings: DataFrame, model: RandomForestClassificationModel | None) ->
     else:
         vectors = findings.withColumn("vector", array_to_vector("features"))
         scored = model.transform(vectors).withColumn("score", vector_to_array("probability")[1])
-    return scored.select("doc_id", "start", "end", "value", "score", (F.col("score") >= THRESHOLD).alias("secret"))
+    secret = F.col("known") | (F.col("score") >= THRESHOLD)
+    return scored.select("doc_id", "start", "end", "value", "score", secret.alias("secret"))
 
 
 def scan_secrets(documents: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
