@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 # Ratings are centred on this value before squares are summed, to keep the
 # one-pass variance formula well conditioned.
 _CENTRE = 3.0
@@ -26,17 +28,41 @@ def product_train_means(labelled: DataFrame) -> DataFrame:
 def stand_in_predictions(labelled: DataFrame, target: str = "validation") -> DataFrame:
     """Rows of split ``target`` whose product has train ratings, with ``prediction``.
 
-    A pair rated k times gives k rows (one per observation). The means table
-    has one row per product; adaptive execution broadcasts it when small and
-    splits a hot product's partition otherwise.
+    A pair rated k times gives k rows (one per observation). The means, one
+    row per product, are written first: adaptive execution splits a hot
+    product's rows only in a join with a table, not with an aggregation.
     """
     rows = labelled.where(F.col("split") == target)
-    means = product_train_means(labelled)
+    means = materialize(product_train_means(labelled), name="product-means")
     return rows.join(means, "product_id").select(
         "line_id", "user_id", "product_id", "rating", F.col("product_mean").alias("prediction")
     )
 
 
+def _counted_predictions(labelled: DataFrame, target: str) -> DataFrame:
+    """Predictions of :func:`stand_in_predictions` with ``n``, the rows per product and rating.
+
+    Counting before the join leaves a hot product with as many rows as it has
+    different ratings.
+    """
+    rows = labelled.where(F.col("split") == target).groupBy("product_id", "rating").agg(F.count(F.lit(1)).alias("n"))
+    return rows.join(product_train_means(labelled).withColumnRenamed("product_mean", "prediction"), "product_id")
+
+
+def _counted_errors(error: Column) -> tuple[Column, Column]:
+    """MAE and RMSE over rows that stand for ``n`` observations each; nulls when empty."""
+    n = F.sum("n")
+    return F.sum(F.abs(error) * F.col("n")) / n, F.sqrt(F.sum(error * error * F.col("n")) / n)
+
+
+def stand_in_errors(labelled: DataFrame, target: str = "validation") -> DataFrame:
+    """:func:`prediction_errors` of the stand-in predictor, without joining single rows."""
+    mae, rmse = _counted_errors(F.col("prediction") - F.col("rating"))
+    return _counted_predictions(labelled, target).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_scored"), mae.alias("mae"), rmse.alias("rmse")
+    )
+
+
 def legacy_pair_join(scored: DataFrame) -> DataFrame:
     """Join predictions to observations on (user, product) without de-duplicating.
 
@@ -85,7 +111,9 @@ def legacy_errors_over_split(labelled: DataFrame, target: str = "validation") ->
     rows count toward the denominator only.
     """
     rows = labelled.where(F.col("split") == target)
-    scored = rows.join(product_train_means(labelled), "product_id", "left")
+    means = materialize(product_train_means(labelled), name="product-means")
+    # Dealt anew by pair, so that adaptive execution is free to split a hot product in the join.
+    scored = rows.join(means, "product_id", "left").repartition("user_id", "product_id")
     e = F.col("product_mean") - F.col("rating")
     pairs = scored.groupBy("user_id", "product_id").agg(
         F.count(F.lit(1)).alias("_rows"),
@@ -140,16 +168,16 @@ def improvement_pct(rmse, baseline):
 def blended_candidates(labelled: DataFrame, weights: Sequence[float] = (0.0, 0.25, 0.5, 0.75, 1.0)) -> DataFrame:
     """Validation errors of predictors w x product mean + (1 - w) x global train mean.
 
-    All candidates are scored in one aggregation over the validation rows.
-    The global train mean is a single number fetched once.
+    All candidates are scored in one aggregation over the validation rows,
+    counted per product and rating. The global train mean is a single number
+    fetched once.
     """
     g = labelled.where(F.col("split") == "train").agg(F.avg("rating")).first()[0]
-    rows = stand_in_predictions(labelled, "validation")
-    aggs = [F.count(F.lit(1)).alias("n_scored")]
+    aggs = [F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_scored")]
     for c, w in enumerate(weights):
-        e = F.lit(w) * F.col("prediction") + F.lit(1.0 - w) * F.lit(g) - F.col("rating")
-        aggs += [F.avg(F.abs(e)).alias(f"mae{c}"), F.sqrt(F.avg(e * e)).alias(f"rmse{c}")]
-    wide = rows.agg(*aggs)
+        mae, rmse = _counted_errors(F.lit(w) * F.col("prediction") + F.lit(1.0 - w) * F.lit(g) - F.col("rating"))
+        aggs += [mae.alias(f"mae{c}"), rmse.alias(f"rmse{c}")]
+    wide = _counted_predictions(labelled, "validation").agg(*aggs)
     stacked = ", ".join(f"{c}, {float(w)!r}D, mae{c}, rmse{c}" for c, w in enumerate(weights))
     return wide.selectExpr(
         f"stack({len(weights)}, {stacked}) as (candidate, weight, mae, rmse)", "n_scored"

@@ -6,7 +6,7 @@ read from the file) and a unique ``line_id`` in file order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import checks
@@ -128,11 +128,15 @@ def repeated_pairs(ratings: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_users(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per product: exact rating count and a HyperLogLog++ estimate of distinct users."""
+def approx_distinct_users(ratings: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Per product: exact rating count and a HyperLogLog estimate of distinct users.
+
+    A sketch starts as a short list and grows up to 2^``log_buckets`` bytes, so
+    products with few ratings stay small. The standard error is below 1%.
+    """
     return ratings.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("review_count"),
-        F.approx_count_distinct("user_id", rsd).alias("approx_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_buckets)).alias("approx_users"),
     )
 
 
@@ -146,17 +150,41 @@ def approx_median_rating(ratings: DataFrame, accuracy: int = 10_000) -> DataFram
 
 # --- other fields --------------------------------------------------------------------
 
+_VOTES = r"^([0-9]+)/([0-9]+)$"
+
+
+def _votes() -> tuple[Column, Column]:
+    """Helpful and total votes of ``helpful/total`` cells; null for other cells and beyond 64 bits."""
+    h = trim_space(F.col("helpfulness"))
+    return tuple(F.regexp_extract(h, _VOTES, group).try_cast("bigint") for group in (1, 2))
+
+
+def _day() -> Column:
+    """Days from 1970 to the review time; null for times beyond any calendar date."""
+    return F.floor(checks.parsed_time(F.col("time")) / SECONDS_PER_DAY).try_cast("int")
+
+
+def out_of_range(reviews: DataFrame, cell: str) -> DataFrame:
+    """``(line_id, reason)`` for well-formed cells with numbers too large to be counted.
+
+    ``cell`` is ``time`` (beyond 64 bits), ``date`` (a time beyond any calendar
+    date) or ``helpfulness`` (votes beyond 64 bits).
+    """
+    helpful, total = _votes()
+    too_large = {
+        "time": checks.time_ok(F.col("time")) & checks.parsed_time(F.col("time")).isNull(),
+        "date": checks.time_ok(F.col("time")) & _day().isNull(),
+        "helpfulness": trim_space(F.col("helpfulness")).rlike(_VOTES) & (helpful.isNull() | total.isNull()),
+    }
+    return reviews.where(too_large[cell]).select("line_id", F.lit(cell).alias("reason"))
+
 
 def helpfulness_by_product(reviews: DataFrame) -> DataFrame:
     """Per product: helpful and total votes from ``helpful/total`` cells, and their ratio."""
-    h = trim_space(F.col("helpfulness"))
-    helpful = F.regexp_extract(h, r"^([0-9]+)/([0-9]+)$", 1).try_cast("bigint")
-    total = F.regexp_extract(h, r"^([0-9]+)/([0-9]+)$", 2).try_cast("bigint")
-    rows = reviews.where(checks.id_ok(F.col("product"))).select(
-        checks.parsed_id(F.col("product")).alias("product_id"),
-        F.when(h.rlike(r"^[0-9]+/[0-9]+$"), helpful).alias("helpful"),
-        F.when(h.rlike(r"^[0-9]+/[0-9]+$"), total).alias("total"),
-    ).where(F.col("helpful").isNotNull() & F.col("total").isNotNull() & (F.col("helpful") <= F.col("total")))
+    helpful, total = _votes()
+    rows = reviews.where(checks.id_ok(F.col("product")) & (helpful <= total)).select(
+        checks.parsed_id(F.col("product")).alias("product_id"), helpful.alias("helpful"), total.alias("total")
+    )
     return (
         rows.groupBy("product_id")
         .agg(
@@ -195,11 +223,10 @@ def duplicate_groups(reviews: DataFrame, cells=REVIEW_CELLS) -> DataFrame:
 def monthly_counts(reviews: DataFrame) -> DataFrame:
     """Per UTC calendar month of valid review times: reviews, ratings and mean rating.
 
-    Times too large for any calendar date are skipped rather than failing the job.
+    Times too large for any calendar date are left out; :func:`out_of_range` lists them.
     """
-    t = checks.parsed_time(F.col("time"))
     is_rating = checks.id_ok(F.col("product")) & checks.id_ok(F.col("user")) & checks.score_ok(F.col("score"))
-    day = F.floor(t / SECONDS_PER_DAY).try_cast("int")  # null for times beyond any calendar date
+    day = _day()
     rows = reviews.where(checks.time_ok(F.col("time")) & day.isNotNull()).select(
         F.date_format(F.date_from_unix_date(day), "yyyy-MM").alias("month"),
         F.when(is_rating, checks.parsed_score(F.col("score"))).alias("rating"),
@@ -258,10 +285,10 @@ def yearly_trend(reviews: DataFrame) -> DataFrame:
 
     Rows count when they are ratings (product, user and score parse) and
     their time is digits. Shows products whose ratings drift over the years.
+    Times too large for any calendar date are left out; :func:`out_of_range` lists them.
     """
-    t = checks.parsed_time(F.col("time"))
     is_rating = checks.id_ok(F.col("product")) & checks.id_ok(F.col("user")) & checks.score_ok(F.col("score"))
-    day = F.floor(t / SECONDS_PER_DAY).try_cast("int")  # null for times beyond any calendar date
+    day = _day()
     rows = reviews.where(is_rating & checks.time_ok(F.col("time")) & day.isNotNull()).select(
         checks.parsed_id(F.col("product")).alias("product_id"),
         F.year(F.date_from_unix_date(day)).alias("year"),
@@ -275,11 +302,11 @@ def yearly_trend(reviews: DataFrame) -> DataFrame:
 def user_bias(ratings: DataFrame) -> DataFrame:
     """Per user: ratings and the mean of (rating - that product's mean rating).
 
-    A user-bias baseline is what a factor model has to beat. Product means
-    are one row per product; adaptive execution broadcasts them when small
-    and splits a hot product's partition otherwise.
+    A user-bias baseline is what a factor model has to beat. Product means,
+    one row per product, are written first: adaptive execution splits a hot
+    product's rows only in a join with a table, not with an aggregation.
     """
-    means = ratings.groupBy("product_id").agg(F.avg("rating").alias("_pm"))
+    means = materialize(ratings.groupBy("product_id").agg(F.avg("rating").alias("_pm")), name="product-means")
     return (
         ratings.join(means, "product_id")
         .groupBy("user_id")
@@ -293,17 +320,13 @@ def helpfulness_weighted_means(reviews: DataFrame) -> DataFrame:
     Uses ratings whose helpfulness cell is ``helpful/total`` with helpful not
     above total. The weighted mean is null when no rating has a helpful vote.
     """
-    h = trim_space(F.col("helpfulness"))
-    valid = h.rlike(r"^[0-9]+/[0-9]+$")
-    helpful = F.regexp_extract(h, r"^([0-9]+)/([0-9]+)$", 1).try_cast("bigint")
-    total = F.regexp_extract(h, r"^([0-9]+)/([0-9]+)$", 2).try_cast("bigint")
+    helpful, total = _votes()
     is_rating = checks.id_ok(F.col("product")) & checks.id_ok(F.col("user")) & checks.score_ok(F.col("score"))
-    rows = reviews.where(is_rating & valid).select(
+    rows = reviews.where(is_rating & (helpful <= total)).select(
         checks.parsed_id(F.col("product")).alias("product_id"),
         checks.parsed_score(F.col("score")).alias("rating"),
         helpful.alias("helpful"),
-        total.alias("total"),
-    ).where(F.col("helpful").isNotNull() & F.col("total").isNotNull() & (F.col("helpful") <= F.col("total")))
+    )
     return rows.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("rating_count"),
         F.avg("rating").alias("mean_rating"),

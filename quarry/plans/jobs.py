@@ -47,8 +47,12 @@ def word_count_job(lines: DataFrame, out: str, tokenizer: str, layout: str, tsv_
 
 
 def word_counts_in_layouts(counts: DataFrame, out: str) -> DataFrame:
-    """Write counts in all three layouts, each in its own folder; return ``(layout, line)`` read back."""
+    """Write counts in all three layouts, each in its own folder; return ``(layout, line)`` read back.
+
+    The counts are computed once and kept as Parquet in ``out/counts``.
+    """
     spark = counts.sparkSession
+    counts = _write(counts, f"{out}/counts")
     parts = []
     for layout in sinks.COUNT_LAYOUTS:
         sinks.write_counts(counts, f"{out}/{layout}", layout)
@@ -136,8 +140,8 @@ def tuned_job(raw: DataFrame, out: str, candidates=None) -> DataFrame:
     """
     spark = raw.sparkSession
     labelled = _labelled(raw, out, splits.three_way)
-    train = labelled.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    validation = labelled.where(F.col("split") == "validation").persist(StorageLevel.MEMORY_AND_DISK)
+    train = labelled.where(F.col("split") == "train")
+    validation = labelled.where(F.col("split") == "validation")
     grid = candidates or recommend.grid()
     metrics, best, index = recommend.grid_search(train, validation, grid)
     metrics.write.parquet(f"{out}/candidates")
@@ -149,8 +153,7 @@ def tuned_job(raw: DataFrame, out: str, candidates=None) -> DataFrame:
         [(chosen.rank, float(chosen.reg_param), chosen.max_iter, errs["n_scored"], errs["mae"], errs["rmse"], base)],
         "rank int, reg_param double, max_iter int, n_scored bigint, mae double, rmse double, baseline_rmse double",
     ).withColumn("improvement_pct", evaluation.improvement_pct(F.col("rmse"), F.col("baseline_rmse")))
-    for df in (train, validation, labelled):
-        df.unpersist()
+    labelled.unpersist()
     return _write(report, f"{out}/report")
 
 
@@ -222,6 +225,6 @@ def run_sequence_method(spark: SparkSession, method: str, lines: DataFrame, out:
     """Dispatch a sequence report by name; an unknown name warns and runs ``repeats``."""
     job = SEQUENCE_METHODS.get(method)
     if job is None:
-        log.warning("%s is not a valid method; running repeats", method)
+        log.warning("no sequence report is called %r; writing the longest repeats instead", method)
         job = longest_repeat_job
     return job(lines, out)

@@ -28,6 +28,13 @@ def _flat(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "review_flat")
 
 
+def _flat_in_range(spark: SparkSession, folder: str, cell: str) -> DataFrame:
+    """Flat reviews, after lines whose ``cell`` is too large to be counted went to a quarantine."""
+    flat = _flat(spark, folder)
+    reviews.out_of_range(flat, cell).write.parquet(scratch_path(spark, f"quarantine-{cell}"))
+    return flat
+
+
 def _ratings(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.rating_triples(_flat(spark, folder))
 
@@ -168,7 +175,7 @@ def rating_histogram(spark, folder):
 
 
 def product_helpfulness(spark, folder):
-    return reviews.helpfulness_by_product(_flat(spark, folder))
+    return reviews.helpfulness_by_product(_flat_in_range(spark, folder, "helpfulness"))
 
 
 def repeated_user_product(spark, folder):
@@ -180,11 +187,11 @@ def duplicate_reviews(spark, folder):
 
 
 def monthly_review_counts(spark, folder):
-    return reviews.monthly_counts(_flat(spark, folder))
+    return reviews.monthly_counts(_flat_in_range(spark, folder, "date"))
 
 
 def late_reviews(spark, folder):
-    return reviews.late_rows(_flat(spark, folder))
+    return reviews.late_rows(_flat_in_range(spark, folder, "time"))
 
 
 def review_text_word_count(spark, folder):
@@ -204,7 +211,7 @@ def approx_product_median_rating(spark, folder):
 
 
 def product_rating_trend(spark, folder):
-    return reviews.yearly_trend(_flat(spark, folder))
+    return reviews.yearly_trend(_flat_in_range(spark, folder, "date"))
 
 
 def user_rating_bias(spark, folder):
@@ -212,7 +219,7 @@ def user_rating_bias(spark, folder):
 
 
 def helpfulness_weighted_means(spark, folder):
-    return reviews.helpfulness_weighted_means(_flat(spark, folder))
+    return reviews.helpfulness_weighted_means(_flat_in_range(spark, folder, "helpfulness"))
 
 
 def review_length_by_rating(spark, folder):
@@ -261,11 +268,12 @@ def predictions_with_actuals(spark, folder):
 
 
 def predictions_with_actuals_legacy(spark, folder):
-    return evaluation.legacy_pair_join(evaluation.stand_in_predictions(_three_way(spark, folder), "validation"))
+    scored = evaluation.stand_in_predictions(_three_way(spark, folder), "validation")
+    return evaluation.legacy_pair_join(materialize(scored, name="scored"))
 
 
 def prediction_errors(spark, folder):
-    return evaluation.prediction_errors(evaluation.stand_in_predictions(_three_way(spark, folder), "validation"))
+    return evaluation.stand_in_errors(_three_way(spark, folder), "validation")
 
 
 def prediction_errors_split_denominator(spark, folder):
@@ -278,7 +286,7 @@ def baseline_rmse(spark, folder):
 
 def baseline_improvement(spark, folder):
     labelled = _three_way(spark, folder)
-    errs = evaluation.prediction_errors(evaluation.stand_in_predictions(labelled, "test")).select("n_scored", "rmse")
+    errs = evaluation.stand_in_errors(labelled, "test").select("n_scored", "rmse")
     base = evaluation.baseline_rmse(labelled).first()["baseline_rmse"]
     return errs.select(
         "n_scored", "rmse", F.lit(base).cast("double").alias("baseline_rmse"),
@@ -295,13 +303,11 @@ def best_candidate(spark, folder):
 
 
 def _fit_holdout_model(spark, folder):
-    # The training split is persisted while ALS iterates over it, then released;
-    # later reads of the splits recompute them (the plan is deterministic).
-    labelled = _holdout(spark, folder).persist()
+    # The ratings are written once; fitting and every later step read that table.
+    labelled = materialize(_holdout(spark, folder), name="ratings")
     train = labelled.where(F.col("split") == "train")
     model = recommend.fit_als(train)
     model.write().save(scratch_path(spark, "als-model"))
-    labelled.unpersist()
     return labelled, train, model
 
 
@@ -322,13 +328,13 @@ def als_top_products_per_user(spark, folder):
 
 
 def als_grid_search(spark, folder):
-    # The splits are persisted once for all eight fits and released afterwards.
-    labelled = _three_way(spark, folder).persist()
-    train = labelled.where(F.col("split") == "train").persist()
-    validation = labelled.where(F.col("split") == "validation").persist()
-    metrics, _, _ = recommend.grid_search(train, validation, recommend.grid())
-    for df in (train, validation, labelled):
-        df.unpersist()
+    # The ratings are persisted once for all eight fits and released afterwards.
+    labelled = _three_way(spark, folder).select("user_id", "product_id", "rating", "split").persist()
+    train, validation = (labelled.where(F.col("split") == s) for s in ("train", "validation"))
+    metrics, best, _ = recommend.grid_search(train, validation, recommend.grid())
+    if best is not None:
+        best.write().save(scratch_path(spark, "als-best-model"))
+    labelled.unpersist()
     return metrics
 
 

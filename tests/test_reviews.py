@@ -36,6 +36,21 @@ def test_half_up_text_is_exact(spark):
     assert got == {1: "2.13", 2: "4.00"}
 
 
+def test_numbers_too_large_to_count_are_listed(spark):
+    huge = "9" * 30
+    df = flat(spark, [
+        ("1", "2", "3.0"),
+        ("1", "2", "3.0", {"time": huge, "helpfulness": f"1/{huge}"}),
+        ("1", "2", "3.0", {"time": "9" * 17, "helpfulness": f"{huge}/{huge}"}),
+        ("1", "2", "3.0", {"time": "soon", "helpfulness": "many"}),
+        ("1", "2", "3.0", {"time": None, "helpfulness": None}),
+    ])
+    found = {c: sorted(r["line_id"] for r in reviews.out_of_range(df, c).collect()) for c in ("time", "date", "helpfulness")}
+    assert found == {"time": [1], "date": [1, 2], "helpfulness": [1, 2]}
+    assert reviews.monthly_counts(df).first()["review_count"] == 1
+    assert reviews.helpfulness_by_product(df).first()["review_count"] == 1
+
+
 def test_quarantine_reasons_in_order(spark):
     df = flat(spark, [
         ("1", "2", "3.0"),

@@ -45,6 +45,45 @@ def test_errors_default_and_legacy(spark):
     assert evaluation.legacy_pair_join(scored.withColumn("line_id", F.lit(0))).count() == 5
 
 
+LABELLED = "line_id bigint, user_id int, product_id int, rating double, split string"
+
+
+def test_counted_errors_equal_those_of_single_rows(spark):
+    rows = [(i, i % 3, i % 4, 1.0 + i * i % 5, ("train", "validation", "test")[i % 3]) for i in range(60)]
+    rows += [(100, 1, 9, 5.0, "validation")]  # a product without training ratings
+    df = spark.createDataFrame(rows, LABELLED)
+    counted = evaluation.stand_in_errors(df, "validation").first()
+    single = evaluation.prediction_errors(evaluation.stand_in_predictions(df, "validation")).first()
+    assert counted["n_scored"] == single["n_scored"] == 20
+    assert abs(counted["mae"] - single["mae"]) < 1e-12 and abs(counted["rmse"] - single["rmse"]) < 1e-12
+    assert tuple(evaluation.stand_in_errors(df.where("false")).first()) == (0, None, None)
+
+
+def test_hot_product_is_split_in_the_join_with_the_means(spark):
+    # A third product's rows make one partition far larger than the others.
+    df = spark.range(60_000).selectExpr(
+        "id as line_id", "cast(id as int) as user_id", "cast(if(id % 10 < 8, 0, id % 997) as int) as product_id",
+        "cast(id % 5 + 1 as double) as rating", "if(id % 50 = 1, 'train', 'validation') as split",
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        scored = evaluation.stand_in_predictions(df.repartition(8), "validation")
+        scored.collect()
+        assert "skew=true" in scored._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_baseline_and_improvement(spark):
     rows = [(0, "train", 5.0), (1, "validation", 3.0), (2, "test", 2.0), (3, "test", 4.0)]
     df = spark.createDataFrame(rows, "row_id bigint, split string, rating double")
