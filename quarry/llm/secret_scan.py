@@ -30,6 +30,8 @@ KNOWN_FORMATS = (
 )
 #: Names that credentials are assigned to.
 KEY_NAMES = r"(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential)"
+#: What may follow them in a longer name, as in ``ACCESS_KEY_ID`` or ``password_prod_2``.
+KEY_SUFFIXES = r"(?:[_-]?(?:id|key|value|string|prod|production|live|stag(?:e|ing)|test|dev|old|new|s|[0-9]{1,3})){0,3}"
 #: Common short word parts; text made of them is prose and not a key.
 WORD_PARTS = (
     "the ing ion ent and ati for her ter tha ere ate his con res ver all ons nce men ith ted ers pro thi wit are ess "
@@ -40,12 +42,11 @@ WORD_PARTS = (
 SAMPLE_ROWS = 5_000
 THRESHOLD = 0.5
 
-_CANDIDATE = re.compile(
-    rf"(?P<block>-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*(?:-----END [A-Z ]*PRIVATE KEY-----)?)"
-    rf"|(?i:{KEY_NAMES})[\"']?[ \t]*[:=][ \t]*[\"']?(?P<assigned>[^\s\"',;]{{8,}})"
-    r"|(?<![0-9A-Za-z+/_=-])(?P<run>[0-9A-Za-z+/_-]{16,}={0,2})"
-)
-_ASSIGNED = re.compile(rf"(?i){KEY_NAMES}[\"']?\s*[:=]\s*[\"']?$")
+_NAMED = rf"(?i:{KEY_NAMES}{KEY_SUFFIXES})[\"']?[ \t]*[:=][ \t]*[\"']?"
+_ASSIGNMENT = re.compile(rf"{_NAMED}(?P<value>[^\s\"',;]{{8,}})")
+_ASSIGNED = re.compile(rf"{_NAMED}$")
+# A run may follow "=", but the "=" of an assignment is no padding at its end.
+_RUN = re.compile(r"(?<![0-9A-Za-z+/_-])[0-9A-Za-z+/_-]{16,}(?:={1,2}(?![0-9A-Za-z+/_=-]))?")
 _KNOWN = re.compile("|".join(f"(?:{p})" for p in KNOWN_FORMATS))
 _PARTS = re.compile("|".join(sorted(WORD_PARTS, key=len, reverse=True)))
 _NEAR = 40  # characters beside a candidate that are looked at
@@ -53,6 +54,23 @@ _NEAR = 40  # characters beside a candidate that are looked at
 SCHEMA = "doc_id long, start int, end int, value string, known boolean, features array<double>"
 
 
+def candidate_places(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate, in order.
+
+    Documented formats count wherever they stand, also inside a longer
+    candidate. Of the others, those that lie inside another one are left out.
+    """
+    known = {m.span() for m in _KNOWN.finditer(text)}
+    others = {m.span("value") for m in _ASSIGNMENT.finditer(text)}
+    others |= {m.span() for m in _RUN.finditer(text) if any(map(str.isdigit, m[0]))}
+    places, reached = [], 0
+    for start, end in sorted(known | others, key=lambda p: (p[0], -p[1])):
+        if end > reached or (start, end) in known:
+            places.append((start, end))
+            reached = max(reached, end)
+    return places
+
+
 def describe(text: str, start: int, end: int) -> tuple[bool, list[float]]:
     """Whether a candidate has a documented format, and its features."""
     value = text[start:end]
@@ -81,10 +99,8 @@ def find_candidates(documents: DataFrame) -> DataFrame:
         def step(part):
             found = []
             for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
-                for m in _CANDIDATE.finditer(text or ""):
-                    start, end = m.span(m.lastgroup)
-                    if m.lastgroup != "run" or any(map(str.isdigit, m[0])) or _KNOWN.fullmatch(m[0]):
-                        found.append((doc_id, start, end, text[start:end], *describe(text, start, end)))
+                for start, end in candidate_places(text or ""):
+                    found.append((doc_id, start, end, text[start:end], *describe(text, start, end)))
             names = [c.split()[0] for c in SCHEMA.split(", ")]
             return dict(zip(names, map(list, zip(*found, strict=True)) if found else [[]] * len(names), strict=True))
 
