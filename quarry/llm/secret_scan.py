@@ -20,8 +20,16 @@ from quarry.llm.batches import labelled_sample, map_slices
 from quarry.session import materialize
 from quarry.sources.tables import read_table
 
-#: Formats that providers document for their keys.
+_BEGIN, _END = (rf"-----{word} [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----" for word in ("BEGIN", "END"))
+_LINE_BREAK = r"(?:\s|\\[nr])+"
+#: Private key blocks up to their END line; of a block that is cut off, the header and key lines that are there.
+PRIVATE_KEYS = (
+    rf"{_BEGIN}[^-]*(?:-(?!----)[^-]*)*{_END}",
+    rf"{_BEGIN}(?:{_LINE_BREAK}[A-Za-z-]+: [^\n\\]*)*(?:{_LINE_BREAK}[0-9A-Za-z+/=]{{32,}})+(?:{_LINE_BREAK}[0-9A-Za-z+/=]+\Z)?",
+)
+#: Formats that are documented for keys.
 KNOWN_FORMATS = (
+    *PRIVATE_KEYS,
     r"AKIA[0-9A-Z]{16}",
     r"gh[pousr]_[0-9A-Za-z]{36}",
     r"xox[abprs]-[0-9A-Za-z-]{10,}",
@@ -43,7 +51,7 @@ SAMPLE_ROWS = 5_000
 THRESHOLD = 0.5
 
 _NAMED = rf"(?i:{KEY_NAMES}{KEY_SUFFIXES})[\"']?[ \t]*[:=][ \t]*[\"']?"
-_ASSIGNMENT = re.compile(rf"{_NAMED}(?P<value>[^\s\"',;]{{8,}})")
+_ASSIGNMENT = re.compile(rf"{_NAMED}(?!{_BEGIN})(?P<value>[^\s\"',;]{{8,}})")
 _ASSIGNED = re.compile(rf"{_NAMED}$")
 # A run may follow "=", but the "=" of an assignment is no padding at its end.
 _RUN = re.compile(r"(?<![0-9A-Za-z+/_-])[0-9A-Za-z+/_-]{16,}(?:={1,2}(?![0-9A-Za-z+/_=-]))?")
