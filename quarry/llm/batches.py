@@ -68,6 +68,14 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def run_hasher(tokens: np.ndarray) -> Callable[[np.ndarray, int], np.ndarray]:
+    """A function that hashes runs of tokens, given where they start and their common length."""
+    sums = np.zeros(len(tokens) + 1, dtype=np.uint64)
+    np.cumsum(mix(tokens) * _powers(_BASE, len(tokens)), out=sums[1:])
+    back = _powers(_INVERSE, len(tokens) + 1)
+    return lambda start, length: mix((sums[start + length] - sums[start]) * back[start] + np.uint64(length)).view(np.int64)
+
+
 @dataclass
 class Words:
     """The words of a slice of texts, in order: text index, byte range and hash of each."""
