@@ -1,7 +1,7 @@
 """Benchmark items inside documents, also with other numbers, names or units.
 
 Texts are reduced to templates: numbers, names and units become typed
-placeholders. Windows of template words are hashed and joined with those of
+placeholders, one for each value however many words it has. Windows of template words are hashed and joined with those of
 the benchmark. Matches that lie at one distance from an item's start are taken
 together; they count if they cover enough of the item and every value of the
 item in the matched windows is replaced by one value throughout. Items that
@@ -33,7 +33,12 @@ UNITS = (
 ).split()
 
 _FOLD = byte_fold()
-_NUMBER, _NAME, _UNIT = (mix(np.array([7 + i], dtype=np.uint64))[0] for i in range(3))
+_NUMBER, _NAME, _UNIT, _PLACE = (mix(np.array([7 + i], dtype=np.uint64))[0] for i in range(4))
+
+
+def _after(mark: np.ndarray) -> np.ndarray:
+    """Whether the word before has the mark."""
+    return np.append(False, mark[:-1])[: len(mark)]
 
 
 def _unit_hashes() -> np.ndarray:
@@ -49,28 +54,39 @@ def template_windows(texts: Texts) -> dict[str, np.ndarray | list]:
     number = (letter >= 48) & (letter <= 57)
     # A capital inside a sentence; after a full stop or line break it says nothing.
     first = np.append(True, words.doc[1:] != words.doc[:-1]) if len(words.doc) else np.zeros(0, dtype=bool)
-    name = (letter >= 65) & (letter <= 90) & (before == 32) & ~np.isin(earlier, list(b".!?:\n\r\t ")) & ~first
+    capital = (letter >= 65) & (letter <= 90)
+    name = capital & (before == 32) & ~np.isin(earlier, list(b".!?:\n\r\t ")) & ~first
     unit = np.isin(words.hash, _unit_hashes())
+    # "1,200.5" is one value, and so is "Anna Smith", also at the start of a sentence.
+    last = data[np.append(0, words.end[:-1])[: len(first)] + 1]
+    close = ~first & (words.start - np.append(0, words.end[:-1])[: len(first)] == 1)
+    follows = close & number & _after(number) & (last >= 48) & (last <= 57) & np.isin(before, list(b".,"))
+    follows |= close & capital & _after(capital & ~unit) & ~unit & np.isin(before, list(b" -'"))
+    begin = np.flatnonzero(~follows)
+    within = (np.arange(len(first)) - np.repeat(begin, np.diff(np.append(begin, len(first))))).astype(np.uint64)
+    value = np.add.reduceat(mix(words.hash + within * _PLACE), begin) if len(begin) else words.hash
+    doc, number, unit = words.doc[begin], number[begin], unit[begin]
+    name = np.logical_or.reduceat(name, begin) if len(begin) else name
     slot = number | name | unit
-    template = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], words.hash)
+    template = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], value)
     n = max(len(template) - WINDOW + 1, 0)
-    value = np.zeros(n, dtype=np.uint64)
+    window = np.zeros(n, dtype=np.uint64)
     for k in range(WINDOW):
-        value = mix(value * np.uint64(31) + template[k : k + n])
+        window = mix(window * np.uint64(31) + template[k : k + n])
     slots = np.concatenate([[0], np.cumsum(slot)])
-    whole = words.doc[:n] == words.doc[WINDOW - 1 :][:n]
+    whole = doc[:n] == doc[WINDOW - 1 :][:n]
     whole &= slots[WINDOW:][:n] - slots[:n] <= WINDOW - LITERAL_WORDS
-    begins = np.searchsorted(words.doc, np.arange(len(texts)))
+    begins = np.searchsorted(doc, np.arange(len(texts)))
     at = np.flatnonzero(whole)
     return {
-        "doc": words.doc[at],
-        "position": at - begins[words.doc[at]],
-        "window": value[at].view(np.int64),
+        "doc": doc[at],
+        "position": at - begins[doc[at]],
+        "window": window[at].view(np.int64),
         "at": at,
         "slot": slot,
-        "value": words.hash.view(np.int64),
+        "value": value.view(np.int64),
         "template": template,
-        "template_doc": words.doc,
+        "template_doc": doc,
         "word": words.hash,
         "word_doc": words.doc,
     }
