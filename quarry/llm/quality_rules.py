@@ -15,12 +15,13 @@ from quarry.llm.batches import WHITE_SPACE, map_slices
 from quarry.sources.tables import read_table
 
 #: Lowest and highest accepted ratio of plain to compressed size, for texts or chunks below so many bytes.
+#: From 1 KB up the lowest lies between base64 text (about 1.3) and prose (over 1.6).
 RATIO_LIMITS = (
     (256, 1.0, 3.0),
     (1_024, 1.1, 3.5),
-    (4_096, 1.15, 4.5),
-    (16_384, 1.2, 5.5),
-    (float("inf"), 1.25, 6.5),
+    (4_096, 1.45, 4.5),
+    (16_384, 1.5, 5.5),
+    (float("inf"), 1.5, 6.5),
 )
 CHUNK_BYTES = 4_096
 #: Share of a text's chunks that may lie outside their limits.

@@ -1,5 +1,6 @@
 """Operators that give one row per document, on small invented texts."""
 
+import base64
 import os
 import random
 import re
@@ -66,6 +67,14 @@ def test_compression_rejects_repetition(spark, odd):
     assert quality_rules.apply_quality_rules(odd).where("kept").count() == 0
 
 
+def test_encoded_text_is_rejected(spark):
+    # Random bytes as line-wrapped base64, made up for the test.
+    r = random.Random(8)
+    rows = [(n, base64.encodebytes(r.randbytes(n)).decode()) for n in (3_000, 12_000, 60_000)]
+    got = quality_rules.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r["base_failed"], r["kept"]) for r in got] == [(False, False)] * 3
+
+
 def test_languages_are_told_apart(spark, odd):
     r = random.Random(5)
     parts = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ung", "ein", "ver"]}
