@@ -4,9 +4,9 @@
 toxic documents go, one of each group of near copies stays, documents that
 hold benchmark items go, credentials are masked, and the rest is sampled
 towards balanced sources and languages. Each stage's result is written under
-the checkpoint folder and read again by the next one. A document is
-identified by ``doc_id``: rows with the same id share their fate, and rows
-without one are only changed or dropped where a stage's rule says so.
+the checkpoint folder and read again by the next one. Every row gets a key of
+its own, written once before the first stage, and all stages keep, change,
+drop or sample rows by that key. So ``doc_id`` may be repeated or null.
 """
 
 from __future__ import annotations
@@ -19,41 +19,69 @@ from quarry.session import materialize
 from quarry.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id is not among ``ids``; those with a null id stay."""
-    gone = ids.select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+#: Column with the rows' keys; the last stage takes it away.
+KEY = "_row_key"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """Documents with a unique key for each row; written once, as keys given anew could differ."""
+    if KEY in docs.columns:
+        return docs
+    return materialize(docs.withColumn(KEY, F.monotonically_increasing_id()), name="keyed")
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """Documents with their key as ``doc_id``, by which the operators tell them apart."""
+    return docs.withColumn("doc_id", F.col(KEY))
+
+
+def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Documents whose key is not among the ``doc_id`` of ``found``."""
+    return docs.join(found.select(F.col("doc_id").alias(KEY)).distinct(), KEY, "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity model, trained on the labelled ones, predicts as toxic."""
+    docs = keyed(docs)
     model = toxicity.train_on_labels(docs, read_table(spark, sf_dir, "labels"))
-    return _without(docs, toxicity.score_toxicity(docs, model).where("predicted = 1"))
+    return _without(docs, toxicity.score_toxicity(_by_key(docs), model).where("predicted = 1"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return _without(docs, near_copies.near_copies(docs).where("doc_id <> component_id"))
+    """Keep one document of each group of near copies: that with the smallest id, and of equal ids the first row."""
+    docs = keyed(docs)
+    linked = near_copies.near_copies(_by_key(docs)).where("doc_id <> component_id").select("doc_id", "component_id")
+    linked = materialize(linked, name="copies")
+    members = linked.union(linked.select("component_id", "component_id").distinct())
+    ids = docs.select(F.col(KEY).alias("key"), F.col("doc_id").alias("id"))
+    order = F.struct(F.col("id").isNull().alias("none"), "id", "key")
+    named = members.join(ids, members["doc_id"] == ids["key"])
+    kept = named.groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first.key").alias("doc_id"))
+    return _without(docs, members.join(kept, "doc_id", "left_anti"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, also with other numbers, names or units."""
-    return _without(docs, benchmark_leaks.find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    docs = keyed(docs)
+    return _without(docs, benchmark_leaks.find_leaks(_by_key(docs), read_table(spark, sf_dir, "benchmark")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials in the texts and count ``n_chars`` of changed texts anew."""
-    masked = secret_scan.redact(docs.withColumn("_before", F.length("text")), secret_scan.scan_secrets(docs))
+    docs = keyed(docs)
+    rows = _by_key(docs.withColumns({"_before": F.length("text"), "_doc_id": F.col("doc_id")}))
+    masked = secret_scan.redact(rows, secret_scan.scan_secrets(rows))
     changed = F.length("text") != F.col("_before")
     size = F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return masked.withColumn("n_chars", size).select(*docs.columns)
+    return masked.withColumns({"n_chars": size, "doc_id": F.col("_doc_id")}).select(*docs.columns)
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents towards the wanted shares; ``sampling_weight`` is one over the chance to be taken."""
-    taken = source_mixing.mix_sources(docs).where("selected and doc_id is not null")
-    chosen = taken.groupBy(F.col("doc_id").alias("_id")).agg((1 / F.max("probability")).alias("sampling_weight"))
-    return docs.drop("sampling_weight").join(chosen, docs["doc_id"] == chosen["_id"]).drop("_id")
+    docs = keyed(docs)
+    taken = source_mixing.mix_sources(_by_key(docs)).where("selected")
+    chosen = taken.select(F.col("doc_id").alias(KEY), (1 / F.col("probability")).alias("sampling_weight"))
+    return docs.drop("sampling_weight").join(chosen, KEY).drop(KEY)
 
 
 STAGES = [
