@@ -22,6 +22,15 @@ TOPICS = (
     ("technical", ("http", ' = "', "();")),
     ("tabular", (" | ",)),
 )
+# Unicode white space, and the letters of scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer,
+# Japanese and Chinese.
+_SPACE = r"\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200b\u2028\u2029\u202f\u205f\u3000"
+_UNSPACED = (
+    r"\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u2e80-\u2fdf\u3005-\u3007\u3021-\u312f\u31a0-\u31ff"
+    r"\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\x{20000}-\x{3ffff}"
+)
+#: A word between white space, or one character, with its marks, of a script without spaces.
+TOKEN = rf"[^{_SPACE}{_UNSPACED}]++|[{_UNSPACED}]\p{{M}}*+"
 DIMENSIONS = ("source", "lang", "topic")
 #: Wanted shares follow the present ones raised to this power: below 1, rare values gain.
 FLATTEN = {"source": 0.7, "lang": 0.7, "topic": 1.0}
@@ -42,9 +51,8 @@ def topic_of(text: Column) -> Column:
 
 
 def token_count(text: Column) -> Column:
-    """Tokens of a text, counted as single spaces plus one; 0 for an empty text."""
-    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
-    return F.when(F.octet_length(text) > 0, spaces + 1).otherwise(0).cast("long")
+    """Tokens of a text: words between white space, and single characters in scripts without spaces."""
+    return F.regexp_count(text, F.lit(TOKEN)).cast("long")
 
 
 def rake(cells: DataFrame, budget: float = BUDGET, flatten: dict[str, float] = FLATTEN, rounds: int = ROUNDS) -> DataFrame:
@@ -74,7 +82,7 @@ def mix_sources(documents: DataFrame, budget: float = BUDGET, seed: str = "mix")
 
     The choice depends on ``doc_id`` and ``seed`` only, so repeated rows share
     it. A null source or language counts as a value of its own, shown as
-    ``(none)``. Empty and null texts have no tokens and are not taken. An empty
+    ``(none)``. Null texts and those without words have no tokens and are not taken. An empty
     table gives an empty result. Only ``doc_id``, ``text``, ``source`` and
     ``lang`` are read.
     """
