@@ -51,6 +51,15 @@ NOTICES = (
     ("cc-by-sa", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
 )
 
+#: Names of the Creative Commons licences as patterns of lower-case words; a block that has one holds its mark.
+VARIANTS = {
+    "+by": r"\battribution (?!(?:cc by )?(?:nc |sa |nd |non ?commercial|share ?alike|no ?deriv))",
+    "+nc": r"\battribution (?:share ?alike )?non ?commercial\b",
+    "+sa": r"\battribution (?:non ?commercial )?share ?alike\b",
+}
+#: Words and marks that tell a licence from others with nearly the same notice; a block must hold all of them.
+REQUIRED = {"mpl-2": ["2"], "cc-by": ["+by", "4"], "cc-by-nc": ["+nc", "4"], "cc-by-sa": ["+sa", "4"]}
+
 #: Share of a notice's distinct words that a block must hold.
 CONTAINMENT = 0.9
 
@@ -112,6 +121,13 @@ def _split_words(text: str = "text") -> Column:
     return F.split(F.lower(text), f"{_BREAK}+")
 
 
+def _marks(words: Column) -> Column:
+    """Marks of VARIANTS that the words of a block hold."""
+    text = F.array_join(words, " ")
+    found = F.array_compact(F.array(*[F.when(text.rlike(p), F.lit(mark)) for mark, p in VARIANTS.items()]))
+    return F.when(F.array_contains(words, "attribution"), found).otherwise(F.array().cast("array<string>"))
+
+
 class NoticeIndex:
     """The notices with their words in one global order, rarest in the corpus first."""
 
@@ -130,10 +146,14 @@ class NoticeIndex:
         self.step = max(len(text.split()) for _, text in NOTICES) + 2
 
     def blocks(self, words: Column) -> Column:
-        """The notices' words in each block of a text that may match, in the global order."""
+        """The notices' words in each block of a text that may match, in the global order, and then its marks."""
         starts = F.sequence(F.lit(1), F.size(words), F.lit(self.step))
         cut = F.transform(
-            starts, lambda i: F.array_intersect(_literals(self.words), F.slice(words, i, 2 * self.step))
+            starts,
+            lambda i: F.concat(
+                F.array_intersect(_literals(self.words), F.slice(words, i, 2 * self.step)),
+                _marks(F.slice(words, i, 2 * self.step)),
+            ),
         )
         rare = _literals(sorted({w for p in self.prefixes for w in p}))
         return F.when(
@@ -143,12 +163,12 @@ class NoticeIndex:
     def prefix_table(self, spark: SparkSession) -> DataFrame:
         """One row per notice and prefix word."""
         rows = [
-            (w, label, position, n, k)
+            (w, label, position, n, k, REQUIRED.get(label, []))
             for (label, _), n, k, prefix in zip(NOTICES, self.notices, self.needed, self.prefixes, strict=True)
             for position, w in enumerate(prefix)
         ]
         return spark.createDataFrame(
-            rows, "word string, label string, position int, notice array<string>, needed int"
+            rows, "word string, label string, position int, notice array<string>, needed int, required array<string>"
         )
 
 
@@ -160,6 +180,7 @@ def match_notices(blocks: DataFrame, index: NoticeIndex) -> DataFrame:
         blocks.select("row_key", "block", F.posexplode("block").alias("block_position", "word"))
         .join(F.broadcast(index.prefix_table(blocks.sparkSession)), "word")
         .where((rest >= F.col("needed")) & (shared >= F.col("needed")))
+        .where(F.size(F.array_except("required", "block")) == 0)
         .groupBy("row_key")
         .agg(F.collect_set("label").alias("similar"), F.max(shared / size).alias("containment"))
     )

@@ -49,6 +49,16 @@ def test_similar_notice_without_a_phrase(spark):
     assert got == {1: "gpl-3", 2: ""}
 
 
+def test_creative_commons_notices_are_told_apart(spark):
+    notice = "Licensed under a Creative Commons Attribution{} International License"
+    kinds = {" 4.0": "cc-by", "-NonCommercial 4.0": "cc-by-nc", "-ShareAlike 4.0": "cc-by-sa", "-NonCommercial 3.0": ""}
+    rows = [(i, notice.format(k)) for i, k in enumerate(kinds)]
+    both = f"{notice.format(' 4.0')}, pictures {notice.format('-Non-Commercial 4.0')}"
+    df = spark.createDataFrame([*rows, (4, both)], "doc_id long, text string")
+    got = license_scan.scan_licenses(df).orderBy("doc_id").collect()
+    assert [r["labels"] for r in got] == [*kinds.values(), "cc-by,cc-by-nc"]
+
+
 def test_repeated_words_match_their_definition():
     r = random.Random(2)
     for _ in range(200):
