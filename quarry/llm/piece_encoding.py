@@ -16,6 +16,7 @@ from __future__ import annotations
 import codecs
 import os
 import re
+from array import array
 from dataclasses import dataclass, field
 from itertools import chain
 
@@ -29,8 +30,9 @@ from quarry.sources.tables import read_table
 
 #: Stands for a space inside pieces.
 SPACE = "▁"
-#: Encoded chunks kept per task before the dictionary starts afresh. Only speed depends on it.
+#: Encoded chunks and tested pairs of tokens kept per task before their dictionary starts afresh. Only speed depends on it.
 KNOWN_CHUNKS = 300_000
+KNOWN_PAIRS = 600_000
 UNKNOWN_TEXT = " ⁇ "
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
@@ -92,63 +94,80 @@ def chunk_pattern(pieces: list[str]) -> re.Pattern:
     return re.compile(f"[{alone}]|{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" if alone else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
-class Encoder:
-    """Ids of texts, encoding each distinct chunk once."""
+class Encoder(dict):
+    """Maps each chunk to its ids as packed 32-bit numbers; a chunk is encoded when it is first asked for.
+
+    Inside, a token is a piece's id, or for a character that is no piece its
+    code point beyond all ids. ``_START`` stands before a chunk.
+    """
+
+    _START, _OPEN = -1, -2
 
     def __init__(self, vocabulary: Vocabulary):
         import ahocorasick
 
-        self._vocabulary = vocabulary
+        super().__init__()
+        self._scores, self._byte_ids = vocabulary.scores, vocabulary.byte_ids
+        self._end = np.array([vocabulary.end_id], dtype=np.int32)
+        self._first_character = len(vocabulary.surfaces)
+        self._pieces = {i: p for p, i in vocabulary.ids.items()}
+        self._lengths = {i: len(p) for i, p in self._pieces.items()}
         self._automaton = ahocorasick.Automaton()
-        for piece in vocabulary.ids:
-            self._automaton.add_word(piece, piece)
+        for piece, i in vocabulary.ids.items():
+            self._automaton.add_word(piece, i)
         self._automaton.make_automaton()
         self._chunks = chunk_pattern(list(vocabulary.ids)).findall
-        self._compatible: dict[tuple[str, str], bool] = {}
-        self._known: dict[str, list[int]] = {}
-
-    def _follows(self, before: str, piece: str) -> bool:
-        """Whether merging keeps the two tokens apart and whole; ``before`` is empty at the start."""
-        pair = (before, piece)
-        if pair not in self._compatible:
-            if len(self._compatible) > 4 * KNOWN_CHUNKS:
-                self._compatible = {}
-            self._compatible[pair] = merge(before + piece, self._vocabulary.scores) == [p for p in pair if p]
-        return self._compatible[pair]
-
-    def last_tokens(self, chunk: str) -> list[str]:
+        self._compatible: dict[int, bool] = {}
+
+    def _text(self, token: int) -> str:
+        return self._pieces.get(token) or chr(token - self._first_character)
+
+    def _follows(self, before: int, token: int) -> bool:
+        """Whether merging keeps two neighbouring tokens, or the first token of a chunk, apart and whole."""
+        pair = [self._text(t) for t in (before, token) if t != self._START]
+        return merge("".join(pair), self._scores) == pair
+
+    def last_tokens(self, chunk: str) -> list[int]:
         """The last token of each prefix, the empty one first."""
-        last = [""] * (len(chunk) + 1)
-        for end, piece in self._automaton.iter(chunk):
-            start = end + 1 - len(piece)
-            # A character that is no piece is a token of its own.
-            for i in range(start, 0, -1):
-                if last[i]:
-                    break
-                last[i] = chunk[i - 1]
-            if not last[end + 1] and self._follows(last[start], piece):
-                last[end + 1] = piece
-        return [last[0], *(t or c for t, c in zip(last[1:], chunk, strict=True))]
-
-    def _encode(self, chunk: str) -> list[int]:
-        last, end, found = self.last_tokens(chunk), len(chunk), []
+        last = [self._OPEN] * (len(chunk) + 1)
+        last[0] = self._START
+        compatible, lengths, beyond, unset = self._compatible, self._lengths, self._first_character, self._OPEN
+        for end, token in self._automaton.iter(chunk):
+            if last[end + 1] != unset:
+                continue
+            start = end + 1 - lengths[token]
+            before = last[start]
+            if before == unset:  # no piece ends here, so the character is a token of its own
+                before = last[start] = beyond + ord(chunk[start - 1])
+            pair = (before + 1) << 32 | token
+            kept = compatible.get(pair)
+            if kept is None:
+                kept = compatible[pair] = self._follows(before, token)
+            if kept:
+                last[end + 1] = token
+        return [beyond + ord(chunk[i - 1]) if t == self._OPEN else t for i, t in enumerate(last)]
+
+    def __missing__(self, chunk: str) -> bytes:
+        if len(self) >= KNOWN_CHUNKS:
+            self.clear()
+        if len(self._compatible) >= KNOWN_PAIRS:
+            self._compatible.clear()
+        last, end, ids = self.last_tokens(chunk), len(chunk), []
         while end:
-            piece = last[end]
-            known = self._vocabulary.ids.get(piece)
-            found += [known] if known is not None else [self._vocabulary.byte_ids[b] for b in reversed(piece.encode())]
-            end -= len(piece)
-        return found[::-1]
-
-    def encode(self, text: str | None) -> list[int]:
+            token = last[end]
+            if token < self._first_character:
+                ids.append(token)
+                end -= self._lengths[token]
+            else:
+                ids += [self._byte_ids[b] for b in reversed(self._text(token).encode())]
+                end -= 1
+        self[chunk] = packed = array("i", reversed(ids)).tobytes()
+        return packed
+
+    def encode(self, text: str | None) -> np.ndarray:
         """All ids of a text and the end id; a null text is empty."""
-        if len(self._known) > KNOWN_CHUNKS:
-            self._known = {}
-        known = self._known
         chunks = self._chunks(SPACE + text.replace(" ", SPACE)) if text else []
-        for c in set(chunks):
-            if c not in known:
-                known[c] = self._encode(c)
-        return [*chain.from_iterable(map(known.__getitem__, chunks)), self._vocabulary.end_id]
+        return np.append(np.frombuffer(b"".join(map(self.__getitem__, chunks)), dtype=np.int32), self._end)
 
 
 def decode(ids: list[int], vocabulary: Vocabulary) -> str:
@@ -176,7 +195,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         encoder = Encoder(shared.value)
 
         def step(part):
-            ids = [np.array(encoder.encode(t), dtype=np.int32) for t in part.column("text").to_pylist()]
+            ids = [encoder.encode(t.as_py()) for t in part.column("text")]
             offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
             return {"doc_id": part.column("doc_id"), "ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids))}
 
@@ -191,7 +210,7 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def work(batches):
         for batch in batches:
-            texts = [decode(ids or [], shared.value) for ids in batch.column("ids").to_pylist()]
+            texts = [decode(ids.as_py() or [], shared.value) for ids in batch.column("ids")]
             columns = [batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "text"])
 
