@@ -16,8 +16,8 @@ from __future__ import annotations
 import codecs
 import os
 import re
-from array import array
 from dataclasses import dataclass, field
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -25,14 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import map_slices
+from quarry.llm.batches import map_slices, mix
 from quarry.sources.tables import read_table
 
 #: Stands for a space inside pieces.
 SPACE = "▁"
 #: Encoded chunks and tested pairs of tokens kept per task before their dictionary starts afresh. Only speed depends on it.
-KNOWN_CHUNKS = 300_000
-KNOWN_PAIRS = 600_000
+KNOWN_CHUNKS, KNOWN_PAIRS = 300_000, 1 << 20
+#: Chunks up to this many characters are encoded many at a time.
+SHORT, TOGETHER = 64, 20_000
 UNKNOWN_TEXT = " ⁇ "
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
@@ -49,6 +50,11 @@ class Vocabulary:
     special: set[int]
     surfaces: list[bytes] = field(repr=False)
 
+    @cached_property
+    def encoder(self) -> Encoder:
+        """Built once in each Python worker, so later tasks there find the chunks that earlier ones encoded."""
+        return Encoder(self)
+
 
 def load_vocabulary(path: str) -> Vocabulary:
     """Read a model file. Models that normalise texts or have byte-less unknown characters are refused."""
@@ -94,8 +100,8 @@ def chunk_pattern(pieces: list[str]) -> re.Pattern:
     return re.compile(f"[{alone}]|{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" if alone else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
-class Encoder(dict):
-    """Maps each chunk to its ids as packed 32-bit numbers; a chunk is encoded when it is first asked for.
+class Encoder:
+    """Ids of texts, encoding each distinct chunk once.
 
     Inside, a token is a piece's id, or for a character that is no piece its
     code point beyond all ids. ``_START`` stands before a chunk.
@@ -106,68 +112,118 @@ class Encoder(dict):
     def __init__(self, vocabulary: Vocabulary):
         import ahocorasick
 
-        super().__init__()
-        self._scores, self._byte_ids = vocabulary.scores, vocabulary.byte_ids
+        self._scores, self._byte_ids = vocabulary.scores, np.array(vocabulary.byte_ids)
         self._end = np.array([vocabulary.end_id], dtype=np.int32)
-        self._first_character = len(vocabulary.surfaces)
+        self._beyond = len(vocabulary.surfaces)
         self._pieces = {i: p for p, i in vocabulary.ids.items()}
-        self._lengths = {i: len(p) for i, p in self._pieces.items()}
+        self._lengths = np.ones(self._beyond + 1, dtype=np.int64)
         self._automaton = ahocorasick.Automaton()
         for piece, i in vocabulary.ids.items():
             self._automaton.add_word(piece, i)
+            self._lengths[i] = len(piece)
         self._automaton.make_automaton()
+        used = set(chain.from_iterable(vocabulary.ids))
+        self._between = next(c for c in map(chr, range(len(used) + 1)) if c not in used)
         self._chunks = chunk_pattern(list(vocabulary.ids)).findall
-        self._compatible: dict[int, bool] = {}
-
-    def _text(self, token: int) -> str:
-        return self._pieces.get(token) or chr(token - self._first_character)
+        self._known: dict[str, bytes] = {}
+        # Tested pairs by hash, with the result in the lowest bit; a newer pair takes an older one's place.
+        self._tested = np.full(KNOWN_PAIRS, -1, dtype=np.int64)
+        self._follows_cached = lru_cache(KNOWN_PAIRS)(self._follows)
 
     def _follows(self, before: int, token: int) -> bool:
         """Whether merging keeps two neighbouring tokens, or the first token of a chunk, apart and whole."""
-        pair = [self._text(t) for t in (before, token) if t != self._START]
+        pair = [self._pieces.get(t) or chr(t - self._beyond) for t in (before, token) if t != self._START]
         return merge("".join(pair), self._scores) == pair
 
-    def last_tokens(self, chunk: str) -> list[int]:
-        """The last token of each prefix, the empty one first."""
+    def _all_follow(self, before: np.ndarray, token: np.ndarray) -> np.ndarray:
+        """``_follows`` for many pairs."""
+        pair = (before + 1) << 21 | token
+        place = (mix(pair.astype(np.uint64)) % np.uint64(KNOWN_PAIRS)).astype(np.int64)
+        tested = self._tested[place]
+        new = np.flatnonzero(tested >> 1 != pair)
+        if len(new):
+            distinct, first, number = np.unique(pair[new], return_index=True, return_inverse=True)
+            pairs = zip(before[new[first]].tolist(), token[new[first]].tolist(), strict=True)
+            result = distinct << 1 | np.array([self._follows(*p) for p in pairs], dtype=np.int64)
+            tested[new] = result[number]
+            self._tested[place[new]] = tested[new]
+        return tested & 1 == 1
+
+    def last_tokens(self, chunk: str) -> np.ndarray:
+        """The last token of each prefix of a chunk, the empty one first."""
         last = [self._OPEN] * (len(chunk) + 1)
         last[0] = self._START
-        compatible, lengths, beyond, unset = self._compatible, self._lengths, self._first_character, self._OPEN
         for end, token in self._automaton.iter(chunk):
-            if last[end + 1] != unset:
+            if last[end + 1] != self._OPEN:
                 continue
-            start = end + 1 - lengths[token]
-            before = last[start]
-            if before == unset:  # no piece ends here, so the character is a token of its own
-                before = last[start] = beyond + ord(chunk[start - 1])
-            pair = (before + 1) << 32 | token
-            kept = compatible.get(pair)
-            if kept is None:
-                kept = compatible[pair] = self._follows(before, token)
-            if kept:
+            start = end + 1 - len(self._pieces[token])
+            if last[start] == self._OPEN:  # no piece ends here, so the character is a token of its own
+                last[start] = self._beyond + ord(chunk[start - 1])
+            if self._follows_cached(last[start], token):
                 last[end + 1] = token
-        return [beyond + ord(chunk[i - 1]) if t == self._OPEN else t for i, t in enumerate(last)]
-
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= KNOWN_CHUNKS:
-            self.clear()
-        if len(self._compatible) >= KNOWN_PAIRS:
-            self._compatible.clear()
-        last, end, ids = self.last_tokens(chunk), len(chunk), []
-        while end:
-            token = last[end]
-            if token < self._first_character:
-                ids.append(token)
-                end -= self._lengths[token]
-            else:
-                ids += [self._byte_ids[b] for b in reversed(self._text(token).encode())]
-                end -= 1
-        self[chunk] = packed = array("i", reversed(ids)).tobytes()
-        return packed
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """All ids of a text and the end id; a null text is empty."""
-        chunks = self._chunks(SPACE + text.replace(" ", SPACE)) if text else []
-        return np.append(np.frombuffer(b"".join(map(self.__getitem__, chunks)), dtype=np.int32), self._end)
+        return np.array([self._beyond + ord(chunk[i - 1]) if t == self._OPEN else t for i, t in enumerate(last)])
+
+    def _last_tokens_together(self, text: str, begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """The last tokens of many short chunks, joined by a character of no piece, one prefix length after the other."""
+        last = np.full(len(text) + 1, self._OPEN, dtype=np.int64)
+        last[begin] = self._START
+        found = np.fromiter(chain.from_iterable(self._automaton.iter(text)), dtype=np.int64).reshape(-1, 2)
+        end, token = found[:, 0] + 1, found[:, 1]
+        size = end - np.repeat(begin, length + 1)[end]
+        order = np.argsort(size, kind="stable")
+        end, token = end[order], token[order]
+        start = end - self._lengths[token]
+        cuts = np.searchsorted(size[order], np.arange(length.max() + 2))
+        characters = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+        for n in range(1, length.max() + 1):
+            own = slice(cuts[n], cuts[n + 1])
+            kept = self._all_follow(last[start[own]], token[own])
+            last[end[own][kept]] = token[own][kept]
+            at = begin[length >= n] + n
+            at = at[last[at] == self._OPEN]
+            last[at] = self._beyond + characters[at - 1]
+        return last
+
+    def _read_back(self, last: np.ndarray, begin: np.ndarray, length: np.ndarray) -> list[bytes]:
+        """Ids of each chunk as packed 32-bit numbers, from the tables of last tokens."""
+        on_path = np.zeros(len(last), dtype=bool)
+        at = begin + length
+        while len(at):
+            on_path[at] = True
+            at = at - self._lengths[np.minimum(last[at], self._beyond)]
+            at = at[last[at] != self._START]
+        place = np.flatnonzero(on_path)
+        ids, size = last[place], np.ones(len(place), dtype=np.int64)
+        characters = np.flatnonzero(ids >= self._beyond)
+        raw = [chr(c).encode() for c in (ids[characters] - self._beyond).tolist()]
+        size[characters] = [len(b) for b in raw]
+        byte = np.repeat(ids >= self._beyond, size)
+        ids = np.repeat(ids, size)
+        ids[byte] = self._byte_ids[np.frombuffer(b"".join(raw), dtype=np.uint8)]
+        packed = ids.astype(np.int32).tobytes()
+        ends = 4 * np.append(0, np.cumsum(size))[np.searchsorted(place, np.append(begin, len(last)))]
+        return [packed[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+
+    def _learn(self, chunks: list[str]) -> None:
+        short = [c for c in chunks if len(c) <= SHORT]
+        for i in range(0, len(short), TOGETHER):
+            part = short[i : i + TOGETHER]
+            length = np.array([len(c) for c in part])
+            begin = np.cumsum(length + 1) - length - 1
+            last = self._last_tokens_together(self._between.join(part), begin, length)
+            self._known.update(zip(part, self._read_back(last, begin, length), strict=True))
+        for c in chunks:
+            if len(c) > SHORT:
+                self._known[c] = self._read_back(self.last_tokens(c), np.array([0]), np.array([len(c)]))[0]
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """All ids of each text and the end id; a null text is empty."""
+        cut = [self._chunks(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        if len(self._known) > KNOWN_CHUNKS:
+            self._known = {}
+        self._learn([c for c in set(chain.from_iterable(cut)) if c not in self._known])
+        find = self._known.__getitem__
+        return [np.append(np.frombuffer(b"".join(map(find, c)), dtype=np.int32), self._end) for c in cut]
 
 
 def decode(ids: list[int], vocabulary: Vocabulary) -> str:
@@ -192,10 +248,10 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def work():
-        encoder = Encoder(shared.value)
+        encoder = shared.value.encoder
 
         def step(part):
-            ids = [encoder.encode(t.as_py()) for t in part.column("text")]
+            ids = encoder.encode(part.column("text").to_pylist())
             offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
             return {"doc_id": part.column("doc_id"), "ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids))}
 

@@ -22,9 +22,9 @@ def test_ids_and_texts_match_the_library(path):
     encoder, library = piece_encoding.Encoder(vocabulary), sentencepiece.SentencePieceProcessor(model_file=path)
     r = random.Random(1)
     texts = ["", "x" * 50_000, " " * 5_000, *("".join(r.choices(PARTS, k=r.randint(0, 25))) for _ in range(3_000))]
-    for text in texts:
+    for text, own in zip(texts, encoder.encode(texts), strict=True):
         ids = library.encode(text, add_eos=True)
-        assert encoder.encode(text).tolist() == ids
+        assert own.tolist() == ids
         assert piece_encoding.decode(ids, vocabulary) == library.decode(ids)
     for _ in range(3_000):
         ids = [r.choice([r.randrange(32_000), r.randrange(262)]) for _ in range(r.randint(0, 8))]
