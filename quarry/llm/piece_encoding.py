@@ -266,8 +266,10 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def work(batches):
         for batch in batches:
-            texts = [decode(ids.as_py() or [], shared.value) for ids in batch.column("ids")]
-            columns = [batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())]
+            ids = batch.column("ids")
+            values, ends = ids.values.to_numpy(), ids.offsets.tolist()
+            texts = [decode(values[a:b].tolist(), shared.value) for a, b in zip(ends, ends[1:], strict=False)]
+            columns = [batch.column("doc_id"), ids, pa.array(texts, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(work, "doc_id long, ids array<int>, text string")
