@@ -48,7 +48,24 @@ def materialize(df: DataFrame, path: str | None = None, name: str = "table") ->
     spark = df.sparkSession
     target = path or scratch_path(spark, name)
     df.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    written = spark.read.parquet(target)
+    if path is None:
+        _OWN_TABLES[id(written)] = (written, target)
+    return written
+
+
+#: Tables that this process wrote to folders of its own making and has not discarded, by the identity of their DataFrame.
+_OWN_TABLES: dict[int, tuple[DataFrame, str]] = {}
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`materialize` wrote to a fresh folder, after everything that reads them was written."""
+    for table in tables:
+        _, path = _OWN_TABLES.pop(id(table), (None, None))
+        if path is not None:
+            spark = table.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
