@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import materialize
+from quarry.session import discard, materialize
 
 #: Bits of a membership filter; as a broadcast it takes an eighth of that in bytes at most.
 FILTER_BITS = 1 << 26
@@ -28,11 +28,12 @@ def components(edges: DataFrame) -> DataFrame:
         least = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), name="least")
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         large = materialize(large.distinct(), name="links")
-        down = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(materialize(down, name="least"), "a").select(
+        down = materialize(large.groupBy("a").agg(F.min("b").alias("least")), name="least")
+        small = large.join(down, "a").select(
             F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e")
         )
-        links = materialize(small.select("e.a", "e.b").where("a <> b").distinct(), name="links")
+        replaced, links = links, materialize(small.select("e.a", "e.b").where("a <> b").distinct(), name="links")
+        discard(replaced, least, large, down)
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
         if state == before:
             break

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.batches import NON_SPACE, Texts, as_texts, byte_fold, map_slices, mix
 from quarry.llm.graphs import KeyFilter, components
-from quarry.session import materialize
+from quarry.session import discard, materialize
 from quarry.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -140,7 +140,7 @@ BLOCK_COLUMNS = "bucket int, low binary, high binary, keys binary, tags binary,
 def _signature_blocks(buckets: int):
     """Pack the signatures of a slice into one row per bucket.
 
-    Within a bucket, 48 bits tell signatures apart; a chance match only adds a
+    Within a bucket, 40 bits tell signatures apart; a chance match only adds a
     comparison. A set's key and tag stand once before all its signatures.
     """
 
@@ -158,13 +158,14 @@ def _signature_blocks(buckets: int):
             sig, owner, tag, bucket = (x[order] for x in (sig, owner, tag, bucket))
             new = np.ones(len(sig), dtype=bool)
             new[1:] = (bucket[1:] != bucket[:-1]) | (owner[1:] != owner[:-1]) | (tag[1:] != tag[:-1])
+            new[::255] = True  # so that a length fits a byte
             start = np.flatnonzero(new)
             columns = {
                 "low": (sig & np.uint64(0xFFFFFFFF)).astype(np.uint32),
-                "high": (sig >> np.uint64(32)).astype(np.uint16),
+                "high": (sig >> np.uint64(32)).astype(np.uint8),
                 "keys": keys[owner[start]],
                 "tags": tag[start].astype(np.int32),
-                "lengths": np.diff(np.append(start, len(sig))).astype(np.int32),
+                "lengths": np.diff(np.append(start, len(sig))).astype(np.uint8),
             }
             full = np.unique(bucket)
             cuts = {len(sig): np.searchsorted(bucket, [full, full + 1]).T}
@@ -198,7 +199,7 @@ class _SeenKeys:
 
 def _shared_signatures(table: pa.Table) -> pa.Table:
     """Of one bucket, the signatures that at least two different sets have."""
-    types = {"low": np.uint32, "high": np.uint16, "keys": np.int64, "tags": np.int32, "lengths": np.int32}
+    types = {"low": np.uint32, "high": np.uint8, "keys": np.int64, "tags": np.int32, "lengths": np.uint8}
     low, high, keys, tags, lengths = (
         np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=t) for c, t in types.items()
     )
@@ -242,13 +243,16 @@ def candidates(documents: DataFrame) -> DataFrame:
         enough = materialize(enough.select("key", "tag"), name="sets")
         kept = _possible(shared, enough).join(enough, ["key", "tag"])
         often = kept.groupBy("sig").agg(F.count("*").alias("often")).where("often > 1")
-        shared = materialize(kept.drop("often").join(often, "sig"), name="signatures")
+        before, shared = shared, materialize(kept.drop("often").join(often, "sig"), name="signatures")
+        discard(before, enough)
     # Partners share at least ``need`` signatures, so they also share one when each leaves out its need - 1 most
     # frequent ones. That keeps common passages from tying unrelated groups together.
     own = Window.partitionBy("key", "tag")
     rank = F.row_number().over(own.orderBy("often", "sig"))
     ranked = shared.withColumn("rank", rank).withColumn("size", F.count("*").over(own))
-    return materialize(ranked.where(F.col("rank") <= F.col("size") - need + 1).select("sig", "key"), name="signatures")
+    chosen = materialize(ranked.where(F.col("rank") <= F.col("size") - need + 1).select("sig", "key"), name="signatures")
+    discard(shared)
+    return chosen
 
 
 def similar(table: pa.Table) -> pa.Table:

@@ -69,7 +69,9 @@ def measure(text: str | None, compress) -> tuple:
     repeats = repeated_words(words)
     failed = len(words) < 50 or 100 * repeats > 50 * len(words)
     ratio = len(raw) / len(compress(raw)) if raw else 0.0
-    chunks = [raw[i : i + CHUNK_BYTES] for i in range(0, len(raw), CHUNK_BYTES)] if len(raw) > CHUNK_BYTES else []
+    # The last chunk begins early enough to be as long as the others, as short ones compress less.
+    starts = [*range(0, len(raw) - CHUNK_BYTES, CHUNK_BYTES), len(raw) - CHUNK_BYTES] if len(raw) > CHUNK_BYTES else []
+    chunks = [raw[i : i + CHUNK_BYTES] for i in starts]
     bad = sum(not within_limits(len(c), len(c) / len(compress(c))) for c in chunks) / max(len(chunks), 1)
     return (
         len(words),

@@ -35,6 +35,8 @@ KNOWN_FORMATS = (
     r"xox[abprs]-[0-9A-Za-z-]{10,}",
     r"sk_live_[0-9A-Za-z]{16,}",
     r"AIza[0-9A-Za-z_-]{35}",
+    r"npm_[0-9A-Za-z]{36}",
+    r"(?<=[Bb]earer )(?=[^\s\d]*\d)[0-9A-Za-z._~+/-]{20,}={0,2}",
 )
 #: Names that credentials are assigned to.
 KEY_NAMES = r"(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential)"
@@ -50,6 +52,8 @@ WORD_PARTS = (
 SAMPLE_ROWS = 5_000
 THRESHOLD = 0.5
 
+#: A password in an address, as in ``scheme://user:password@host``.
+_IN_ADDRESS = re.compile(r"://[^\s/:@]{0,100}:(?P<value>[^\s/@]{3,200})@")
 _NAMED = rf"(?i:{KEY_NAMES}{KEY_SUFFIXES})[\"']?[ \t]*[:=][ \t]*[\"']?"
 _ASSIGNMENT = re.compile(rf"{_NAMED}(?!{_BEGIN})(?P<value>[^\s\"',;]{{8,}})")
 _ASSIGNED = re.compile(rf"{_NAMED}$")
@@ -62,13 +66,18 @@ _NEAR = 40  # characters beside a candidate that are looked at
 SCHEMA = "doc_id long, start int, end int, value string, known boolean, features array<double>"
 
 
+def documented_places(text: str) -> set[tuple[int, int]]:
+    """Start and end of every string in a documented format, and of every password in an address."""
+    return {m.span() for m in _KNOWN.finditer(text)} | {m.span("value") for m in _IN_ADDRESS.finditer(text)}
+
+
 def candidate_places(text: str) -> list[tuple[int, int]]:
     """Start and end of every candidate, in order.
 
     Documented formats count wherever they stand, also inside a longer
     candidate. Of the others, those that lie inside another one are left out.
     """
-    known = {m.span() for m in _KNOWN.finditer(text)}
+    known = documented_places(text)
     others = {m.span("value") for m in _ASSIGNMENT.finditer(text)}
     others |= {m.span() for m in _RUN.finditer(text) if any(map(str.isdigit, m[0]))}
     places, reached = [], 0
@@ -79,15 +88,15 @@ def candidate_places(text: str) -> list[tuple[int, int]]:
     return places
 
 
-def describe(text: str, start: int, end: int) -> tuple[bool, list[float]]:
-    """Whether a candidate has a documented format, and its features."""
+def describe(text: str, start: int, end: int) -> list[float]:
+    """Features of a candidate."""
     value = text[start:end]
     kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "s" for c in value]
     n = len(value)
     counts = [value.count(c) / n for c in set(value)]
     before, after = text[max(start - _NEAR, 0) : start], text[end : end + _NEAR]
     near = re.findall(r"[a-z]+", before.lower())[-3:] + re.findall(r"[a-z]+", after.lower())[:2]
-    return _KNOWN.fullmatch(value) is not None, [
+    return [
         math.log(n),
         sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / max(n - 1, 1),
         *(kinds.count(k) / n for k in "duls"),
@@ -107,8 +116,9 @@ def find_candidates(documents: DataFrame) -> DataFrame:
         def step(part):
             found = []
             for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
+                known = documented_places(text or "")
                 for start, end in candidate_places(text or ""):
-                    found.append((doc_id, start, end, text[start:end], *describe(text, start, end)))
+                    found.append((doc_id, start, end, text[start:end], (start, end) in known, describe(text, start, end)))
             names = [c.split()[0] for c in SCHEMA.split(", ")]
             return dict(zip(names, map(list, zip(*found, strict=True)) if found else [[]] * len(names), strict=True))
 

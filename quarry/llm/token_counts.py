@@ -25,6 +25,8 @@ KNOWN_PRE_TOKENS = 500_000
 
 # How byte-level BPE cuts text into words, numbers, punctuation and white space.
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Runs of Unicode white space that are too long for the pattern's look-ahead.
+_LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 _SINGLE_SPACE = re.compile(r"(?<!\s) (?!\s)")
 # Marks a piece with white space at an edge, where its neighbours decide how it is cut.
 _UNDECIDED = -(1 << 60)
@@ -61,7 +63,14 @@ class PieceCounter:
         self._known: dict[str, int] = {}
 
     def _pieces(self, text: str) -> int:
-        return len(self._encoding.encode_ordinary(text))
+        total, start = 0, 0
+        for blanks in _LONG_BLANKS.finditer(text) if len(text) >= 10_000 else ():
+            # A run of white space is a pre-token, except that its last character goes with the text that follows.
+            end = blanks.end() - (blanks.end() < len(text))
+            total += len(self._encoding.encode_ordinary(text[start : blanks.start()]))
+            total += len(self._encoding._encode_single_piece(text[blanks.start() : end]))
+            start = end
+        return total + len(self._encoding.encode_ordinary(text[start:]))
 
     def _learn(self, words: list[str]) -> None:
         """Count the pieces of words that follow a single space."""

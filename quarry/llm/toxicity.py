@@ -9,9 +9,11 @@ Odds, network and calibration are fitted on separate parts of a bounded sample.
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,6 +96,8 @@ class ToxicityModel:
     network: dict[str, np.ndarray] = field(default_factory=dict)
     slope: float = 1.0
     offset: float = 0.0
+    #: Stands for the highest window of a text without words.
+    neutral: float = -4.0
 
     def vectors(self, part: Slice) -> np.ndarray:
         """Inputs of each distinct word."""
@@ -113,14 +117,17 @@ class ToxicityModel:
         return np.concatenate(scores) if scores else np.zeros(0, dtype=np.float32)
 
     def text_scores(self, texts: Texts) -> np.ndarray:
-        """Calibrated probability for each text; texts without words get that of a neutral window."""
+        """Calibrated probability for each text; all texts without words get the same low one."""
+        raw = self.slope * self.highest_windows(texts) + self.offset
+        return 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
+
+    def highest_windows(self, texts: Texts) -> np.ndarray:
+        """Score of each text's highest window."""
         part = read_words(texts)
         windows, real, doc = cut_windows(part.begins)
         highest = np.full(len(texts), -np.inf)
         np.maximum.at(highest, doc, self.window_scores(part, windows, real))
-        lowest = highest[np.isfinite(highest)].min(initial=0.0)
-        raw = self.slope * np.where(np.isfinite(highest), highest, min(lowest, -4.0)) + self.offset
-        return 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
+        return np.where(np.isfinite(highest), highest, self.neutral)
 
 
 def fit_network(model: ToxicityModel, texts: Texts, toxic: np.ndarray, batches: int = 250, batch: int = 64) -> None:
@@ -162,26 +169,37 @@ def fit_calibration(model: ToxicityModel, scores: np.ndarray, toxic: np.ndarray,
 
 
 def _as_texts(texts: list[str]) -> Texts:
-    import pyarrow as pa
-
     return as_texts(pa.array(texts, type=pa.large_string()))
 
 
 def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel | None:
     """Fit a model on rows ``doc_id``, ``text``, ``toxic``; none if either class is missing.
 
-    Rows with a null text or label are left out. About ``sample_rows`` rows of
-    each class reach the driver.
+    Rows with a null text or label are left out. One task fits the model on
+    about ``sample_rows`` rows of each class; the driver only gets the weights.
     """
     known = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", "text", "toxic")
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    rows = sorted(labelled_sample(known, "toxic", "doc_id", sample_rows).toLocalIterator(), key=tuple)
-    toxic = np.array([r["toxic"] == 1 for r in rows], dtype=bool)
+    if len(counts) < 2:
+        return None
+
+    def work(batches):
+        rows = sorted((r["doc_id"], r["text"], r["toxic"]) for batch in batches for r in batch.to_pylist())
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(rows, counts))], pa.binary())], ["model"])
+
+    sample = labelled_sample(known.where("doc_id is not null"), "toxic", "doc_id", sample_rows).repartition(1)
+    fitted = sample.mapInArrow(work, "model binary").collect()
+    return pickle.loads(fitted[0]["model"]) if fitted else None
+
+
+def fit(rows: list[tuple[int, str, int]], counts: dict[int, int]) -> ToxicityModel | None:
+    """Fit a model on sorted rows of id, text and label; ``counts`` has the labels of the whole table."""
+    toxic = np.array([label == 1 for _, _, label in rows], dtype=bool)
     if len(set(toxic.tolist())) < 2:
         return None
     # Each class is dealt to odds (3 of 6), network (2 of 6) and calibration (1 of 6).
     nth = np.where(toxic, np.cumsum(toxic), np.cumsum(~toxic)) % 6
-    texts = [r["text"] for r in rows]
+    texts = [text for _, text, _ in rows]
 
     def pick(*parts):
         at = np.flatnonzero(np.isin(nth, parts))
@@ -206,6 +224,7 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel
     model = ToxicityModel(*tables, recurrent.new_parameters(2 * INPUTS))
     fit_network(model, *pick(1, 3))
     last, last_toxic = pick(5)
+    model.neutral = float(model.highest_windows(last).min(initial=model.neutral))
     if last_toxic.any() and not last_toxic.all():
         p = model.text_scores(last)
         share = np.where(last_toxic, counts[1] / last_toxic.sum(), counts[0] / (~last_toxic).sum())

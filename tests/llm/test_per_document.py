@@ -151,3 +151,33 @@ def test_empty_tables(spark, odd):
     assert license_scan.scan_licenses(none).count() == 0
     assert quality_rules.apply_quality_rules(none).count() == 0
     assert re.match("doc_id", toxicity.score_toxicity(none, None).columns[0])
+
+
+def test_prose_of_every_length_is_kept():
+    # Invented prose; every length around whole chunks counts.
+    import zstandard
+
+    r = random.Random(10)
+    words = ["".join(r.choices("etaoinshrdlu", k=r.randint(2, 8))) for _ in range(500)]
+    prose = " ".join(r.choices(words, k=3_000))
+    compress = zstandard.ZstdCompressor(level=3).compress
+    kept = 6  # place of the verdict among the figures
+    assert all(quality_rules.measure(prose[:n], compress)[kept] for n in [*range(4_000, 4_300, 7), *range(8_000, 13_000, 97)])
+
+
+def test_very_long_blanks_are_counted():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, own = Tokenizer.from_file(path), token_counts.PieceCounter(open(path, encoding="utf-8").read())
+    texts = ["a" + " " * 30_000 + "b", " " * 20_000, "a\n" + "\n" * 20_000 + "b", "x " + "\t " * 9_000 + "y" + " " * 12_000]
+    assert own.count(texts) == [len(e) for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert own.count(["a" + " " * 2_000_000 + "b"]) == [2_000_001]
+
+
+def test_texts_without_words_score_alike(spark):
+    r = random.Random(12)
+    rows = [(i, " ".join(r.choices(["zonk", "blarg"] if i % 2 else ["mild", "calm"], k=80)), i % 2) for i in range(120)]
+    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    alone = model.text_scores(toxicity._as_texts([""]))[0]
+    assert {alone} == {model.text_scores(toxicity._as_texts(["", t]))[0] for _, t, _ in rows}
