@@ -20,7 +20,7 @@ from quarry.sources.tables import read_table
 
 
 #: Column with the rows' keys; the last stage takes it away.
-KEY = "_row_key"
+KEY = "_pipeline_row_key"
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -30,6 +30,12 @@ def keyed(docs: DataFrame) -> DataFrame:
     return materialize(docs.withColumn(KEY, F.monotonically_increasing_id()), name="keyed")
 
 
+def refuse_reserved(docs: DataFrame) -> None:
+    """Raise an error if the table has columns that the pipeline adds, as they would be mistaken or lost."""
+    if taken := {KEY, "sampling_weight"}.intersection(docs.columns):
+        raise ValueError(f"rename these columns of the documents first: {', '.join(sorted(taken))}")
+
+
 def _by_key(docs: DataFrame) -> DataFrame:
     """Documents with their key as ``doc_id``, by which the operators tell them apart."""
     return docs.withColumn("doc_id", F.col(KEY))
@@ -41,14 +47,21 @@ def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the toxicity model, trained on the labelled ones, predicts as toxic."""
+    """Drop documents that the toxicity model, trained on the labelled ones, predicts as toxic.
+
+    Null and empty texts stay. An empty table gives an empty table.
+    """
+    refuse_reserved(docs)
     docs = keyed(docs)
     model = toxicity.train_on_labels(docs, read_table(spark, sf_dir, "labels"))
     return _without(docs, toxicity.score_toxicity(_by_key(docs), model).where("predicted = 1"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: that with the smallest id, and of equal ids the first row."""
+    """Keep one document of each group of near copies: that with the smallest id, and of equal ids the first row.
+
+    Null and empty texts are no copies. An empty table gives an empty table.
+    """
     docs = keyed(docs)
     linked = near_copies.near_copies(_by_key(docs)).where("doc_id <> component_id").select("doc_id", "component_id")
     linked = materialize(linked, name="copies")
@@ -61,27 +74,38 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, also with other numbers, names or units."""
+    """Drop documents that hold a benchmark item, also with other numbers, names or units.
+
+    Null and empty texts stay. An empty table gives an empty table.
+    """
     docs = keyed(docs)
     return _without(docs, benchmark_leaks.find_leaks(_by_key(docs), read_table(spark, sf_dir, "benchmark")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials in the texts and count ``n_chars`` of changed texts anew."""
+    """Mask credentials in the texts and count ``n_chars`` of changed texts anew.
+
+    Null and empty texts stay as they are. An empty table gives an empty table.
+    """
     docs = keyed(docs)
-    rows = _by_key(docs.withColumns({"_before": F.length("text"), "_doc_id": F.col("doc_id")}))
+    # The other columns travel inside a struct, where their names cannot clash.
+    others = F.struct(F.length("text").alias("length"), F.struct(*(c for c in docs.columns if c != "text")).alias("columns"))
+    rows = docs.select(F.col(KEY).alias("doc_id"), "text", others.alias("others"))
     masked = secret_scan.redact(rows, secret_scan.scan_secrets(rows))
-    changed = F.length("text") != F.col("_before")
-    size = F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return masked.withColumns({"n_chars": size, "doc_id": F.col("_doc_id")}).select(*docs.columns)
+    size = F.when(F.length("text") != F.col("others.length"), F.length("text").cast("long"))
+    new = {"text": F.col("text"), "n_chars": F.coalesce(size, "others.columns.n_chars")}
+    return masked.select(*(new.get(c, F.col("others.columns")[c]).alias(c) for c in docs.columns))
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents towards the wanted shares; ``sampling_weight`` is one over the chance to be taken."""
+    """Sample documents towards the wanted shares; ``sampling_weight`` is one over the chance to be taken.
+
+    Null and empty texts count as texts without tokens. An empty table gives an empty table.
+    """
     docs = keyed(docs)
     taken = source_mixing.mix_sources(_by_key(docs)).where("selected")
     chosen = taken.select(F.col("doc_id").alias(KEY), (1 / F.col("probability")).alias("sampling_weight"))
-    return docs.drop("sampling_weight").join(chosen, KEY).drop(KEY)
+    return docs.join(chosen, KEY).drop(KEY)
 
 
 STAGES = [
