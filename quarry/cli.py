@@ -10,9 +10,16 @@ Examples::
     python -m quarry.cli etl /data/dump /out/etl [--plain-ids]
     python -m quarry.cli als-holdout /data/reviews /out/als [--in-sample]
     python -m quarry.cli als-tuned /data/reviews /out/als
+    python -m quarry.cli recommendation-report /data/reviews /out/hits
+    python -m quarry.cli dump-recommendations /data/dump /out/lists
+    python -m quarry.cli stream product-report /data/dump /state/report
     python -m quarry.cli fasta-flatten /data/fasta /out/flat
     python -m quarry.cli fasta-composition /data/fasta /out/composition
 
+``stream`` takes in the files that have arrived since its last run with the
+same state folder and prints the table as it stands: ``review-etl``,
+``product-report``, ``word-counts``, ``residue-counts`` or ``product-means``.
+
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
 memory and ``spark.checkpoint.dir`` are set with ``spark-submit`` options;
 ``--master local[8]`` (before the job name) runs without spark-submit.
@@ -30,6 +37,9 @@ from quarry.plans.review_etl import review_etl_job
 from quarry.sources.reviews import read_review_files
 from quarry.sources.sequences import read_sequence_files
 from quarry.sources.text import read_lines
+from quarry.streaming import aggregates
+from quarry.streaming.product_report import run_product_report
+from quarry.streaming.review_etl import run_incremental_etl
 
 # Layout of the review dump: (review_key, column_name, column_type) by position.
 REVIEW_LAYOUT = [
@@ -45,6 +55,15 @@ REVIEW_LAYOUT = [
     ("review/text", "text", "STRING"),
 ]
 
+# Jobs over arriving files: functions of session, input folder and state folder.
+STREAMS = {
+    "review-etl": lambda *at: run_incremental_etl(*at, REVIEW_LAYOUT),
+    "product-report": lambda *at: run_product_report(*at, REVIEW_LAYOUT),
+    "word-counts": aggregates.stream_word_counts,
+    "residue-counts": aggregates.stream_residue_counts,
+    "product-means": lambda *at: aggregates.stream_product_means(*at, fmt="text"),
+}
+
 # Word-count variants: tokenizer -> the text layout its counts are written in.
 WORD_COUNT_LAYOUTS = {"space": "spark", "space_trimmed": "spark", "whitespace": "hadoop", "tsv_punctuation": "pig"}
 
@@ -61,7 +80,7 @@ def parser() -> argparse.ArgumentParser:
     w.add_argument("tokenizer", choices=sorted(WORD_COUNT_LAYOUTS))
     w.add_argument("input")
     w.add_argument("output")
-    for name in ("means", "global-mean", "als-tuned", "fasta-flatten", "fasta-composition"):
+    for name in ("means", "global-mean", "als-tuned", "recommendation-report", "dump-recommendations", "fasta-flatten", "fasta-composition"):
         x = sub.add_parser(name)
         x.add_argument("input")
         x.add_argument("output")
@@ -69,6 +88,10 @@ def parser() -> argparse.ArgumentParser:
     h.add_argument("input")
     h.add_argument("output")
     h.add_argument("--in-sample", action="store_true", help="fit on validation and score the same rows")
+    t = sub.add_parser("stream", help="start or resume a job over files as they arrive")
+    t.add_argument("name", choices=sorted(STREAMS))
+    t.add_argument("input")
+    t.add_argument("output", help="folder with the job's state and results")
     e = sub.add_parser("etl")
     e.add_argument("input")
     e.add_argument("output")
@@ -98,6 +121,12 @@ def run(argv: list[str], spark: SparkSession | None = None):
         return jobs.holdout_job(read_review_files(spark, args.input), args.output, in_sample=args.in_sample)
     if args.job == "als-tuned":
         return jobs.tuned_job(read_review_files(spark, args.input), args.output)
+    if args.job == "recommendation-report":
+        return jobs.recommendation_report_job(read_review_files(spark, args.input), args.output)
+    if args.job == "dump-recommendations":
+        return jobs.dump_recommendations_job(read_lines(spark, args.input, strip_cr=False), REVIEW_LAYOUT, args.output)
+    if args.job == "stream":
+        return STREAMS[args.name](spark, args.input, args.output)
     if args.job == "etl":
         # The dump parser drops a line's trailing CR itself.
         lines = read_lines(spark, args.input, strip_cr=False)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,15 @@ SEQUENCE_SEPARATOR = "Ä"
 _RUN = r"(?s)(.)\1*"
 
 
+def motif_pattern(motif: Sequence[str]) -> str:
+    """Regular expression of a motif: for each position the allowed characters, or after ``^`` the excluded ones."""
+    return "".join(f"[{'^' * p.startswith('^')}{''.join(map(_escape, p.removeprefix('^')))}]" for p in motif)
+
+
+def _escape(character: str) -> str:
+    return character if character.isalnum() else "\\" + character
+
+
 def accession(header: Column) -> Column:
     """Second ``|``-separated field of a header; null when the header has no ``|``."""
     return F.when(F.instr(header, "|") > 0, F.split_part(header, F.lit("|"), F.lit(2)))

@@ -6,13 +6,14 @@ import itertools
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.evaluation import prediction_errors
-from quarry.session import checkpoint_dir
+from quarry.session import checkpoint_dir, materialize
 
 DEFAULT_SEED = 42
 # User and item blocks of a fit. A fit's result depends on it, so it follows neither data nor cluster;
@@ -109,11 +110,13 @@ def grid_search(train: DataFrame, validation: DataFrame, candidates: Sequence[Al
 def top_products_per_user(model: ALSModel, train: DataFrame, k: int = 10) -> DataFrame:
     """For each training user, the k best-scoring training products the user has not rated.
 
-    Spark ML's blocked top-k scores every (user, product) pair of a block
-    with a bounded heap. To leave out rated products exactly, users are
-    grouped into tiers by the number r of products they rated (powers of 8),
-    and each tier asks for k + (largest r in the tier) items, then drops
-    rated ones.
+    Equal scores are listed by product id. Spark ML's blocked top-k scores
+    every (user, product) pair of a block with a bounded heap. To leave out
+    rated products exactly, users are grouped into tiers by the number r of
+    products they rated (powers of 8), and each tier asks for one more than
+    k + (largest r in the tier) items, then drops rated ones. Users whose k-th
+    product scores like the last one fetched ask again for four times as many,
+    as further products may tie with it.
     """
     rated = train.select("user_id", "product_id").distinct()
     per_user = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_r"))
@@ -121,24 +124,63 @@ def top_products_per_user(model: ALSModel, train: DataFrame, k: int = 10) -> Dat
     # k + 8 x (its own rated count) items.
     tiered = per_user.withColumn("_tier", F.floor(F.log(8.0, F.col("_r"))).cast("int"))
     tiers = tiered.groupBy("_tier").agg(F.max("_r").alias("_max_r")).collect()
-    parts = []
+    parts = [train.sparkSession.createDataFrame([], "user_id int, rank int, product_id int, score float")]
+    n_products = model.itemFactors.count()
+    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("product_id").asc())
     for row in tiers:
         users = tiered.where(F.col("_tier") == row["_tier"]).select("user_id")
-        recs = model.recommendForUserSubset(users, k + int(row["_max_r"]))
-        parts.append(recs)
-    if not parts:
-        schema = "user_id int, rank int, product_id int, score float"
-        return train.sparkSession.createDataFrame([], schema)
-    recs = parts[0]
-    for p in parts[1:]:
-        recs = recs.unionByName(p)
-    flat = recs.select("user_id", F.explode("recommendations").alias("_r")).select(
-        "user_id", F.col("_r.product_id").alias("product_id"), F.col("_r.rating").alias("score")
-    )
-    unrated = flat.join(rated, ["user_id", "product_id"], "left_anti")
-    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("product_id").asc())
-    return (
-        unrated.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select("user_id", "rank", "product_id", "score")
+        wanted = k + int(row["_max_r"]) + 1
+        while True:
+            recs = model.recommendForUserSubset(users, min(wanted, n_products))
+            flat = recs.select("user_id", F.explode("recommendations").alias("_r"), F.array_min("recommendations.rating").alias("_last"))
+            flat = flat.select("user_id", F.col("_r.product_id").alias("product_id"), F.col("_r.rating").alias("score"), "_last")
+            ranked = flat.join(rated, ["user_id", "product_id"], "left_anti").withColumn("rank", F.row_number().over(order))
+            ranked = materialize(ranked.where(F.col("rank") <= k), name="recommendations")
+            open_ = ranked.where((F.col("rank") == k) & (F.col("score") <= F.col("_last"))).select("user_id")
+            if wanted >= n_products or open_.isEmpty():
+                parts.append(ranked.select("user_id", "rank", "product_id", "score"))
+                break
+            parts.append(ranked.join(open_, "user_id", "left_anti").select("user_id", "rank", "product_id", "score"))
+            users, wanted = open_, 4 * wanted
+    return reduce(DataFrame.unionByName, parts)
+
+
+def popular_ranks(train: DataFrame) -> DataFrame:
+    """``(product_id, place)``: products by their number of ratings, the smaller id first among equals, from 1.
+
+    Products are spread by range and numbered inside each partition; a table
+    with one row per partition carries the numbers on.
+    """
+    counts = train.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    ranged = counts.repartitionByRange(F.desc("n"), F.asc("product_id")).withColumn("part", F.spark_partition_id())
+    ranged = materialize(ranged, name="popular")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("part").agg(F.count(F.lit(1)).alias("size")).select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
+    own = Window.partitionBy("part").orderBy(F.desc("n"), "product_id")
+    return ranged.join(offsets, "part").select("product_id", (F.row_number().over(own) + F.col("offset")).alias("place"))
+
+
+def recommendation_hits(labelled: DataFrame, lists: DataFrame, k: int = 10) -> DataFrame:
+    """How many later ratings the users' ``lists`` contain, against lists of the most rated products.
+
+    A target is a (user, product) pair of the validation split that is new to
+    the user, while train has both. Every user's popular list holds the k most
+    rated products that the user has not rated. It is never built: a target is
+    in it if fewer than k products that are rated more are new to the user.
+    """
+    train = labelled.where(F.col("split") == "train").select("user_id", "product_id")
+    seen = train.distinct()
+    places = materialize(popular_ranks(train), name="places")
+    targets = labelled.where(F.col("split") == "validation").select("user_id", "product_id").distinct()
+    targets = targets.join(seen, ["user_id", "product_id"], "left_anti").join(seen.select("user_id").distinct(), "user_id", "left_semi")
+    rows = seen.withColumn("target", F.lit(0)).unionByName(targets.withColumn("target", F.lit(1))).join(places, "product_id")
+    earlier = Window.partitionBy("user_id").orderBy("place")
+    new_before = F.col("place") - 1 - F.sum(1 - F.col("target")).over(earlier)
+    marked = rows.withColumn("popular", (new_before < k).cast("long")).where("target = 1")
+    listed = lists.select("user_id", "product_id", F.lit(1).alias("listed"))
+    n = F.count(F.lit(1))
+    hits, popular = (F.coalesce(F.sum(c), F.lit(0)).cast("long") for c in ("listed", "popular"))
+    return marked.join(listed, ["user_id", "product_id"], "left").agg(
+        F.countDistinct("user_id").alias("n_users"), n.alias("n_targets"), hits.alias("hits"), popular.alias("popular_hits"),
+        F.when(n > 0, hits / n).alias("recall"), F.when(n > 0, popular / n).alias("popular_recall"),
     )

@@ -7,11 +7,13 @@ row per (task, residue) rather than one per residue.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import half_up_2dp
-from quarry.functions.sequences import accession, legacy_run, longest_run, residues
+from quarry.functions.sequences import accession, legacy_run, longest_run, motif_pattern, residues
 from quarry.session import materialize
 
 
@@ -20,6 +22,31 @@ def with_accessions(sequences: DataFrame) -> DataFrame:
     return sequences.withColumn("accession", accession(F.col("header")))
 
 
+#: The site where N-glycosylation can attach a sugar.
+GLYCOSYLATION_SITE = ("N", "^P", "ST", "^P")
+
+
+def motif_matches(sequences: DataFrame, motif: Sequence[str] = GLYCOSYLATION_SITE) -> DataFrame:
+    """Every place where ``motif`` occurs, overlapping ones included: ``line_id, accession, position, matched``.
+
+    See :func:`motif_pattern` for motifs. Sequences are cut before each match,
+    so the lengths of the pieces add up to the positions. Only matches are
+    shuffled, never sequences.
+    """
+    pattern = motif_pattern(motif)
+    matched = F.regexp_extract_all("sequence", F.lit(f"(?=({pattern}))"), F.lit(1))
+    # A match at the very start cuts off no piece.
+    pieces = F.transform(F.split("sequence", f"(?!^)(?={pattern})"), F.length)
+    before = F.when(F.col("sequence").rlike(f"^{pattern}"), F.concat(F.array(F.lit(0)), pieces)).otherwise(pieces)
+    found = with_accessions(sequences).where(F.size(matched) > 0).select(
+        "line_id", "accession", F.posexplode(F.arrays_zip(before.alias("before"), matched.alias("matched"))).alias("nth", "m")
+    )
+    so_far = Window.partitionBy("line_id").orderBy("nth")
+    return found.where(F.col("m.matched").isNotNull()).select(
+        "line_id", "accession", F.sum("m.before").over(so_far).cast("int").alias("position"), F.col("m.matched").alias("matched")
+    )
+
+
 def residue_positions(sequences: DataFrame) -> DataFrame:
     """One row per residue: ``line_id, position, residue``."""
     return sequences.select(

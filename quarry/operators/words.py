@@ -41,6 +41,22 @@ def _tag(arr, name: str):
     return F.transform(arr, lambda w: F.struct(F.lit(name).alias("tokenizer"), w.alias("word")))
 
 
+def word_weights(df: DataFrame, tokenizer: str = "whitespace", text: str = "line") -> DataFrame:
+    """``(file, word, count, file_count, weight)``: how telling each word is for each file.
+
+    The weight is the word's count in the file times the logarithm of
+    (files + 1) / (files with the word + 1), so a word of every file weighs
+    nothing. Counts are written before they are joined, so that Spark can
+    split the rows of a word that very many files hold.
+    """
+    n_files = df.select("file").distinct().count()
+    words = df.select("file", F.explode(tokens(F.col(text), tokenizer)).alias("word"))
+    counts = materialize(words.groupBy("file", "word").agg(F.count(F.lit(1)).alias("count")), name="file-words")
+    files = materialize(counts.groupBy("word").agg(F.count(F.lit(1)).alias("file_count")), name="word-files")
+    weight = F.col("count") * F.log(F.lit(float(n_files + 1)) / (F.col("file_count") + 1))
+    return counts.join(files, "word").select("file", "word", "count", "file_count", weight.alias("weight"))
+
+
 def distinct_words_per_file(df: DataFrame, tokenizer: str = "whitespace", rsd: float = 0.01) -> DataFrame:
     """Per file: exact token count and a HyperLogLog++ estimate of distinct words.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import first_tab_field, strip_one_cr
 from quarry.operators import evaluation, recommend, reviews, sequences, splits, words
 from quarry.operators.recommend import AlsSettings
+from quarry.session import materialize
 from quarry.sources import sinks
 from quarry.sources.sequences import sequence_records
 
@@ -157,6 +158,37 @@ def tuned_job(raw: DataFrame, out: str, candidates=None) -> DataFrame:
     return _write(report, f"{out}/report")
 
 
+def recommendation_report_job(raw: DataFrame, out: str, k: int = 10) -> DataFrame:
+    """How many products that users rate later their recommendations hold, against lists of the most rated products."""
+    labelled = materialize(_labelled(raw, out, splits.holdout), name="ratings")
+    train = labelled.where(F.col("split") == "train")
+    model = recommend.fit_als(train)
+    model.write().save(f"{out}/model")
+    lists = recommend.top_products_per_user(model, train, k)
+    return _write(recommend.recommendation_hits(labelled, lists, k), f"{out}/report")
+
+
+def dump_recommendations_job(lines: DataFrame, layout, out: str, k: int = 10) -> DataFrame:
+    """From raw dump lines to each user's k best unrated products, named by their original codes.
+
+    ``out/etl`` holds the parsed reviews, the id dictionaries and the lines
+    without a colon, ``out/model`` the fitted model.
+    """
+    from quarry.plans.review_etl import review_etl_job
+
+    spark = lines.sparkSession
+    reviews_ = review_etl_job(lines, layout, f"{out}/etl")
+    rated = reviews_.select("user_id", "product_id", "rating").dropna().where(F.col("rating").between(1, 5))
+    rated = _write(rated, f"{out}/ratings")
+    model = recommend.fit_als(rated)
+    model.write().save(f"{out}/model")
+    lists = recommend.top_products_per_user(model, rated, k)
+    for kind in ("user", "product"):
+        codes = spark.read.parquet(f"{out}/etl/{kind}s").select(F.col("id").alias(f"{kind}_id"), F.col("value").alias(f"{kind}_code"))
+        lists = lists.join(codes, f"{kind}_id")
+    return _write(lists.select("user_code", "rank", "product_code", "score"), f"{out}/recommendations")
+
+
 # --- parsing jobs with quarantines ----------------------------------------------------
 
 

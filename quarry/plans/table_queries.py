@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import TOKENIZERS, strip_one_cr
-from quarry.operators import etl, evaluation, recommend, reviews, sequences, splits, words
+from quarry.operators import etl, evaluation, recommend, reviews, sequences, similar, splits, words
 from quarry.plans import jobs
 from quarry.session import materialize, scratch_path
 from quarry.sources import dump, fasta
@@ -123,6 +123,10 @@ def word_bigram_counts(spark, folder):
     return words.bigram_counts(_corpus(spark, folder))
 
 
+def word_tfidf(spark, folder):
+    return words.word_weights(_corpus(spark, folder))
+
+
 def approx_distinct_words(spark, folder):
     return words.distinct_words_per_file(_corpus(spark, folder))
 
@@ -186,6 +190,10 @@ def duplicate_reviews(spark, folder):
     return reviews.duplicate_groups(_flat(spark, folder))
 
 
+def co_reviewed_products(spark, folder):
+    return similar.co_reviewed(_ratings(spark, folder))
+
+
 def monthly_review_counts(spark, folder):
     return reviews.monthly_counts(_flat_in_range(spark, folder, "date"))
 
@@ -327,6 +335,15 @@ def als_top_products_per_user(spark, folder):
     return recommend.top_products_per_user(model, train, k=10)
 
 
+def als_similar_products(spark, folder):
+    _, _, model = _fit_holdout_model(spark, folder)
+    return similar.similar_by_factors(model.itemFactors)
+
+
+def recommendation_report(spark, folder):
+    return jobs.recommendation_report_job(_flat(spark, folder), scratch_path(spark, "recommendation-report"))
+
+
 def als_grid_search(spark, folder):
     # The ratings are persisted once for all eight fits and released afterwards.
     labelled = _three_way(spark, folder).select("user_id", "product_id", "rating", "split").persist()
@@ -392,6 +409,10 @@ def sequence_accessions(spark, folder):
     return sequences.with_accessions(_sequences(spark, folder)).select("line_id", "accession")
 
 
+def sequence_motif_matches(spark, folder):
+    return sequences.motif_matches(_sequences(spark, folder))
+
+
 def residue_positions(spark, folder):
     return sequences.residue_positions(_sequences(spark, folder))
 

@@ -40,11 +40,14 @@ def fasta_entries(lines: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> Dat
 
 
 def flatten_entries(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Render entries as ``header Ä sequence`` lines; reject entries that already hold ``Ä``.
+    """Render entries as ``header Ä sequence`` lines; reject those that a line cannot hold.
+
+    These hold ``Ä`` themselves or have a line break in the header.
 
     Returns ``(lines, rejected)`` keyed by ``file, entry_no``.
     """
     clash = F.col("header").contains(SEQUENCE_SEPARATOR) | F.col("sequence").contains(SEQUENCE_SEPARATOR)
+    clash |= F.col("header").rlike("[\r\n]")
     lines = entries.where(~clash).select(
         "file", "entry_no", F.concat("header", F.lit(SEQUENCE_SEPARATOR), "sequence").alias("line")
     )

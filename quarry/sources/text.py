@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import strip_one_cr
 from quarry.operators.ordering import offsets_by
+from quarry.session import materialize
+
+# Characters of file names that readers take for patterns.
+_GLOB = re.compile(r"([\[\]{}*?\\])")
 
 
 def _root_prefix(spark: SparkSession, root: str) -> str:
@@ -33,40 +37,37 @@ def read_lines(spark: SparkSession, root: str, strip_cr: bool = True, files: lis
     before it is dropped, so CRLF files read like LF files. Empty and blank
     lines are rows. ``file`` is the path relative to ``root``.
 
-    The lines are never shuffled. Inside a task, the rows of one input split
-    come out consecutively, and so do their ``monotonically_increasing_id``
-    values, so a line's place in its split is its id minus the split's
-    smallest id. A small table with one row per split (smallest id and line
-    count) gives each split its first line number within the file. It is
-    broadcast: with splits of 128 MB it takes about a millionth of the text.
-    If the files are split differently in the two scans, the job fails.
+    The text is scanned once and written with its ids, so the numbers do not
+    depend on executors that come or go. The lines are never shuffled. Inside
+    a task, the rows of one input split come out consecutively, and so do
+    their ``monotonically_increasing_id`` values, so a line's place in its
+    split is its id minus the split's smallest id. A small table with one row
+    per split (smallest id and line count) gives each split its first line
+    number within the file.
     """
     prefix = _root_prefix(spark, root)
     reader = spark.read.option("lineSep", "\n")
-    scan = reader.text(files) if files else reader.option("recursiveFileLookup", "true").text(root)
-    raw = scan.select(
+    scan = reader.text([_GLOB.sub(r"\\\1", f) for f in files]) if files else reader.option("recursiveFileLookup", "true").text(root)
+    raw = materialize(scan.select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_seq"),
         F.col("value").alias("line"),
-    )
+    ), name="lines")
     splits = raw.groupBy("_path", "_split").agg(F.min("_seq").alias("_first_seq"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select(
         "_path", "_split", "_first_seq", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off")
     )
-    lines = raw.join(F.broadcast(splits), ["_path", "_split"], "left")
+    lines = raw.join(splits, ["_path", "_split"])
     # Paths come percent-encoded, but with a literal plus sign.
     path = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))
     path = F.regexp_replace(path, "^file:/+", "/")
     relative = F.when(path.startswith(prefix), path.substr(F.lit(len(prefix) + 1), F.length(path)))
-    unmatched = F.raise_error(F.lit("a file was split differently while its lines were counted; run again"))
     text = strip_one_cr("line") if strip_cr else F.col("line")
     return lines.select(
         F.coalesce(relative, path).alias("file"),
-        F.when(F.col("_off").isNull(), unmatched.cast("bigint"))
-        .otherwise(F.col("_off") + F.col("_seq") - F.col("_first_seq"))
-        .alias("line_no"),
+        (F.col("_off") + F.col("_seq") - F.col("_first_seq")).alias("line_no"),
         text.alias("line"),
     )
 

@@ -20,7 +20,7 @@ batch ETL over all files processed in name order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +39,8 @@ def _committed(spark: SparkSession, path: str, batch_id: int) -> DataFrame | Non
     return spark.read.parquet(path).where(F.col("batch") < batch_id).drop("batch")
 
 
-def _process(spark: SparkSession, root: str, state: str, layout: Sequence[tuple[str, str, str]]):
+def _process(spark: SparkSession, root: str, state: str, layout: Sequence[tuple[str, str, str]],
+             after_batch: Callable[[int], None] | None = None):
     names = [name for _, name, _ in layout]
     # Next free record number after the last batch this run finished; after
     # a restart it is read back from the committed progress table.
@@ -75,16 +76,20 @@ def _process(spark: SparkSession, root: str, state: str, layout: Sequence[tuple[
             f"{state}/progress/batch={batch_id}"
         )
         progress[batch_id] = offset + count
+        if after_batch:
+            after_batch(batch_id)
 
     return handle
 
 
 def run_incremental_etl(spark: SparkSession, root: str, state: str, layout: Sequence[tuple[str, str, str]],
-                        files_per_batch: int | None = None) -> DataFrame:
+                        files_per_batch: int | None = None,
+                        after_batch: Callable[[int], None] | None = None) -> DataFrame:
     """Process dump files under ``root`` that earlier runs have not seen; return all flat rows so far.
 
     All waiting files form one batch, which numbers their records in name order.
     ``files_per_batch`` limits a batch; batches then follow the files' modification times.
+    ``after_batch`` is called with a batch's id once its outputs are written, and again if the batch is replayed.
     """
     # One row per new file (binaryFile without its content column reads no
     # data); the batch handler then reads exactly those files with line numbers.
@@ -98,7 +103,7 @@ def run_incremental_etl(spark: SparkSession, root: str, state: str, layout: Sequ
         .select("path")
     )
     query = (
-        source.writeStream.foreachBatch(_process(spark, root, state, layout))
+        source.writeStream.foreachBatch(_process(spark, root, state, layout, after_batch))
         .option("checkpointLocation", f"{state}/checkpoint")
         .trigger(availableNow=True)
         .queryName("review_incremental_etl")
