@@ -155,7 +155,7 @@ def similar_by_factors(products: DataFrame, k: int = 10, tables: int = TABLES, b
 
     def place(batches):
         for batch in batches:
-            side = (_unit_vectors(batch.column("features")) @ planes > middle).reshape(-1, tables, bits)
+            side = (_unit_vectors(batch.column("features")) @ planes > middle).reshape(batch.num_rows, tables, bits)
             bucket = (side @ (1 << np.arange(bits))).astype(np.int64) * tables + np.arange(tables)
             at = pa.array(np.repeat(np.arange(batch.num_rows), tables))
             columns = [batch.column("product_id").take(at), batch.column("features").take(at), pa.array(bucket.ravel())]

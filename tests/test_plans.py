@@ -8,8 +8,8 @@ from quarry.plans import table_queries as q
 
 # Queries whose work is mostly outside the SQL planner (ALS fits, streams, written jobs).
 SKIP = {"als_fit", "als_predict", "als_top_products_per_user", "als_grid_search", "als_holdout_report",
-        "als_holdout_in_sample", "als_tuned_report", "streaming_word_count", "streaming_residue_counts",
-        "streaming_product_means", "approx_frequent_words"}
+        "als_holdout_in_sample", "als_tuned_report", "als_similar_products", "recommendation_report",
+        "streaming_word_count", "streaming_residue_counts", "streaming_product_means", "approx_frequent_words"}
 NAMES = sorted(n for n in dir(q) if not n.startswith("_") and callable(getattr(q, n))
                and getattr(q, n).__module__ == q.__name__ and n not in SKIP and n != "review_layout")
 

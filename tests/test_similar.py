@@ -54,6 +54,10 @@ def test_factor_lists_reach_the_exact_ones(spark, monkeypatch):
         reached += sum(s >= exact[p, r - 1] - 0.0005 for r, _, s in found)
     assert reached >= 0.9 * exact.size and len(vectors) - 1 not in got
     assert similar.similar_by_factors(df.limit(0)).count() == 0
+    # Few products share one bucket, so their lists are exact.
+    few = similar.similar_by_factors(df.where("id < 50"), k=3).collect()
+    cosine = cosine[:50, :50]
+    assert len(few) == 150 and all(abs(-np.sort(-cosine[r["product_id"]])[r["rank"] - 1] - r["similarity"]) < 1e-6 for r in few)
 
 
 def test_equal_scores_are_listed_by_product(spark):
