@@ -12,10 +12,17 @@ Examples::
     python -m quarry.cli als-tuned /data/reviews /out/als
     python -m quarry.cli recommendation-report /data/reviews /out/hits
     python -m quarry.cli dump-recommendations /data/dump /out/lists
+    python -m quarry.cli new-user-recommendations /data/reviews /out/lists
+    python -m quarry.cli closest-sequences /data/unknown /data/proteins /out/closest [--percent 3]
     python -m quarry.cli stream product-report /data/dump /state/report
     python -m quarry.cli fasta-flatten /data/fasta /out/flat
     python -m quarry.cli fasta-composition /data/fasta /out/composition
 
+The jobs that fit a recommender take ``--blocks``, into which they divide users
+and products (10 by default). At most that many tasks work at once, each with a
+block's ratings in memory: use about one block for every 10 million ratings.
+Models fitted with different numbers differ slightly.
+
 ``stream`` takes in the files that have arrived since its last run with the
 same state folder and prints the table as it stands: ``review-etl``,
 ``product-report``, ``word-counts``, ``residue-counts`` or ``product-means``.
@@ -32,6 +39,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from quarry.operators.recommend import DEFAULT_BLOCKS
 from quarry.plans import fasta_jobs, jobs
 from quarry.plans.review_etl import review_etl_job
 from quarry.sources.reviews import read_review_files
@@ -64,6 +72,14 @@ STREAMS = {
     "product-means": lambda *at: aggregates.stream_product_means(*at, fmt="text"),
 }
 
+# Jobs that fit a recommender with a given number of blocks.
+RECOMMENDER_JOBS = {
+    "als-tuned": jobs.tuned_job,
+    "recommendation-report": jobs.recommendation_report_job,
+    "new-user-recommendations": jobs.new_user_recommendations_job,
+    "dump-recommendations": jobs.dump_recommendations_job,
+}
+
 # Word-count variants: tokenizer -> the text layout its counts are written in.
 WORD_COUNT_LAYOUTS = {"space": "spark", "space_trimmed": "spark", "whitespace": "hadoop", "tsv_punctuation": "pig"}
 
@@ -80,13 +96,21 @@ def parser() -> argparse.ArgumentParser:
     w.add_argument("tokenizer", choices=sorted(WORD_COUNT_LAYOUTS))
     w.add_argument("input")
     w.add_argument("output")
-    for name in ("means", "global-mean", "als-tuned", "recommendation-report", "dump-recommendations", "fasta-flatten", "fasta-composition"):
+    for name in ("means", "global-mean", "fasta-flatten", "fasta-composition", *RECOMMENDER_JOBS):
         x = sub.add_parser(name)
         x.add_argument("input")
         x.add_argument("output")
+        if name in RECOMMENDER_JOBS:
+            x.add_argument("--blocks", type=int, default=DEFAULT_BLOCKS, help="blocks of users and of products in a fit")
+    c = sub.add_parser("closest-sequences", help="nearest sequence of each query")
+    c.add_argument("queries")
+    c.add_argument("input")
+    c.add_argument("output")
+    c.add_argument("--percent", type=int, default=3, help="edits allowed, as a share of the query's length")
     h = sub.add_parser("als-holdout")
     h.add_argument("input")
     h.add_argument("output")
+    h.add_argument("--blocks", type=int, default=DEFAULT_BLOCKS, help="blocks of users and of products in the fit")
     h.add_argument("--in-sample", action="store_true", help="fit on validation and score the same rows")
     t = sub.add_parser("stream", help="start or resume a job over files as they arrive")
     t.add_argument("name", choices=sorted(STREAMS))
@@ -118,13 +142,15 @@ def run(argv: list[str], spark: SparkSession | None = None):
     if args.job == "global-mean":
         return jobs.global_mean_job(read_review_files(spark, args.input), args.output)
     if args.job == "als-holdout":
-        return jobs.holdout_job(read_review_files(spark, args.input), args.output, in_sample=args.in_sample)
-    if args.job == "als-tuned":
-        return jobs.tuned_job(read_review_files(spark, args.input), args.output)
-    if args.job == "recommendation-report":
-        return jobs.recommendation_report_job(read_review_files(spark, args.input), args.output)
+        return jobs.holdout_job(read_review_files(spark, args.input), args.output, in_sample=args.in_sample, blocks=args.blocks)
     if args.job == "dump-recommendations":
-        return jobs.dump_recommendations_job(read_lines(spark, args.input, strip_cr=False), REVIEW_LAYOUT, args.output)
+        lines = read_lines(spark, args.input, strip_cr=False)
+        return jobs.dump_recommendations_job(lines, REVIEW_LAYOUT, args.output, blocks=args.blocks)
+    if args.job in RECOMMENDER_JOBS:
+        return RECOMMENDER_JOBS[args.job](read_review_files(spark, args.input), args.output, blocks=args.blocks)
+    if args.job == "closest-sequences":
+        queries, known = (read_sequence_files(spark, path) for path in (args.queries, args.input))
+        return jobs.closest_sequences_job(queries, known, args.output, args.percent)
     if args.job == "stream":
         return STREAMS[args.name](spark, args.input, args.output)
     if args.job == "etl":

@@ -9,30 +9,65 @@ compared in full. No match within the share is missed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.sequences import residues
 from quarry.session import discard, materialize
 
+_SEED_ROWS = "id bigint, size int, edits int, piece int, place int, seed bigint"
+#: Seeds that a task hands over at once.
+_ROWS_AT_ONCE = 200_000
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 
 def allowed_edits(sequence: Column, percent: int) -> Column:
     """Whole edits within ``percent`` of a sequence's length."""
     return F.floor(F.length(sequence) * percent / 100).cast("int")
 
 
-def _window_seeds(sequence: Column, window: int) -> Column:
-    """For each window of a sequence, the smallest hash of a stretch inside it and where that starts, the first of equals."""
+def _window_seeds(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window, where the stretch with the smallest hash inside it starts, the first of equals, and that hash."""
     stretch = window // 2 + 1
-    single = residues(sequence)
-    hashes = F.transform(
-        F.sequence(F.lit(1), F.size(single) - (stretch - 1)),
-        lambda i: F.struct(F.xxhash64(F.slice(single, i, stretch)).alias("seed"), i.alias("place")),
-    )
-    minima = F.transform(
-        F.sequence(F.lit(1), F.size(single) - (window - 1)), lambda i: F.array_min(F.slice(hashes, i, window - stretch + 1))
-    )
-    return F.when(F.length(sequence) >= window, minima)
+    hashes = np.zeros(len(codes) - stretch + 1, dtype=np.uint64)
+    for i in range(stretch):
+        hashes = hashes * _FACTOR + codes[i : i + len(hashes)]
+    hashes = (hashes ^ hashes >> np.uint64(32)) * _FACTOR
+    places = np.lib.stride_tricks.sliding_window_view(hashes, window - stretch + 1).argmin(axis=1)
+    places += np.arange(len(places))
+    return places, hashes[places].view(np.int64)
+
+
+def _seeds(table: DataFrame, key: str, window: int, percent: int) -> DataFrame:
+    """Seeds of sequences cut into one piece more than ``percent`` of their length allows edits, from windows inside a piece."""
+
+    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            parts, rows = [], 0
+            for key_, characters in zip(batch["id"].tolist(), batch["characters"], strict=True):
+                codes = np.frombuffer(characters, dtype=">u4").astype(np.uint64)
+                size = len(codes)
+                if size < window:
+                    continue
+                edits = size * percent // 100
+                places, seeds = _window_seeds(codes, window)
+                start = np.arange(len(places))
+                piece = start * (edits + 1) // size
+                whole = np.flatnonzero(piece == (start + window - 1) * (edits + 1) // size)
+                new = np.append(True, (np.diff(places[whole]) != 0) | (np.diff(piece[whole]) != 0))
+                kept = whole[new[: len(whole)]]
+                parts.append(pd.DataFrame({"id": key_, "size": size, "edits": edits, "piece": piece[kept], "place": places[kept], "seed": seeds[kept]}))
+                rows += len(parts[-1])
+                if rows > _ROWS_AT_ONCE:
+                    yield pd.concat(parts)
+                    parts, rows = [], 0
+            if parts:
+                yield pd.concat(parts)
+
+    return table.select(F.col(key).alias("id"), F.encode("sequence", "UTF-32").alias("characters")).mapInPandas(work, _SEED_ROWS)
 
 
 def _candidates(queries: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
@@ -44,21 +79,13 @@ def _candidates(queries: DataFrame, entries: DataFrame, percent: int) -> DataFra
     """
     # A query with any edit allowed has no piece shorter than this.
     window = 50 // percent
-    size = F.length("sequence").alias("size")
-    held = entries.select("match_line_id", size, F.explode(F.array_distinct(_window_seeds(F.col("sequence"), window))).alias("s"))
-    held = materialize(held.select("match_line_id", "size", "s.*"), name="seeds")
+    held = _seeds(entries, "match_line_id", window, 0).select(F.col("id").alias("match_line_id"), "size", "place", "seed")
+    held = materialize(held, name="seeds")
     often = held.groupBy("seed").agg(F.count(F.lit(1)).alias("n"))
-    edits = allowed_edits(F.col("sequence"), percent).alias("edits")
-    windows = queries.select("query", size, edits, F.posexplode(_window_seeds(F.col("sequence"), window)).alias("start", "s"))
-
-    def piece(at: Column) -> Column:
-        return F.floor(at * (F.col("edits") + 1) / F.col("size"))
-
-    whole = windows.where(piece(F.col("start")) == piece(F.col("start") + (window - 1)))
-    sought = whole.select("query", "size", "edits", piece(F.col("start")).alias("piece"), "s.*").distinct()
     rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "seed", "place")).alias("s")
-    sought = sought.join(often, "seed", "left").groupBy("query", "size", "edits", "piece").agg(rarest).where("s.n > 0")
-    sought = sought.select("query", F.col("size").alias("query_size"), "edits", "s.seed", F.col("s.place").alias("query_place"))
+    sought = _seeds(queries, "query", window, percent).join(often, "seed", "left")
+    sought = sought.groupBy("id", "size", "edits", "piece").agg(rarest).where("s.n > 0")
+    sought = sought.select(F.col("id").alias("query"), F.col("size").alias("query_size"), "edits", "s.seed", F.col("s.place").alias("query_place"))
     near = (F.abs(F.col("size") - F.col("query_size")) <= F.col("edits")) & (F.abs(F.col("place") - F.col("query_place")) <= F.col("edits"))
     pairs = materialize(sought.join(held, "seed").where(near).select("query", "match_line_id").distinct(), name="candidates")
     discard(held)
@@ -76,16 +103,17 @@ def closest_entries(queries: DataFrame, entries: DataFrame, percent: int = 3) ->
     """
     if not 1 <= percent <= 25:
         raise ValueError("percent must be from 1 to 25")
-    keyed = queries.where(F.length("sequence") > 0).select("line_id", "sequence", F.sha2("sequence", 256).alias("query"))
+    keyed = queries.where(F.length("sequence") > 0).select("line_id", "sequence", F.sha2("sequence", 256).alias("digest"))
     known = entries.where(F.length("sequence") > 0).groupBy("sequence").agg(F.min("line_id").alias("match_line_id"))
     known = materialize(known, name="entries")
-    sought = materialize(keyed.select("query", "sequence").distinct().join(known, "sequence", "left"), name="queries")
-    equal = sought.where("match_line_id IS NOT NULL").select("query", "match_line_id", F.lit(0).alias("distance"))
+    sought = keyed.groupBy("digest", "sequence").agg(F.min("line_id").alias("query")).join(known, "sequence", "left")
+    sought = materialize(sought, name="queries")
+    equal = sought.where("match_line_id IS NOT NULL").select("digest", "match_line_id", F.lit(0).alias("distance"))
     # Too short for any edit, a query has only equal matches.
     others = sought.where(F.col("match_line_id").isNull() & (allowed_edits(F.col("sequence"), percent) > 0)).drop("match_line_id")
     pairs = _candidates(others, known, percent).join(others.withColumnRenamed("sequence", "sought"), "query").join(known, "match_line_id")
     pairs = pairs.withColumn("edits", allowed_edits(F.col("sought"), percent))
-    compared = pairs.select("query", F.struct(F.expr("levenshtein(sought, sequence, edits)").alias("distance"), "match_line_id").alias("m"))
-    best = compared.where("m.distance >= 0").groupBy("query").agg(F.min("m").alias("m"))
-    best = materialize(equal.unionByName(best.select("query", "m.match_line_id", "m.distance")), name="closest")
-    return keyed.select("line_id", "query").join(best, "query").select("line_id", "match_line_id", "distance")
+    compared = pairs.select("digest", F.struct(F.expr("levenshtein(sought, sequence, edits)").alias("distance"), "match_line_id").alias("m"))
+    best = compared.where("m.distance >= 0").groupBy("digest").agg(F.min("m").alias("m"))
+    best = materialize(equal.unionByName(best.select("digest", "m.match_line_id", "m.distance")), name="closest")
+    return keyed.select("line_id", "digest").join(best, "digest").select("line_id", "match_line_id", "distance")

@@ -8,10 +8,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.numbers import exact_sum
 from quarry.operators.evaluation import prediction_errors
 from quarry.session import checkpoint_dir, materialize
 
@@ -74,7 +76,8 @@ def grid(ranks: Sequence[int] = (6, 18), reg_params: Sequence[float] = (0.1, 10.
 
 
 def grid_search(train: DataFrame, validation: DataFrame, candidates: Sequence[AlsSettings],
-                seed: int = DEFAULT_SEED, parallelism: int = 4) -> tuple[DataFrame, ALSModel | None, int | None]:
+                seed: int = DEFAULT_SEED, parallelism: int = 4,
+                blocks: int = DEFAULT_BLOCKS) -> tuple[DataFrame, ALSModel | None, int | None]:
     """Fit every candidate on ``train`` and score ``validation``.
 
     Returns ``(metrics, best_model, best_index)``; metrics has one row per
@@ -88,7 +91,7 @@ def grid_search(train: DataFrame, validation: DataFrame, candidates: Sequence[Al
 
     def evaluate(index_and_settings):
         index, s = index_and_settings
-        model = fit_als(train, s, seed)
+        model = fit_als(train, s, seed, blocks)
         m = prediction_errors(predict(model, validation)).first()
         row = (index, s.rank, float(s.reg_param), s.max_iter, int(m["n_scored"]), m["mae"], m["rmse"])
         return row, model
@@ -145,6 +148,63 @@ def top_products_per_user(model: ALSModel, train: DataFrame, k: int = 10) -> Dat
     return reduce(DataFrame.unionByName, parts)
 
 
+def features_of_new_users(products: DataFrame, ratings: DataFrame, reg_param: float = 0.1) -> DataFrame:
+    """``(id, features, known_ratings)`` of users from their ratings and fixed product factors, without a fit.
+
+    ``products`` has ``(id, features)``. A user's features minimise the squared
+    errors over their n ratings plus ``reg_param`` x n times their own squared
+    length, which is what a fit solves for each user. The sums of that equation
+    are exact, so they are built up across tasks in any order, and users with
+    equal ratings get equal features. Ratings of other products are left out,
+    and so are users with no other ratings.
+    """
+    first = products.select(F.size("features")).first()
+    if first is None:
+        return products.sparkSession.createDataFrame([], "id int, features array<float>, known_ratings bigint")
+    rank = first[0]
+    upper = np.triu_indices(rank)
+    feature = [F.col("features")[i].cast("double") for i in range(rank)]
+    terms = [feature[i] * feature[j] for i, j in zip(*map(np.ndarray.tolist, upper))] + [F.col("rating") * f for f in feature]
+    sums = ratings.join(products.select(F.col("id").alias("product_id"), "features"), "product_id").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("known_ratings"), F.array(*[exact_sum(t).cast("double") for t in terms]).alias("sums")
+    )
+
+    def solve(batches):
+        for batch in batches:
+            if len(batch):
+                known, totals = batch["known_ratings"].to_numpy(), np.stack(batch["sums"])
+                left = np.zeros((len(batch), rank, rank))
+                left[:, upper[0], upper[1]] = left[:, upper[1], upper[0]] = totals[:, :-rank]
+                left += reg_param * known[:, None, None] * np.eye(rank)
+                solved = np.linalg.solve(left, totals[:, -rank:, None])[:, :, 0]
+                yield batch[["user_id", "known_ratings"]].rename(columns={"user_id": "id"}).assign(features=list(solved.astype(np.float32)))
+
+    return sums.mapInPandas(solve, "id int, features array<float>, known_ratings bigint")
+
+
+def with_users(model: ALSModel, users: DataFrame) -> ALSModel:
+    """A model with the product factors of ``model`` and other users: ``(id, features)``."""
+    jvm = model._java_obj
+    other = users.sparkSession._jvm.org.apache.spark.ml.recommendation.ALSModel(
+        f"{model.uid}-users", model.rank, users.select("id", "features")._jdf, jvm.itemFactors()
+    )
+    return ALSModel(jvm.copyValues(other, jvm.extractParamMap()))
+
+
+def recommend_to_new_users(model: ALSModel, ratings: DataFrame, k: int = 10, reg_param: float = 0.1) -> DataFrame:
+    """The k best products for users whom the model does not know, from their few ``ratings``.
+
+    Gives ``(user_id, rank, known_ratings, product_id, score)``. Products that
+    a user has rated are left out, and so are users who rated no product of
+    the model.
+    """
+    users = materialize(features_of_new_users(model.itemFactors, ratings, reg_param), name="new-users")
+    known = ratings.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    lists = top_products_per_user(with_users(model, users), known, k)
+    counts = users.select(F.col("id").alias("user_id"), "known_ratings")
+    return lists.join(counts, "user_id").select("user_id", "rank", "known_ratings", "product_id", "score")
+
+
 def popular_ranks(train: DataFrame) -> DataFrame:
     """``(product_id, place)``: products by their number of ratings, the smaller id first among equals, from 1.
 

@@ -238,6 +238,33 @@ def monthly_counts(reviews: DataFrame) -> DataFrame:
     )
 
 
+#: The last day with a four-digit year, in days from 1970.
+_LAST_DAY = 2_932_896
+
+
+def busiest_windows(reviews: DataFrame, days: int = 7) -> DataFrame:
+    """Each product's ``days`` consecutive UTC days with the most ratings, the earliest of equals.
+
+    ``burst_count`` and ``burst_mean_rating`` describe that window,
+    ``review_count`` and ``mean_rating`` all the product's dated ratings.
+    Ratings are added up per product and day first, so what is windowed is
+    bounded by the calendar, however many ratings a product has.
+    """
+    dated = reviews.where(checks.time_ok(F.col("time")) & (_day() <= _LAST_DAY))
+    cells = [checks.parsed_id(F.col("product")).alias("product_id"), _day().alias("day"), checks.parsed_score(F.col("score")).alias("rating")]
+    is_rating = checks.id_ok(F.col("product")) & checks.id_ok(F.col("user")) & checks.score_ok(F.col("score"))
+    per_day = dated.where(is_rating).select(*cells).groupBy("product_id", "day").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    ahead = Window.partitionBy("product_id").orderBy("day").rangeBetween(0, days - 1)
+    window = F.struct((-F.sum("n").over(ahead)).alias("fewer"), "day", F.sum("total").over(ahead).alias("total"))
+    best = per_day.withColumn("window", window).groupBy("product_id").agg(
+        F.min("window").alias("w"), F.sum("n").alias("review_count"), F.sum("total").alias("total")
+    )
+    return best.select(
+        "product_id", F.date_from_unix_date("w.day").alias("first_day"), (-F.col("w.fewer")).alias("burst_count"),
+        (F.col("w.total") / -F.col("w.fewer")).alias("burst_mean_rating"), "review_count", (F.col("total") / F.col("review_count")).alias("mean_rating"),
+    )
+
+
 def late_rows(reviews: DataFrame, lateness_seconds: int = 30 * SECONDS_PER_DAY) -> DataFrame:
     """Rows whose time is more than ``lateness_seconds`` behind the latest earlier time.
 

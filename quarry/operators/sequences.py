@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import half_up_2dp
@@ -209,3 +209,21 @@ def residue_kmer_counts(sequences: DataFrame, k: int = 3) -> DataFrame:
 def residue_pair_counts(sequences: DataFrame) -> DataFrame:
     """Counts of overlapping adjacent residue pairs over all sequences (case kept)."""
     return residue_kmer_counts(sequences, 2).withColumnRenamed("kmer", "pair")
+
+
+def tryptic_peptides(sequences: DataFrame) -> DataFrame:
+    """Index of the pieces that trypsin cuts sequences into: ``peptide, count, sequence_count, first_line_id``.
+
+    Trypsin cuts after every ``K`` and ``R`` that no ``P`` follows. A peptide with
+    a ``sequence_count`` of 1 identifies its protein. Each sequence adds a row
+    per piece and one per distinct piece, so one aggregation gives both counts.
+    """
+    pieces = F.filter(F.split("sequence", r"(?<=[KR])(?!P|\z)"), lambda p: p != "")
+
+    def marked(peptides: Column, new: int) -> Column:
+        return F.transform(peptides, lambda p: F.struct(p.alias("peptide"), F.lit(new).alias("new")))
+
+    rows = sequences.select("line_id", F.explode(F.concat(marked(pieces, 0), marked(F.array_distinct(pieces), 1))).alias("p"))
+    return rows.groupBy("p.peptide").agg(
+        F.sum(1 - F.col("p.new")).alias("count"), F.sum("p.new").alias("sequence_count"), F.min("line_id").alias("first_line_id")
+    )

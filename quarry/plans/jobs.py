@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import first_tab_field, strip_one_cr
 from quarry.operators import evaluation, recommend, reviews, sequences, splits, words
+from quarry.operators.closest import closest_entries
 from quarry.operators.recommend import AlsSettings
 from quarry.session import materialize
 from quarry.sources import sinks
@@ -109,7 +110,8 @@ def _labelled(raw: DataFrame, out: str, split_fn) -> DataFrame:
 
 
 def holdout_job(raw: DataFrame, out: str, in_sample: bool = False,
-                settings: AlsSettings = AlsSettings(), validation_from: int = 6) -> DataFrame:
+                settings: AlsSettings = AlsSettings(), validation_from: int = 6,
+                blocks: int = recommend.DEFAULT_BLOCKS) -> DataFrame:
     """Fit one ALS model and compare it with the mean baseline on validation.
 
     By default the model is fitted on train and scores validation. With
@@ -119,7 +121,7 @@ def holdout_job(raw: DataFrame, out: str, in_sample: bool = False,
     labelled = _labelled(raw, out, lambda df: splits.holdout(df, validation_from))
     train = labelled.where(F.col("split") == "train")
     validation = labelled.where(F.col("split") == "validation")
-    model = recommend.fit_als(validation if in_sample else train, settings)
+    model = recommend.fit_als(validation if in_sample else train, settings, blocks=blocks)
     model.write().save(f"{out}/model")
     sizes = {r["split"]: r["row_count"] for r in splits.split_sizes(labelled).collect()}
     scored = recommend.predict(model, validation)
@@ -133,7 +135,7 @@ def holdout_job(raw: DataFrame, out: str, in_sample: bool = False,
     return _write(report, f"{out}/report")
 
 
-def tuned_job(raw: DataFrame, out: str, candidates=None) -> DataFrame:
+def tuned_job(raw: DataFrame, out: str, candidates=None, blocks: int = recommend.DEFAULT_BLOCKS) -> DataFrame:
     """Choose the best of the ALS grid on validation, then report it on test.
 
     The winning model is kept from the search, not refitted. The validation
@@ -144,7 +146,7 @@ def tuned_job(raw: DataFrame, out: str, candidates=None) -> DataFrame:
     train = labelled.where(F.col("split") == "train")
     validation = labelled.where(F.col("split") == "validation")
     grid = candidates or recommend.grid()
-    metrics, best, index = recommend.grid_search(train, validation, grid)
+    metrics, best, index = recommend.grid_search(train, validation, grid, blocks=blocks)
     metrics.write.parquet(f"{out}/candidates")
     chosen = grid[index]
     test = labelled.where(F.col("split") == "test")
@@ -158,17 +160,28 @@ def tuned_job(raw: DataFrame, out: str, candidates=None) -> DataFrame:
     return _write(report, f"{out}/report")
 
 
-def recommendation_report_job(raw: DataFrame, out: str, k: int = 10) -> DataFrame:
+def recommendation_report_job(raw: DataFrame, out: str, k: int = 10, blocks: int = recommend.DEFAULT_BLOCKS) -> DataFrame:
     """How many products that users rate later their recommendations hold, against lists of the most rated products."""
     labelled = materialize(_labelled(raw, out, splits.holdout), name="ratings")
     train = labelled.where(F.col("split") == "train")
-    model = recommend.fit_als(train)
+    model = recommend.fit_als(train, blocks=blocks)
     model.write().save(f"{out}/model")
     lists = recommend.top_products_per_user(model, train, k)
     return _write(recommend.recommendation_hits(labelled, lists, k), f"{out}/report")
 
 
-def dump_recommendations_job(lines: DataFrame, layout, out: str, k: int = 10) -> DataFrame:
+def new_user_recommendations_job(raw: DataFrame, out: str, k: int = 10, blocks: int = recommend.DEFAULT_BLOCKS) -> DataFrame:
+    """Fit on the train ratings, then recommend to users who only rated later, without another fit."""
+    labelled = materialize(_labelled(raw, out, splits.holdout), name="ratings")
+    train = labelled.where(F.col("split") == "train")
+    model = recommend.fit_als(train, blocks=blocks)
+    model.write().save(f"{out}/model")
+    later = labelled.where(F.col("split") == "validation").join(train.select("user_id").distinct(), "user_id", "left_anti")
+    return _write(recommend.recommend_to_new_users(model, later, k), f"{out}/recommendations")
+
+
+def dump_recommendations_job(lines: DataFrame, layout, out: str, k: int = 10,
+                             blocks: int = recommend.DEFAULT_BLOCKS) -> DataFrame:
     """From raw dump lines to each user's k best unrated products, named by their original codes.
 
     ``out/etl`` holds the parsed reviews, the id dictionaries and the lines
@@ -180,7 +193,7 @@ def dump_recommendations_job(lines: DataFrame, layout, out: str, k: int = 10) ->
     reviews_ = review_etl_job(lines, layout, f"{out}/etl")
     rated = reviews_.select("user_id", "product_id", "rating").dropna().where(F.col("rating").between(1, 5))
     rated = _write(rated, f"{out}/ratings")
-    model = recommend.fit_als(rated)
+    model = recommend.fit_als(rated, blocks=blocks)
     model.write().save(f"{out}/model")
     lists = recommend.top_products_per_user(model, rated, k)
     for kind in ("user", "product"):
@@ -250,6 +263,13 @@ def longest_repeat_job(lines: DataFrame, out: str, k: int = 6) -> DataFrame:
     return _write(sequences.top_by(sequences.longest_runs(records), "longest_run", k), f"{out}/report")
 
 
+def closest_sequences_job(queries: DataFrame, lines: DataFrame, out: str, percent: int = 3) -> DataFrame:
+    """Each query's nearest sequence within ``percent`` of its length; both inputs are flattened sequence lines."""
+    (sought, bad), records = sequence_records(queries), _sequences_with_quarantine(lines, out, need_accession=False)
+    bad.write.parquet(f"{out}/query-quarantine")
+    return _write(closest_entries(sought, records, percent), f"{out}/closest")
+
+
 SEQUENCE_METHODS = {"stats": sequence_stats_job, "repeats": longest_repeat_job}
 
 

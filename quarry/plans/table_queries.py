@@ -198,6 +198,10 @@ def monthly_review_counts(spark, folder):
     return reviews.monthly_counts(_flat_in_range(spark, folder, "date"))
 
 
+def review_bursts(spark, folder):
+    return reviews.busiest_windows(_flat(spark, folder))
+
+
 def late_reviews(spark, folder):
     return reviews.late_rows(_flat_in_range(spark, folder, "time"))
 
@@ -344,6 +348,10 @@ def recommendation_report(spark, folder):
     return jobs.recommendation_report_job(_flat(spark, folder), scratch_path(spark, "recommendation-report"))
 
 
+def new_user_recommendations(spark, folder):
+    return jobs.new_user_recommendations_job(_flat(spark, folder), scratch_path(spark, "new-user-recommendations"))
+
+
 def als_grid_search(spark, folder):
     # The ratings are persisted once for all eight fits and released afterwards.
     labelled = _three_way(spark, folder).select("user_id", "product_id", "rating", "split").persist()
@@ -413,6 +421,10 @@ def sequence_motif_matches(spark, folder):
     return sequences.motif_matches(_sequences(spark, folder))
 
 
+def tryptic_peptides(spark, folder):
+    return sequences.tryptic_peptides(_sequences(spark, folder))
+
+
 def residue_positions(spark, folder):
     return sequences.residue_positions(_sequences(spark, folder))
 

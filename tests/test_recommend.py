@@ -111,3 +111,26 @@ def test_top_products_match_brute_force(spark, data_dir):
         mine = [p for _, p, _ in sorted(got[u])]
         assert mine == want, (u, mine, want)
         assert np.allclose([s for _, _, s in sorted(got[u])], [-s for s, _ in scored[:10]], rtol=1e-4)
+
+
+def test_new_users_get_the_direct_solution(spark):
+    train = planted(spark)
+    model = recommend.fit_als(train, AlsSettings(rank=4, reg_param=0.1, max_iter=5), blocks=3)
+    # User 103 rated everything, 104 only a product unknown to the model; 100 and 101 rated alike in another order.
+    rated = {100: [(3, 5.0), (4, 1.0), (3, 2.0)], 101: [(3, 2.0), (3, 5.0), (4, 1.0)], 102: [(7, 4.0), (999, 1.0)]}
+    rated |= {103: [(p, 3.0) for p in range(30)], 104: [(999, 5.0)]}
+    rows = [(u, p, r) for u, own in rated.items() for p, r in own]
+    ratings = spark.createDataFrame(rows, "user_id int, product_id int, rating double").repartition(5)
+    items = {r["id"]: np.array(r["features"], dtype=float) for r in model.itemFactors.collect()}
+    got = {}
+    for r in recommend.recommend_to_new_users(model, ratings, k=6).orderBy("user_id", "rank").collect():
+        got.setdefault(r["user_id"], []).append(tuple(r)[1:])
+    assert set(got) == {100, 101, 102} and got[100] == got[101]
+    for user, lists in got.items():
+        known = [(items[p], r) for p, r in rated[user] if p in items]
+        a = np.vstack([[p for p, _ in known], np.sqrt(0.1 * len(known)) * np.eye(4)])
+        x = np.linalg.lstsq(a, np.array([r for _, r in known] + [0.0] * 4), rcond=None)[0]
+        scores = sorted((-float(x @ f), p) for p, f in items.items() if p not in dict(rated[user]))[:6]
+        assert [(rank, n, p) for rank, n, p, _ in lists] == [(i + 1, len(known), p) for i, (_, p) in enumerate(scores)]
+        assert np.allclose([s for *_, s in lists], [-s for s, _ in scores], atol=1e-4)
+    assert recommend.recommend_to_new_users(model, ratings.limit(0)).count() == 0
