@@ -2,7 +2,8 @@
 
 The similarity search is an exact set join with native Spark functions. A
 notice is found in a block of words that holds at least ``CONTAINMENT`` of the
-notice's distinct words. Words are ordered by how many documents hold them.
+notice's distinct words. Blocks follow the notices' lengths, so that words
+scattered over a longer passage do not make a short notice. Words are ordered by how many documents hold them.
 A block that reaches the threshold must hold one of the notice's few rarest
 words (prefix filter), hold enough of the notices' words at all (length
 filter), and have enough of them left after the first shared one (positional
@@ -63,6 +64,9 @@ REQUIRED = {"mpl-2": ["2"], "cc-by": ["+by", "4"], "cc-by-nc": ["+nc", "4"], "cc
 #: Share of a notice's distinct words that a block must hold.
 CONTAINMENT = 0.9
 
+#: Words between the starts of two blocks, for notices of up to two words less; blocks are twice as long.
+STEPS = (7, 14, 50)
+
 # Words are ASCII letters and digits and all characters beyond ASCII.
 _BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -128,6 +132,10 @@ def _marks(words: Column) -> Column:
     return F.when(F.array_contains(words, "attribution"), found).otherwise(F.array().cast("array<string>"))
 
 
+def _step_mark(step: int) -> str:
+    return f"+{step}"
+
+
 class NoticeIndex:
     """The notices with their words in one global order, rarest in the corpus first."""
 
@@ -142,29 +150,34 @@ class NoticeIndex:
         self.needed = [needed(len(n), containment) for n in notices]
         #: A block that reaches the threshold holds one of a notice's first words.
         self.prefixes = [n[: len(n) - k + 1] for n, k in zip(self.notices, self.needed, strict=True)]
-        #: Words between the starts of two blocks; blocks are twice as long.
-        self.step = max(len(text.split()) for _, text in NOTICES) + 2
+        lengths = [len(re.findall(r"[0-9a-z]+", text.lower())) for _, text in NOTICES]
+        self.steps = [min(s for s in STEPS if s >= n + 2) for n in lengths]
+
+    def _blocks_of(self, words: Column, step: int) -> Column:
+        """Blocks for the notices of one step: their words in the global order, the marks and the step's own mark."""
+        own = [i for i, s in enumerate(self.steps) if s == step]
+        held = {w for i in own for w in self.notices[i]}
+        vocabulary = _literals(w for w in self.words if w in held)
+
+        def block(start: Column) -> Column:
+            part = F.slice(words, start, 2 * step)
+            return F.concat(F.array_intersect(vocabulary, part), _marks(part), F.array(F.lit(_step_mark(step))))
+
+        cut = F.transform(F.sequence(F.lit(1), F.size(words), F.lit(step)), block)
+        rare = _literals(sorted({w for i in own for w in self.prefixes[i]}))
+        least = min(self.needed[i] for i in own)
+        found = F.when(F.arrays_overlap(words, rare), F.filter(cut, lambda b: F.size(b) > least))
+        return F.coalesce(found, F.array().cast("array<array<string>>"))
 
     def blocks(self, words: Column) -> Column:
         """The notices' words in each block of a text that may match, in the global order, and then its marks."""
-        starts = F.sequence(F.lit(1), F.size(words), F.lit(self.step))
-        cut = F.transform(
-            starts,
-            lambda i: F.concat(
-                F.array_intersect(_literals(self.words), F.slice(words, i, 2 * self.step)),
-                _marks(F.slice(words, i, 2 * self.step)),
-            ),
-        )
-        rare = _literals(sorted({w for p in self.prefixes for w in p}))
-        return F.when(
-            F.arrays_overlap(words, rare), F.filter(cut, lambda b: F.size(b) >= min(self.needed))
-        )
+        return F.concat(*[self._blocks_of(words, step) for step in sorted(set(self.steps))])
 
     def prefix_table(self, spark: SparkSession) -> DataFrame:
         """One row per notice and prefix word."""
         rows = [
-            (w, label, position, n, k, REQUIRED.get(label, []))
-            for (label, _), n, k, prefix in zip(NOTICES, self.notices, self.needed, self.prefixes, strict=True)
+            (w, label, position, n, k, [*REQUIRED.get(label, []), _step_mark(step)])
+            for (label, _), n, k, prefix, step in zip(NOTICES, self.notices, self.needed, self.prefixes, self.steps, strict=True)
             for position, w in enumerate(prefix)
         ]
         return spark.createDataFrame(

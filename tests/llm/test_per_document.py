@@ -181,3 +181,17 @@ def test_texts_without_words_score_alike(spark):
     model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
     alone = model.text_scores(toxicity._as_texts([""]))[0]
     assert {alone} == {model.text_scores(toxicity._as_texts(["", t]))[0] for _, t, _ in rows}
+
+
+def test_scattered_words_are_no_notice(spark):
+    # Made-up sentences; the first has all words of the short MIT notice, far apart.
+    texts = [
+        "A team at MIT released photos of the bridge, taken from under the road, before the driver lost his license.",
+        "word " * 33 + "Released under the MIT License. " + "word " * 40,
+        "word " * 9 + "It is licensed under the GNU General Public License, version 3, as you know.",
+        "some text " * 31 + license_scan.NOTICES[1][1] + " more text" * 20,
+        *("filler " * n + license_scan.NOTICES[2][1] for n in range(15)),
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = {r["doc_id"]: r["labels"] for r in license_scan.scan_licenses(rows).collect()}
+    assert [labels[i] for i in range(len(texts))] == ["", "mit", "gpl-3", "mit", *["apache-2"] * 15]
