@@ -17,6 +17,9 @@ Examples::
     python -m quarry.cli stream product-report /data/dump /state/report
     python -m quarry.cli fasta-flatten /data/fasta /out/flat
     python -m quarry.cli fasta-composition /data/fasta /out/composition
+    python -m quarry.cli fasta-organisms /data/fasta /out/organisms
+    python -m quarry.cli bias-baseline /data/reviews /out/baseline
+    python -m quarry.cli column-profile /data/reviews /out/profile
 
 The jobs that fit a recommender take ``--blocks``, into which they divide users
 and products (10 by default). At most that many tasks work at once, each with a
@@ -72,6 +75,19 @@ STREAMS = {
     "product-means": lambda *at: aggregates.stream_product_means(*at, fmt="text"),
 }
 
+# Jobs over flat review files and over FASTA files that take no settings.
+REVIEW_JOBS = {
+    "means": jobs.product_means_job,
+    "global-mean": jobs.global_mean_job,
+    "bias-baseline": jobs.bias_baseline_job,
+    "column-profile": jobs.column_profile_job,
+}
+FASTA_JOBS = {
+    "fasta-flatten": fasta_jobs.flatten_job,
+    "fasta-composition": fasta_jobs.composition_job,
+    "fasta-organisms": fasta_jobs.organism_job,
+}
+
 # Jobs that fit a recommender with a given number of blocks.
 RECOMMENDER_JOBS = {
     "als-tuned": jobs.tuned_job,
@@ -96,7 +112,7 @@ def parser() -> argparse.ArgumentParser:
     w.add_argument("tokenizer", choices=sorted(WORD_COUNT_LAYOUTS))
     w.add_argument("input")
     w.add_argument("output")
-    for name in ("means", "global-mean", "fasta-flatten", "fasta-composition", *RECOMMENDER_JOBS):
+    for name in (*REVIEW_JOBS, *FASTA_JOBS, *RECOMMENDER_JOBS):
         x = sub.add_parser(name)
         x.add_argument("input")
         x.add_argument("output")
@@ -137,10 +153,8 @@ def run(argv: list[str], spark: SparkSession | None = None):
         tokenizer = "punctuation" if tsv else args.tokenizer
         return jobs.word_count_job(read_lines(spark, args.input, strip_cr=False), args.output, tokenizer,
                                    WORD_COUNT_LAYOUTS[args.tokenizer], tsv_first_field=tsv)
-    if args.job == "means":
-        return jobs.product_means_job(read_review_files(spark, args.input), args.output)
-    if args.job == "global-mean":
-        return jobs.global_mean_job(read_review_files(spark, args.input), args.output)
+    if args.job in REVIEW_JOBS:
+        return REVIEW_JOBS[args.job](read_review_files(spark, args.input), args.output)
     if args.job == "als-holdout":
         return jobs.holdout_job(read_review_files(spark, args.input), args.output, in_sample=args.in_sample, blocks=args.blocks)
     if args.job == "dump-recommendations":
@@ -157,10 +171,8 @@ def run(argv: list[str], spark: SparkSession | None = None):
         # The dump parser drops a line's trailing CR itself.
         lines = read_lines(spark, args.input, strip_cr=False)
         return review_etl_job(lines, REVIEW_LAYOUT, args.output, encode=not args.plain_ids)
-    if args.job == "fasta-flatten":
-        return fasta_jobs.flatten_job(read_lines(spark, args.input), args.output)
-    if args.job == "fasta-composition":
-        return fasta_jobs.composition_job(read_lines(spark, args.input), args.output)
+    if args.job in FASTA_JOBS:
+        return FASTA_JOBS[args.job](read_lines(spark, args.input), args.output)
     raise SystemExit(f"unknown job {args.job}")
 
 

@@ -28,6 +28,11 @@ def accession(header: Column) -> Column:
     return F.when(F.instr(header, "|") > 0, F.split_part(header, F.lit("|"), F.lit(2)))
 
 
+def organism(header: Column) -> Column:
+    """What follows a header's first `` OS=``, up to the next field such as `` OX=``; null without it."""
+    return F.when(header.contains(" OS="), F.regexp_extract(header, r"(?s) OS=(.*?)(?= [A-Z]{2}=|\z)", 1))
+
+
 def runs(sequence: Column) -> Column:
     """Array of maximal runs of one repeated character, in order."""
     return F.regexp_extract_all(sequence, F.lit(_RUN), F.lit(0))

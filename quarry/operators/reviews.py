@@ -6,6 +6,8 @@ read from the file) and a unique ``line_id`` in file order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -376,3 +378,30 @@ def length_by_rating(reviews: DataFrame) -> DataFrame:
         F.avg("_words").alias("mean_words"),
         F.max("_words").alias("max_words"),
     )
+
+
+def column_profile(raw: DataFrame, names: Sequence[str] = REVIEW_CELLS) -> DataFrame:
+    """One row per column: missing and blank cells, distinct values, lengths and the most frequent value.
+
+    Equal cells are counted first, in one shuffle for all columns. Of equally
+    frequent values the first in byte order is named. A column without values
+    has 0 distinct ones and no lengths; so have all columns of an empty table.
+    """
+    cells = F.posexplode(F.array(*[F.col(c).cast("string") for c in names])).alias("position", "value")
+    counts = raw.select(cells).groupBy("position", "value").agg(F.count(F.lit(1)).alias("n"))
+    given, size = F.col("value").isNotNull(), F.length("value").cast("bigint")
+    top = F.min(F.when(given, F.struct((-F.col("n")).alias("n"), "value")))
+    found = counts.groupBy("position").agg(
+        F.sum(F.when(given, 0).otherwise(F.col("n"))).alias("nulls"),
+        F.sum(F.when(F.col("value").rlike(r"\A[ \t\n\r]*\z"), F.col("n")).otherwise(0)).alias("blanks"),
+        F.count("value").alias("distinct_values"),
+        F.min(size).alias("min_length"),
+        F.max(size).alias("max_length"),
+        top.alias("_top"),
+    )
+    columns = raw.sparkSession.createDataFrame(list(enumerate(names)), "position int, column_name string")
+    zeros = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("nulls", "blanks", "distinct_values")]
+    return columns.join(found, "position", "left").select(
+        "position", "column_name", *zeros, "min_length", "max_length",
+        F.col("_top.value").alias("top_value"), (-F.col("_top.n")).alias("top_count"),
+    )

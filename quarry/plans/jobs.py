@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import first_tab_field, strip_one_cr
 from quarry.operators import evaluation, recommend, reviews, sequences, splits, words
+from quarry.operators.biases import fit_biases, predict_from_biases
 from quarry.operators.closest import closest_entries
 from quarry.operators.recommend import AlsSettings
 from quarry.session import materialize
@@ -135,6 +136,30 @@ def holdout_job(raw: DataFrame, out: str, in_sample: bool = False,
     return _write(report, f"{out}/report")
 
 
+def bias_baseline_job(raw: DataFrame, out: str, penalty: float = 10.0) -> DataFrame:
+    """Predict validation ratings from the mean and one bias per user and product; compare with the plain mean.
+
+    The biases are kept in ``out/user_biases`` and ``out/product_biases``. The
+    errors are null without train or without validation ratings.
+    """
+    labelled = materialize(_labelled(raw, out, splits.holdout), name="ratings")
+    mean, users, products = fit_biases(labelled.where(F.col("split") == "train"), penalty)
+    users, products = _write(users, f"{out}/user_biases"), _write(products, f"{out}/product_biases")
+    validation = labelled.where(F.col("split") == "validation")
+    error = F.col("prediction") - F.col("rating")
+    errors = predict_from_biases(validation, mean, users, products).agg(
+        F.count(F.lit(1)).alias("n_validation"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.when(F.lit(mean is not None), F.stddev_pop("rating")).alias("baseline_rmse"),
+    )
+    n_train = labelled.where(F.col("split") == "train").count()
+    return _write(errors.select(
+        F.lit(n_train).cast("bigint").alias("n_train"), "n_validation", "mae", "rmse", "baseline_rmse",
+        evaluation.improvement_pct(F.col("rmse"), F.col("baseline_rmse")).alias("improvement_pct"),
+    ), f"{out}/report")
+
+
 def tuned_job(raw: DataFrame, out: str, candidates=None, blocks: int = recommend.DEFAULT_BLOCKS) -> DataFrame:
     """Choose the best of the ALS grid on validation, then report it on test.
 
@@ -216,6 +241,11 @@ def review_quarantine_job(raw: DataFrame, out: str) -> DataFrame:
     return _write(reviews.review_quarantine(raw), f"{out}/quarantine")
 
 
+def column_profile_job(raw: DataFrame, out: str) -> DataFrame:
+    """Write what each column of the flat reviews holds and lacks; return that table."""
+    return _write(reviews.column_profile(raw), f"{out}/profile")
+
+
 def review_blocks_job(lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Dump lines to records; lines without a colon go to ``out/quarantine``.
 

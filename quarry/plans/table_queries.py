@@ -142,6 +142,10 @@ def review_quarantine(spark, folder):
     return jobs.review_quarantine_job(_flat(spark, folder), scratch_path(spark, "review-quarantine"))
 
 
+def review_column_profile(spark, folder):
+    return jobs.column_profile_job(_flat(spark, folder), scratch_path(spark, "column-profile"))
+
+
 def rating_triples(spark, folder):
     return jobs.rating_triples_job(_flat(spark, folder), scratch_path(spark, "rating-triples"))
 
@@ -363,6 +367,10 @@ def als_grid_search(spark, folder):
     return metrics
 
 
+def bias_baseline_report(spark, folder):
+    return jobs.bias_baseline_job(_flat(spark, folder), scratch_path(spark, "bias-baseline"))
+
+
 def als_holdout_report(spark, folder):
     return jobs.holdout_job(_flat(spark, folder), scratch_path(spark, "als-holdout"))
 
@@ -502,6 +510,12 @@ def fasta_flatten(spark, folder):
     return flatten_job(read_table(spark, folder, "fasta_lines"), scratch_path(spark, "fasta-flatten"))
 
 
+def fasta_organism_report(spark, folder):
+    from quarry.plans.fasta_jobs import organism_job
+
+    return organism_job(read_table(spark, folder, "fasta_lines"), scratch_path(spark, "fasta-organisms"))
+
+
 def fasta_composition_job(spark, folder):
     from quarry.plans.fasta_jobs import composition_job
 

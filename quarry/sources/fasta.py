@@ -21,6 +21,25 @@ def fasta_entries(lines: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> Dat
     white space removed; every residue, case and symbol is kept. Lines before
     a file's first header are ignored. ``entry_no`` is 0-based per file.
     """
+    piece = F.struct("line_no", "piece")
+    return _entry_lines(lines, block_rows).groupBy("file", "entry_no").agg(
+        F.max("header").alias("header"),
+        F.array_join(
+            F.transform(F.array_sort(F.collect_list(F.when(F.col("piece").isNotNull(), piece))), lambda p: p["piece"]),
+            "",
+        ).alias("sequence"),
+    )
+
+
+def fasta_entry_sizes(lines: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """``file, entry_no, header, residues`` of the entries of :func:`fasta_entries`, without joining their sequences."""
+    return _entry_lines(lines, block_rows).groupBy("file", "entry_no").agg(
+        F.max("header").alias("header"), F.coalesce(F.sum(F.length("piece")), F.lit(0)).alias("residues")
+    )
+
+
+def _entry_lines(lines: DataFrame, block_rows: int) -> DataFrame:
+    """Lines with the number of their entry, and either its ``header`` or a ``piece`` of its sequence."""
     is_header = F.col("line").startswith(">")
     marked = lines.select("file", "line_no", "line", is_header.alias("_hdr"))
     scanned = running_totals(
@@ -29,13 +48,10 @@ def fasta_entries(lines: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> Dat
     )
     body = scanned.where(F.col("_entries") > 0).withColumn("entry_no", F.col("_entries") - 1)
     header = F.regexp_replace(F.expr("substring(line, 2)"), _TRAILING_SPACE, "")
-    piece = F.struct(F.col("line_no"), F.regexp_replace("line", _ANY_SPACE, "").alias("piece"))
-    return body.groupBy("file", "entry_no").agg(
-        F.max(F.when(F.col("_hdr"), header)).alias("header"),
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.when(~F.col("_hdr"), piece))), lambda p: p["piece"]),
-            "",
-        ).alias("sequence"),
+    piece = F.regexp_replace("line", _ANY_SPACE, "")
+    return body.select(
+        "file", "entry_no", "line_no",
+        F.when(F.col("_hdr"), header).alias("header"), F.when(~F.col("_hdr"), piece).alias("piece"),
     )
 
 
