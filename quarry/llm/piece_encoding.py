@@ -228,14 +228,35 @@ class Encoder:
 
 def decode(ids: list[int], vocabulary: Vocabulary) -> str:
     """The text of a list of ids, without the space that stands before every text."""
-    parts = list(map(vocabulary.surfaces.__getitem__, ids))
+    return decode_lists(np.array(ids, dtype=np.int32), np.array([0, len(ids)]), vocabulary)[0]
+
+
+def decode_lists(values: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> list[str]:
+    """``decode`` for many lists, laid end to end in ``values`` and parted at ``offsets``."""
+    surfaces = pa.array(vocabulary.surfaces, pa.large_binary()).take(pa.array(values))
+    _, places, data = surfaces.buffers()
+    place = np.frombuffer(places, dtype=np.int64)[: len(values) + 1]
+    data = memoryview(data or b"")
+    filled, empty = np.diff(place) > 0, np.flatnonzero(np.diff(place) == 0)
+    # The first id with a text of its own decides whether the list starts with the space to leave out.
+    first = np.append(np.flatnonzero(filled), len(values))
+    first = first[np.searchsorted(first, offsets[:-1])]
+    spaced = np.array([s[:1] == b" " and i not in vocabulary.special for i, s in enumerate(vocabulary.surfaces)])
+    begins = place[offsets[:-1]]
+    inside = first < offsets[1:]
+    begins[inside] += spaced[values[first[inside]]]
     # Control ids have no text, but bytes on their two sides do not form a character.
-    cuts = [i for i, p in enumerate(parts) if not p]
-    first = next((i for i, p in enumerate(parts) if p), None)
-    if first is not None and parts[first][:1] == b" " and ids[first] not in vocabulary.special:
-        parts[first] = parts[first][1:]
-    runs = map(slice, [0, *cuts], [*cuts, len(parts)])
-    return "".join([b"".join(parts[r]).decode("utf-8", "each_byte") for r in runs])
+    cuts = np.searchsorted(empty, offsets).tolist()
+    stops, ends = place[empty].tolist(), place[offsets[1:]].tolist()
+    texts = []
+    for begin, end, a, b in zip(begins.tolist(), ends, cuts, cuts[1:], strict=False):
+        parts = []
+        for stop in [*stops[a:b], end]:
+            if stop > begin:
+                parts.append(str(data[begin:stop], "utf-8", "each_byte"))
+                begin = stop
+        texts.append("".join(parts))
+    return texts
 
 
 def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -267,8 +288,7 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def work(batches):
         for batch in batches:
             ids = batch.column("ids")
-            values, ends = ids.values.to_numpy(), ids.offsets.tolist()
-            texts = [decode(values[a:b].tolist(), shared.value) for a, b in zip(ends, ends[1:], strict=False)]
+            texts = decode_lists(ids.values.to_numpy(), ids.offsets.to_numpy(), shared.value)
             columns = [batch.column("doc_id"), ids, pa.array(texts, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "text"])
 
