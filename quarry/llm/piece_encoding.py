@@ -16,6 +16,7 @@ from __future__ import annotations
 import codecs
 import os
 import re
+import string
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 from itertools import chain
@@ -92,12 +93,25 @@ def merge(text: str, scores: dict[str, float]) -> list[str]:
 
 
 def chunk_pattern(pieces: list[str]) -> re.Pattern:
-    """Cuts a text where no piece reaches across: before words, and around characters that only stand alone."""
+    """Cuts a text where no piece reaches across.
+
+    Such places are before words, around characters that only stand alone, and
+    between marks and other characters, except those that share a piece with a
+    mark.
+    """
     if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces):
         return re.compile(".+", re.DOTALL)
     joined = set(chain.from_iterable(p for p in pieces if len(p) > 1)) | {SPACE}
     alone = "".join(re.escape(c) for c in map(chr, range(128)) if c not in joined)
-    return re.compile(f"[{alone}]|{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" if alone else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+    cuts = [f"[{alone}]"] if alone else []
+    marks = "".join(re.escape(c) for c in string.punctuation if c in joined)
+    if marks:
+        neighbours = re.compile(f"(?=([^{SPACE}{marks}])[{marks}]|[{marks}]([^{SPACE}{marks}]))")
+        found = set(chain.from_iterable(chain.from_iterable(map(neighbours.findall, pieces))))
+        mixed = "".join(map(re.escape, sorted(found)))
+        apart = f"(?![{mixed}])" if mixed else ""
+        cuts += [f"{SPACE}*[^{SPACE}{alone}{marks}{mixed}]++{apart}", f"{SPACE}*[{marks}]++{apart}"]
+    return re.compile("|".join([*cuts, f"{SPACE}*[^{SPACE}{alone}]+", f"{SPACE}+"]))
 
 
 class Encoder:
