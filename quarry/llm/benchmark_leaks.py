@@ -3,7 +3,8 @@
 Texts are reduced to templates: numbers, names and units become typed
 placeholders, one for each value however many words it has. Windows of template words are hashed and joined with those of
 the benchmark. Matches that lie at one distance from an item's start are taken
-together; they count if they cover enough of the item and every value of the
+together, and also those at neighbouring distances, as a word put in or left
+out moves all that follows; they count if they cover enough of the item and every value of the
 item in the matched windows is replaced by one value throughout. Items that
 are too short for a window, or hold too many values, are looked for as a whole.
 """
@@ -24,6 +25,8 @@ from quarry.sources.tables import read_table
 WINDOW, LITERAL_WORDS = 8, 5
 #: Share of an item's windows that a document must hold.
 COVERAGE = 0.5
+#: Words by which parts of an item may have moved against each other.
+MOVED = 4
 
 UNITS = (
     "mm cm m km in ft yd mi g kg mg lb oz l ml s ms min h mph kph pm am "
@@ -177,7 +180,8 @@ def windows_table(rows: DataFrame, wanted=None, lengths: tuple[list[int], list[i
 def find_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """Pairs ``doc_id``, ``item_id`` where a document holds a benchmark item.
 
-    ``coverage`` is the share of the item's windows found in place, and
+    ``coverage`` is the share of the item's windows found in place, give or
+    take MOVED words, and
     ``changed`` tells whether numbers, names or units differ. Items without a
     usable window match where all their words follow each other, however few
     they are. Texts without words match nothing; rows without an id are left
@@ -198,9 +202,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float = COV
     )
     sizes = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("position").alias("windows"))
     values = F.arrays_zip("item_slots", "slots")
+    shift = F.col("position") - F.col("item_position")
+    # Distances up to MOVED apart meet in one of two rows of overlapping ranges; single distances count on their own too.
+    ranges = [F.floor((shift + moved) / (2 * MOVED)).cast("int") for moved in (0, MOVED)]
+    places = F.array(*[F.struct(F.lit(i).alias("kind"), p.alias("place")) for i, p in enumerate([shift, *ranges])])
     placed = (
         held.join(own, "window")
-        .groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("position") - F.col("item_position")).alias("shift"))
+        .withColumn("place", F.explode(places))
+        .groupBy(F.col("id").alias("doc_id"), "item_id", "place")
         .agg(
             F.count_distinct("item_position").alias("found"),
             F.array_distinct(F.flatten(F.collect_set(values))).alias("values"),
