@@ -118,8 +118,9 @@ def co_reviewed(ratings: DataFrame, k: int = 10, many: int = MANY_PRODUCTS) -> D
     return _ranked(direct.unionByName(compared), "other_product_id", k).select("product_id", "rank", *columns[1:])
 
 
-#: Hash tables of the factor index, products per bucket aimed at, and vectors that the cuts are fitted on.
-TABLES, BUCKET_PRODUCTS, FIT_ROWS = 12, 2_000, 10_000
+#: Trees of the factor index, products per cell aimed at, and vectors that the cuts are fitted on.
+TABLES, BUCKET_PRODUCTS, FIT_ROWS = 12, 2_000, 50_000
+_ROWS_AT_ONCE = 512
 
 
 def _unit_vectors(features: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -131,12 +132,15 @@ def _unit_vectors(features: pa.ChunkedArray | pa.Array) -> np.ndarray:
 def similar_by_factors(products: DataFrame, k: int = 10, tables: int = TABLES, bucket_products: int = BUCKET_PRODUCTS) -> DataFrame:
     """For each product, the k products with the most similar factors by cosine.
 
-    ``products`` has ``id`` and ``features``. Products meet where they fall on
-    the same side of several random planes in one of ``tables`` tables. The
-    planes are moved to the middle of at most about FIT_ROWS sampled vectors,
-    since factors of one model point in similar directions. Every product is
-    indexed, and large buckets are compared block by block. Products without
-    any non-zero factor are left out.
+    ``products`` has ``id`` and ``features``. Each of ``tables`` trees halves
+    the products again and again by their side of a random plane, and those
+    that end in the same cell are compared. The planes are moved to the middle
+    of what a cell holds of at most about FIT_ROWS sampled vectors, so cells
+    stay about equal however the factors crowd. A cell can only be much larger
+    if planes do not part its products, as they point the same way; it is cut
+    into pieces that are compared each on its own. So the work grows with the
+    number of products. Every product is indexed. Products without any
+    non-zero factor are left out.
     """
     spark = products.sparkSession
     products = products.where(F.exists("features", lambda x: x != 0)).select(F.col("id").alias("product_id"), "features")
@@ -145,32 +149,49 @@ def similar_by_factors(products: DataFrame, k: int = 10, tables: int = TABLES, b
     if total < 2:
         return empty
     sample = products.where(F.pmod(F.xxhash64("product_id"), F.lit(1 << 20)) < F.lit(int(FIT_ROWS / total * (1 << 20)) + 1))
-    fitted = [r["features"] for r in sample.limit(2 * FIT_ROWS).toLocalIterator()] or [products.first()["features"]]
-    fitted = np.array(fitted, dtype=np.float64)
-    fitted /= np.linalg.norm(fitted, axis=1, keepdims=True)
+    fitted = sample.select("features").limit(2 * FIT_ROWS).toArrow()
+    fitted = _unit_vectors((fitted if len(fitted) else products.select("features").limit(1).toArrow())["features"])
     bits = max(0, int(np.ceil(np.log2(total / bucket_products))))
     tables = tables if bits else 1
-    planes = np.random.default_rng(7).normal(size=(fitted.shape[1], tables * bits))
-    middle = np.median(fitted @ planes, axis=0)
+    planes = np.random.default_rng(7).normal(size=(tables, bits, fitted.shape[1]))
+    # By table, and by cell in the order in which they are cut.
+    middle = np.zeros((tables, 1 << bits))
+    for table in range(tables):
+        cell = np.ones(len(fitted), dtype=np.int64)
+        for plane in planes[table]:
+            side = fitted @ plane
+            order = np.lexsort((side, cell))
+            cells, start, size = np.unique(cell[order], return_index=True, return_counts=True)
+            middle[table, cells] = side[order][start + (size - 1) // 2]
+            cell = 2 * cell + (side > middle[table, cell])
 
     def place(batches):
         for batch in batches:
-            side = (_unit_vectors(batch.column("features")) @ planes > middle).reshape(batch.num_rows, tables, bits)
-            bucket = (side @ (1 << np.arange(bits))).astype(np.int64) * tables + np.arange(tables)
+            vectors = _unit_vectors(batch.column("features"))
+            cell = np.ones((batch.num_rows, tables), dtype=np.int64)
+            for table in range(tables):
+                for plane in planes[table]:
+                    cell[:, table] = 2 * cell[:, table] + (vectors @ plane > middle[table, cell[:, table]])
+            bucket = cell * tables + np.arange(tables)
             at = pa.array(np.repeat(np.arange(batch.num_rows), tables))
             columns = [batch.column("product_id").take(at), batch.column("features").take(at), pa.array(bucket.ravel())]
             yield pa.RecordBatch.from_arrays(columns, ["product_id", "features", "bucket"])
 
     def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("product_id")
         ids, vectors = rows["product_id"].to_numpy(), _unit_vectors(rows["features"])
-        cosine = vectors @ vectors.T
-        i, j = _best(cosine.copy(), rows["block"].to_numpy(), k)
-        return pa.table({"product_id": ids[i], "similar_product_id": ids[j], "similarity": np.clip(cosine[i, j], -1, 1)})
+        wanted, found = min(k, len(ids) - 1), []
+        for start in range(0, len(ids) if wanted else 0, _ROWS_AT_ONCE):
+            cosine = vectors[start : start + _ROWS_AT_ONCE] @ vectors.T
+            own = np.arange(len(cosine))
+            cosine[own, start + own] = -np.inf
+            i, j = np.repeat(own, wanted), np.argpartition(-cosine, wanted - 1, axis=1)[:, :wanted].ravel()
+            found.append((ids[start + i], ids[j], np.clip(cosine[i, j], -1, 1)))
+        columns = [np.concatenate(c) for c in zip(*found)] or [ids[:0], ids[:0], np.zeros(0)]
+        return pa.table(dict(zip(("product_id", "similar_product_id", "similarity"), columns)))
 
     placed = materialize(products.mapInArrow(place, "product_id int, features array<float>, bucket long"), name="buckets")
-    blocks = placed.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / (2 * BLOCK_PRODUCTS)).alias("blocks"))
-    facing = _facing_blocks(placed.join(materialize(blocks, name="bucket-blocks"), "bucket"), "product_id")
-    found = facing.groupBy("bucket", "low", "high").applyInArrow(compare, "product_id int, similar_product_id int, similarity double")
+    pieces = placed.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / (3 * BLOCK_PRODUCTS)).alias("pieces"))
+    pieces = placed.join(materialize(pieces, name="bucket-pieces"), "bucket").withColumn("piece", _block_of(F.col("product_id"), F.col("pieces")))
+    found = pieces.groupBy("bucket", "piece").applyInArrow(compare, "product_id int, similar_product_id int, similarity double")
     found = found.groupBy("product_id", "similar_product_id").agg(F.max("similarity").alias("similarity"))
     return _ranked(found, "similar_product_id", k).select("product_id", "rank", "similar_product_id", "similarity")
