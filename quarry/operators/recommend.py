@@ -6,7 +6,6 @@ import itertools
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numbers import exact_sum
 from quarry.operators.evaluation import prediction_errors
+from quarry.operators.top_products import best_products, placed
 from quarry.session import checkpoint_dir, materialize
 
 DEFAULT_SEED = 42
@@ -113,39 +113,9 @@ def grid_search(train: DataFrame, validation: DataFrame, candidates: Sequence[Al
 def top_products_per_user(model: ALSModel, train: DataFrame, k: int = 10) -> DataFrame:
     """For each training user, the k best-scoring training products the user has not rated.
 
-    Equal scores are listed by product id. Spark ML's blocked top-k scores
-    every (user, product) pair of a block with a bounded heap. To leave out
-    rated products exactly, users are grouped into tiers by the number r of
-    products they rated (powers of 8), and each tier asks for one more than
-    k + (largest r in the tier) items, then drops rated ones. Users whose k-th
-    product scores like the last one fetched ask again for four times as many,
-    as further products may tie with it.
+    Equal scores are listed by product id.
     """
-    rated = train.select("user_id", "product_id").distinct()
-    per_user = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_r"))
-    # Tiers by powers of 8: few top-k passes, and no user asks for more than
-    # k + 8 x (its own rated count) items.
-    tiered = per_user.withColumn("_tier", F.floor(F.log(8.0, F.col("_r"))).cast("int"))
-    tiers = tiered.groupBy("_tier").agg(F.max("_r").alias("_max_r")).collect()
-    parts = [train.sparkSession.createDataFrame([], "user_id int, rank int, product_id int, score float")]
-    n_products = model.itemFactors.count()
-    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("product_id").asc())
-    for row in tiers:
-        users = tiered.where(F.col("_tier") == row["_tier"]).select("user_id")
-        wanted = k + int(row["_max_r"]) + 1
-        while True:
-            recs = model.recommendForUserSubset(users, min(wanted, n_products))
-            flat = recs.select("user_id", F.explode("recommendations").alias("_r"), F.array_min("recommendations.rating").alias("_last"))
-            flat = flat.select("user_id", F.col("_r.product_id").alias("product_id"), F.col("_r.rating").alias("score"), "_last")
-            ranked = flat.join(rated, ["user_id", "product_id"], "left_anti").withColumn("rank", F.row_number().over(order))
-            ranked = materialize(ranked.where(F.col("rank") <= k), name="recommendations")
-            open_ = ranked.where((F.col("rank") == k) & (F.col("score") <= F.col("_last"))).select("user_id")
-            if wanted >= n_products or open_.isEmpty():
-                parts.append(ranked.select("user_id", "rank", "product_id", "score"))
-                break
-            parts.append(ranked.join(open_, "user_id", "left_anti").select("user_id", "rank", "product_id", "score"))
-            users, wanted = open_, 4 * wanted
-    return reduce(DataFrame.unionByName, parts)
+    return materialize(best_products(model.userFactors, model.itemFactors, train, k), name="recommendations")
 
 
 def features_of_new_users(products: DataFrame, ratings: DataFrame, reg_param: float = 0.1) -> DataFrame:
@@ -182,15 +152,6 @@ def features_of_new_users(products: DataFrame, ratings: DataFrame, reg_param: fl
     return sums.mapInPandas(solve, "id int, features array<float>, known_ratings bigint")
 
 
-def with_users(model: ALSModel, users: DataFrame) -> ALSModel:
-    """A model with the product factors of ``model`` and other users: ``(id, features)``."""
-    jvm = model._java_obj
-    other = users.sparkSession._jvm.org.apache.spark.ml.recommendation.ALSModel(
-        f"{model.uid}-users", model.rank, users.select("id", "features")._jdf, jvm.itemFactors()
-    )
-    return ALSModel(jvm.copyValues(other, jvm.extractParamMap()))
-
-
 def recommend_to_new_users(model: ALSModel, ratings: DataFrame, k: int = 10, reg_param: float = 0.1) -> DataFrame:
     """The k best products for users whom the model does not know, from their few ``ratings``.
 
@@ -200,24 +161,15 @@ def recommend_to_new_users(model: ALSModel, ratings: DataFrame, k: int = 10, reg
     """
     users = materialize(features_of_new_users(model.itemFactors, ratings, reg_param), name="new-users")
     known = ratings.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-    lists = top_products_per_user(with_users(model, users), known, k)
+    lists = best_products(users, model.itemFactors, known, k)
     counts = users.select(F.col("id").alias("user_id"), "known_ratings")
     return lists.join(counts, "user_id").select("user_id", "rank", "known_ratings", "product_id", "score")
 
 
 def popular_ranks(train: DataFrame) -> DataFrame:
-    """``(product_id, place)``: products by their number of ratings, the smaller id first among equals, from 1.
-
-    Products are spread by range and numbered inside each partition; a table
-    with one row per partition carries the numbers on.
-    """
+    """``(product_id, place)``: products by their number of ratings, the smaller id first among equals, from 1."""
     counts = train.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    ranged = counts.repartitionByRange(F.desc("n"), F.asc("product_id")).withColumn("part", F.spark_partition_id())
-    ranged = materialize(ranged, name="popular")
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = ranged.groupBy("part").agg(F.count(F.lit(1)).alias("size")).select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
-    own = Window.partitionBy("part").orderBy(F.desc("n"), "product_id")
-    return ranged.join(offsets, "part").select("product_id", (F.row_number().over(own) + F.col("offset")).alias("place"))
+    return placed(counts, F.desc("n"), F.asc("product_id")).select("product_id", "place")
 
 
 def recommendation_hits(labelled: DataFrame, lists: DataFrame, k: int = 10) -> DataFrame:
