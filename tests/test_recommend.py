@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from quarry.operators import evaluation, recommend
+from quarry.operators import evaluation, recommend, top_products
 from quarry.operators.recommend import AlsSettings
 
 
@@ -134,3 +134,21 @@ def test_new_users_get_the_direct_solution(spark):
         assert [(rank, n, p) for rank, n, p, _ in lists] == [(i + 1, len(known), p) for i, (_, p) in enumerate(scores)]
         assert np.allclose([s for *_, s in lists], [-s for s, _ in scores], atol=1e-4)
     assert recommend.recommend_to_new_users(model, ratings.limit(0)).count() == 0
+
+
+def test_top_products_over_many_shelves_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(top_products, "SHELF_PRODUCTS", 40)
+    monkeypatch.setattr(top_products, "SHELF_USERS", 7)
+    # Made-up factors; user 0 rated all but three products, and products 300 to 329 are alike.
+    rng = np.random.default_rng(4)
+    items = np.concatenate([rng.normal(size=(300, 4)) + 0.5, np.ones((30, 4))]).astype(np.float32)
+    users = (rng.normal(size=(50, 4)) + 0.3).astype(np.float32)
+    rated = {(0, p) for p in range(327)} | {(u, int(p)) for u in range(1, 50) for p in rng.integers(0, 330, u)}
+    tables = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id int, features array<float>") for x in (users, items)]
+    got = top_products.best_products(*tables, spark.createDataFrame([*rated], "user_id int, product_id int"), k=5)
+    lists = {}
+    for r in got.orderBy("user_id", "rank").collect():
+        lists.setdefault(r["user_id"], []).append(r["product_id"])
+    scores = np.einsum("ud,pd->up", users, items, dtype=np.float64).astype(np.float32)
+    for u in range(50):
+        assert lists[u] == sorted((p for p in range(330) if (u, p) not in rated), key=lambda p: (-scores[u, p], p))[:5]
