@@ -20,12 +20,13 @@ TOLERANCE = 1e-22
 
 def _through_users(pairs: DataFrame, users: DataFrame, products: DataFrame, value: str) -> DataFrame:
     """``(product_id, back)``: each product's sum over its ratings of what its users get from all products' ``value``."""
-    sums = pairs.join(products.select("product_id", value), "product_id").groupBy("user_id").agg(
+    # Merged, as a broadcast would send these tables through the Spark driver in every step.
+    sums = pairs.join(products.select("product_id", value).hint("merge"), "product_id").groupBy("user_id").agg(
         F.sum(F.col(value) * F.col("n")).alias("_sum")
     )
     # Written, so that adaptive execution can split the rows of a very active user in the next join.
-    shares = materialize(users.join(sums, "user_id").select("user_id", (F.col("_sum") / F.col("weight")).alias("_share")))
-    back = pairs.join(shares, "user_id").groupBy("product_id").agg(F.sum(F.col("_share") * F.col("n")).alias("back"))
+    shares = materialize(users.join(sums.hint("merge"), "user_id").select("user_id", (F.col("_sum") / F.col("weight")).alias("_share")))
+    back = pairs.join(shares.hint("merge"), "user_id").groupBy("product_id").agg(F.sum(F.col("_share") * F.col("n")).alias("back"))
     written = materialize(back)
     discard(shares)
     return written
@@ -63,7 +64,7 @@ def fit_biases(train: DataFrame, penalty: float = 10.0, max_steps: int = 200) ->
             break
         back = _through_users(pairs, users, state, "direction")
         image = F.col("weight") * F.col("direction") - F.col("back")
-        moved = state.join(back, "product_id").withColumn("image", image)
+        moved = state.join(back.hint("merge"), "product_id").withColumn("image", image)
         step = left / moved.agg(F.sum(F.col("direction") * F.col("image"))).first()[0]
         moved = moved.withColumn("bias", F.col("bias") + F.lit(step) * F.col("direction"))
         moved = moved.withColumn("rest", F.col("rest") - F.lit(step) * F.col("image"))
