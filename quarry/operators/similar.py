@@ -178,13 +178,19 @@ def similar_by_factors(products: DataFrame, k: int = 10, tables: int = TABLES, b
             yield pa.RecordBatch.from_arrays(columns, ["product_id", "features", "bucket"])
 
     def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("product_id")
         ids, vectors = rows["product_id"].to_numpy(), _unit_vectors(rows["features"])
         wanted, found = min(k, len(ids) - 1), []
         for start in range(0, len(ids) if wanted else 0, _ROWS_AT_ONCE):
             cosine = vectors[start : start + _ROWS_AT_ONCE] @ vectors.T
             own = np.arange(len(cosine))
             cosine[own, start + own] = -np.inf
-            i, j = np.repeat(own, wanted), np.argpartition(-cosine, wanted - 1, axis=1)[:, :wanted].ravel()
+            least = np.partition(cosine, -wanted, axis=1)[:, -wanted]
+            i, j = np.divmod(np.flatnonzero(cosine >= least[:, None]), len(ids))
+            # The first of equals.
+            order = np.lexsort((j, -cosine[i, j], i))
+            order = order[np.arange(len(i)) - np.searchsorted(i, i) < wanted]
+            i, j = i[order], j[order]
             found.append((ids[start + i], ids[j], np.clip(cosine[i, j], -1, 1)))
         columns = [np.concatenate(c) for c in zip(*found)] or [ids[:0], ids[:0], np.zeros(0)]
         return pa.table(dict(zip(("product_id", "similar_product_id", "similarity"), columns)))

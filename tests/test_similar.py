@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from quarry.operators import recommend, similar
+from quarry.session import materialize
 
 
 def brute_force(rated, k):
@@ -84,3 +85,20 @@ def test_hits_match_lists_built_for_every_user(spark):
     hits = len(targets & set(lists))
     assert tuple(got) == (len({u for u, _ in targets}), len(targets), hits, in_popular, hits / len(targets), in_popular / len(targets))
     assert tuple(recommend.recommendation_hits(labelled.limit(0), labelled.limit(0)).first()) == (0, 0, 0, 0, None, None)
+
+
+def test_crowded_factors_fill_cells_about_equally(spark, monkeypatch):
+    # Made-up factors that lie almost on one line, so all planes part them alike.
+    rng = np.random.default_rng(6)
+    vectors = np.ones((4_000, 6)) + rng.normal(size=(4_000, 1)) * np.linspace(-0.5, 0.5, 6) + rng.normal(size=(4_000, 6)) * 0.001
+    tables = {}
+
+    def kept(df, name):
+        tables[name] = materialize(df, name=name)
+        return tables[name]
+
+    monkeypatch.setattr(similar, "materialize", kept)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id int, features array<float>")
+    similar.similar_by_factors(df, 3, tables=2, bucket_products=250)
+    sizes = [r["count"] for r in tables["buckets"].groupBy("bucket").count().collect()]
+    assert sum(sizes) == 2 * 4_000 and max(sizes) <= 2 * 250
