@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 
 from quarry.functions.checks import REVIEW_CELLS
+from quarry.operators import biases
 from quarry.operators.biases import fit_biases, predict_from_biases
 from quarry.operators.reviews import column_profile
 from quarry.plans import jobs
 from quarry.plans.fasta_jobs import organism_job
+from quarry.session import materialize
 
 RATING = "user_id int, product_id int, rating double"
 
@@ -66,3 +68,19 @@ def test_organisms(spark, tmp_folder):
     df = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "file string, line_no long, line string")
     got = {r["organism"]: tuple(r)[1:] for r in organism_job(df, f"{tmp_folder}/out").collect()}
     assert got == {"Some mouse": (2, 1, 1, 5, 2.5), None: (1, 0, 0, 2, 2.0), "": (1, 1, 0, 1, 1.0)}
+
+
+def test_steps_of_the_bias_fit_broadcast_nothing(spark, monkeypatch):
+    plans = []
+
+    def kept(df, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, **options)
+
+    monkeypatch.setattr(biases, "materialize", kept)
+    pairs = materialize(spark.createDataFrame([(1, 1, 1), (1, 2, 3), (2, 2, 1)], "user_id int, product_id int, n long"))
+    users = materialize(spark.createDataFrame([(1, 4.0), (2, 1.0)], "user_id int, weight double"))
+    products = materialize(spark.createDataFrame([(1, 1.0), (2, 2.0)], "product_id int, direction double"))
+    back = biases._through_users(pairs, users, products, "direction")
+    assert {r["product_id"]: r["back"] for r in back.collect()} == {1: 7 / 4, 2: 3 * 7 / 4 + 2}
+    assert len(plans) == 2 and not any("Broadcast" in p for p in plans)
