@@ -152,3 +152,12 @@ def test_top_products_over_many_shelves_match_brute_force(spark, monkeypatch):
     scores = np.einsum("ud,pd->up", users, items, dtype=np.float64).astype(np.float32)
     for u in range(50):
         assert lists[u] == sorted((p for p in range(330) if (u, p) not in rated), key=lambda p: (-scores[u, p], p))[:5]
+
+
+def test_new_users_get_the_same_lists_over_several_shelves(spark, monkeypatch):
+    model = recommend.fit_als(planted(spark), AlsSettings(rank=4, reg_param=0.1, max_iter=5), blocks=3)
+    ratings = spark.createDataFrame([(100 + i, (7 * i + j) % 30, 1.0 + (i + j) % 5) for i in range(12) for j in range(i + 1)],
+                                    "user_id int, product_id int, rating double")
+    whole = sorted(recommend.recommend_to_new_users(model, ratings, k=4).collect())
+    monkeypatch.setattr(top_products, "SHELF_PRODUCTS", 9)
+    assert len(whole) == 12 * 4 and sorted(recommend.recommend_to_new_users(model, ratings, k=4).collect()) == whole
