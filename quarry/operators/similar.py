@@ -1,8 +1,8 @@
 """Lists of similar products, by the users they share and by their factors.
 
-Both compare products in blocks of bounded size with matrix products inside
-Spark tasks, so neither a very active user nor a crowded group of products
-ever becomes one task's work or a row per pair.
+Both compare blocks of bounded size with matrix products inside Spark tasks, so
+neither a very active user nor a crowded group of products ever becomes one
+task's work or a row per pair.
 """
 
 from __future__ import annotations
@@ -14,108 +14,142 @@ from pyspark.sql import functions as F
 
 from quarry.session import materialize
 
-#: Products compared with each other at once; a comparison holds at most two such blocks.
+#: Products or groups of them compared with each other at once; a comparison holds at most two such blocks.
 BLOCK_PRODUCTS = 1_000
-#: Users who rated more products than this are compared in blocks instead of by pairs of their products.
+#: Users who rated more products than this are compared by groups of products instead of by pairs of their products.
 MANY_PRODUCTS = 200
-_USERS_AT_ONCE = 4_096
+_USERS_AT_ONCE, _PAIRS_AT_ONCE = 4_096, 1_000_000
 
 
 def _block_of(product: Column, blocks: Column) -> Column:
     return F.pmod(F.xxhash64(product), blocks)
 
 
-def _facing_blocks(rows: DataFrame, product: str) -> DataFrame:
+def _facing_blocks(rows: DataFrame, key: str) -> DataFrame:
     """Repeat rows with their number of ``blocks`` for every pair ``low``, ``high`` of blocks that they take part in."""
-    rows = rows.withColumn("block", _block_of(F.col(product), F.col("blocks")))
+    rows = rows.withColumn("block", _block_of(F.col(key), F.col("blocks")))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     return rows.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other", "blocks")
 
 
-def _best(value: np.ndarray, block: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of the k largest values of each row, the first of equals.
-
-    Minus infinity means no value. Of two blocks, only pairs across them count;
-    pairs inside a block are compared where the block faces itself.
-    """
-    if block.min() != block.max():
-        value[block[:, None] == block[None, :]] = -np.inf
-    np.fill_diagonal(value, -np.inf)
-    order = np.argsort(-value, axis=1, kind="stable")[:, :k]
-    row, column = np.repeat(np.arange(len(value)), order.shape[1]), order.ravel()
-    real = np.isfinite(value[row, column])
-    return row[real], column[real]
-
-
-def _ranked(rows: DataFrame, other: str, k: int) -> DataFrame:
-    order = Window.partitionBy("product_id").orderBy(F.desc("similarity"), other)
+def _ranked(rows: DataFrame, other: str, k: int, key: str = "product_id") -> DataFrame:
+    order = Window.partitionBy(key).orderBy(F.desc("similarity"), other)
     return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def _shared_users(k: int):
-    """Compare the very active users of a pair of blocks, add the pairs counted for all others, and rank."""
-
-    def work(products: pa.Table, counted: pa.Table) -> pa.Table:
-        products = products.sort_by("product_id")
-        ids, n_users = (products[c].to_numpy() for c in ("product_id", "n_users"))
-        lists = products["active"].combine_chunks()
-        row = np.repeat(np.arange(len(ids)), np.diff(lists.offsets.to_numpy()))
-        users, column = np.unique(lists.values.to_numpy(), return_inverse=True)
-        common = np.zeros((len(ids), len(ids)))
-        for start in range(0, len(users), _USERS_AT_ONCE):
-            own = (column >= start) & (column < start + _USERS_AT_ONCE)
-            rated = np.zeros((len(ids), _USERS_AT_ONCE), dtype=np.float32)
-            rated[row[own], column[own] - start] = 1
-            common += rated @ rated.T
-        a, b = (np.searchsorted(ids, counted[c].to_numpy()) for c in ("product_id", "other_product_id"))
-        common[a, b] += counted["common_users"].to_numpy()
-        similarity = common / (n_users[:, None] + n_users[None, :] - common)
-        similarity[common == 0] = -np.inf
-        i, j = _best(similarity, products["block"].to_numpy(), k)
-        return pa.table({"product_id": ids[i], "other_product_id": ids[j], "common_users": common[i, j].astype(np.int64),
-                         "similarity": similarity[i, j]})
+def _shared(groups: pa.Table, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Number of very active users that each group at ``a`` shares with each group at ``b``."""
+    lists = groups["active"].combine_chunks()
+    row = np.repeat(np.arange(len(groups)), np.diff(lists.offsets.to_numpy()))
+    users, column = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    common = np.zeros((len(a), len(b)))
+    for start in range(0, len(users), _USERS_AT_ONCE):
+        own = (column >= start) & (column < start + _USERS_AT_ONCE)
+        rated = np.zeros((len(groups), min(_USERS_AT_ONCE, len(users) - start)), dtype=np.float32)
+        rated[row[own], column[own] - start] = 1
+        common += rated[a] @ rated[b].T
+    return common
+
+
+def _nearest_groups(k: int):
+    """For each group of a pair of blocks, the k groups of the other block that are most similar by very active users."""
+
+    def work(groups: pa.Table) -> pa.Table:
+        groups = groups.sort_by("group")
+        ids, n_users, block = (groups[c].to_numpy() for c in ("group", "n_users", "block"))
+        low, high = (np.flatnonzero(block == groups[c][0].as_py()) for c in ("low", "high"))
+        found = [(ids[:0], ids[:0], np.zeros(0, np.int64), np.zeros(0))]
+        for a, b in [(low, high), (high, low)][: 1 + (groups["low"][0] != groups["high"][0])]:
+            if not len(a) or not len(b):
+                continue
+            common = _shared(groups, a, b)
+            similarity = common / (n_users[a][:, None] + n_users[b] - common)
+            wanted = min(k, len(b))
+            least = np.partition(similarity, -wanted, axis=1)[:, -wanted]
+            i, j = np.nonzero((similarity >= least[:, None]) & (common > 0))
+            # The first of equals.
+            order = np.lexsort((j, -similarity[i, j], i))
+            order = order[np.arange(len(i)) - np.searchsorted(i, i) < wanted]
+            i, j = i[order], j[order]
+            found.append((ids[a[i]], ids[b[j]], common[i, j].astype(np.int64), similarity[i, j]))
+        return pa.table(dict(zip(("group", "other_group", "common_users", "similarity"), map(np.concatenate, zip(*found)))))
 
     return work
 
 
+def _add_active(groups: pa.Table, pairs: pa.Table) -> pa.Table:
+    """Add the very active users that two products share to those counted for the pair."""
+    groups = groups.sort_by("group")
+    every = np.arange(len(groups))
+    a, b = (np.searchsorted(groups["group"].to_numpy(), pairs[c].to_numpy()) for c in ("group", "other_group"))
+    common = pairs["common_users"].to_numpy()
+    if len(pairs):
+        common = common + _shared(groups, every, every)[a, b].astype(np.int64)
+    n_users = groups["n_users"].to_numpy()
+    return pa.table({"product_id": pairs["product_id"], "other_product_id": pairs["other_product_id"], "common_users": common,
+                     "similarity": common / (n_users[a] + n_users[b] - common)})
+
+
 def co_reviewed(ratings: DataFrame, k: int = 10, many: int = MANY_PRODUCTS) -> DataFrame:
     """For each product, the k products that share most of their users with it.
 
     ``similarity`` is the number of users who rated both products over the
     number who rated either; ties go to the smaller id. Exact for all users:
     those with up to ``many`` products add a row per pair of their products,
-    which Spark counts. Those with more are lists on the products, compared
-    block by block.
+    which Spark counts. Products with the same users among the others, and as
+    many users in all, are one group: to products that share only such users
+    with them they are equally similar. So groups are compared, block by block,
+    and only the first k + 1 products of a group can be in the list of another.
     """
     rated = materialize(ratings.select("user_id", "product_id").distinct(), name="rated")
     per_user = materialize(rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), name="rated-per-user")
     marked = rated.join(per_user, "user_id")
     products = marked.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("n_users"), F.collect_list(F.when(F.col("n") > many, F.col("user_id"))).alias("active")
+        F.count(F.lit(1)).alias("n_users"), F.sort_array(F.collect_list(F.when(F.col("n") > many, F.col("user_id")))).alias("active")
     )
     products = materialize(products, name="products")
+    groups = products.where(F.size("active") > 0).groupBy("active", "n_users").agg(F.min("product_id").alias("group"))
+    groups = materialize(groups, name="product-groups")
+    sizes = products.join(groups, ["active", "n_users"], "left").select("product_id", "n_users", "group")
+    sizes = materialize(sizes, name="product-sizes")
 
     own = marked.where((F.col("n") > 1) & (F.col("n") <= many)).groupBy("user_id").agg(F.collect_list("product_id").alias("ps"))
     pairs = own.select("ps", F.explode("ps").alias("product_id")).select("product_id", F.explode("ps").alias("other_product_id"))
     pairs = pairs.where("product_id <> other_product_id").groupBy("product_id", "other_product_id").agg(F.count(F.lit(1)).alias("common_users"))
-    sizes = products.select("product_id", "n_users", (F.size("active") > 0).alias("has_active"))
     others = sizes.select(*(F.col(c).alias(f"other_{c}") for c in sizes.columns))
-    pairs = materialize(pairs, name="product-pairs").join(sizes, "product_id").join(others, "other_product_id")
-    in_blocks = F.col("has_active") & F.col("other_has_active")
+    pairs = materialize(pairs.join(sizes, "product_id").join(others, "other_product_id"), name="product-pairs")
+    in_groups = F.col("group").isNotNull() & F.col("other_group").isNotNull()
 
     union = F.col("n_users") + F.col("other_n_users") - F.col("common_users")
     columns = ["product_id", "other_product_id", "common_users", "similarity"]
-    direct = pairs.where(~in_blocks).withColumn("similarity", F.col("common_users") / union).select(columns)
-
-    active = products.where(F.size("active") > 0)
-    blocks = F.lit(max(1, -(-active.count() // BLOCK_PRODUCTS))).cast("long")
-    facing = _facing_blocks(active.withColumn("blocks", blocks), "product_id")
-    at = [_block_of(F.col(c), blocks) for c in ("product_id", "other_product_id")]
-    counted = pairs.where(in_blocks).select("product_id", "other_product_id", "common_users", F.least(*at).alias("low"), F.greatest(*at).alias("high"))
-    compared = facing.groupBy("low", "high").cogroup(counted.groupBy("low", "high")).applyInArrow(
-        _shared_users(k), "product_id int, other_product_id int, common_users long, similarity double"
+    direct = pairs.where(~in_groups).withColumn("similarity", F.col("common_users") / union).select(columns)
+
+    blocks = F.lit(max(1, -(-groups.count() // BLOCK_PRODUCTS))).cast("long")
+    facing = _facing_blocks(groups.withColumn("blocks", blocks), "group")
+    at = [_block_of(F.col(c), blocks) for c in ("group", "other_group")]
+    counted = pairs.where(in_groups).select(*columns[:3], "group", "other_group", F.least(*at).alias("low"), F.greatest(*at).alias("high"))
+    parts = counted.groupBy("low", "high").agg(F.ceil(F.count(F.lit(1)) / _PAIRS_AT_ONCE).alias("parts"))
+    parts = materialize(parts, name="pair-parts")
+    counted = counted.join(F.broadcast(parts), ["low", "high"]).withColumn("part", F.pmod(F.xxhash64("product_id", "other_product_id"), "parts")).drop("parts")
+    beside = facing.join(F.broadcast(parts), ["low", "high"]).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+    added = beside.groupBy("low", "high", "part").cogroup(counted.groupBy("low", "high", "part")).applyInArrow(
+        _add_active, "product_id int, other_product_id int, common_users long, similarity double"
     )
-    return _ranked(direct.unionByName(compared), "other_product_id", k).select("product_id", "rank", *columns[1:])
+    light = _ranked(direct.unionByName(added), "other_product_id", k).select(columns)
+
+    near = facing.groupBy("low", "high").applyInArrow(_nearest_groups(k + 1), "group int, other_group int, common_users long, similarity double")
+    near = _ranked(near, "other_group", k + 1, "group").drop("rank")
+    first = Window.partitionBy("group").orderBy("product_id")
+    members = sizes.where("group IS NOT NULL").select("group", "product_id")
+    few = members.withColumn("n", F.row_number().over(first)).where(F.col("n") <= k + 1)
+    near = near.join(few.select(F.col("group").alias("other_group"), F.col("product_id").alias("other_product_id")), "other_group")
+    near = materialize(_ranked(near, "other_product_id", k + 1, "group").drop("rank", "other_group"), name="near-groups")
+    by_group = members.join(near, "group").where("product_id <> other_product_id").select(columns)
+
+    # A pair in both has all its users only among the counted ones, where it is more similar.
+    best = light.unionByName(by_group).groupBy("product_id", "other_product_id").agg(F.max(F.struct("similarity", "common_users")).alias("m"))
+    best = best.select("product_id", "other_product_id", "m.common_users", "m.similarity")
+    return _ranked(best, "other_product_id", k).select("product_id", "rank", *columns[1:])
 
 
 #: Trees of the factor index, products per cell aimed at, and vectors that the cuts are fitted on.

@@ -30,6 +30,22 @@ def test_shared_users_match_brute_force(spark, monkeypatch, many):
     assert similar.co_reviewed(df.limit(0)).count() == 0
 
 
+def test_products_with_the_same_active_users_are_compared_as_one(spark, monkeypatch):
+    # Made-up ratings: two users rated nearly everything, most of which nobody else did.
+    rated = {(u, p) for u in (1, 2) for p in range(u, 600)} | {(u, p) for u in range(10, 40) for p in (u, u + 1, 599)}
+    facing, compared = similar._facing_blocks, []
+
+    def counting(rows, key):
+        compared.append(rows.count())
+        return facing(rows, key)
+
+    monkeypatch.setattr(similar, "_facing_blocks", counting)
+    monkeypatch.setattr(similar, "_PAIRS_AT_ONCE", 50)
+    got = {tuple(r) for r in similar.co_reviewed(spark.createDataFrame([*rated], "user_id int, product_id int"), k=5).collect()}
+    assert got == brute_force(rated, 5)
+    assert compared == [5]
+
+
 def test_factor_lists_reach_the_exact_ones(spark, monkeypatch):
     monkeypatch.setattr(similar, "BLOCK_PRODUCTS", 300)
     # Made-up factors: one common direction, groups of similar products, copies and a product without any.
