@@ -21,6 +21,7 @@ from quarry.session import discard, materialize
 _SEED_ROWS = "id bigint, size int, edits int, piece int, place int, seed bigint"
 #: Seeds that a task hands over at once.
 _ROWS_AT_ONCE = 200_000
+_TOO_FAR = 2**31 - 2
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -29,6 +30,11 @@ def allowed_edits(sequence: Column, percent: int) -> Column:
     return F.floor(F.length(sequence) * percent / 100).cast("int")
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows dealt over a fixed number of tasks: they are few bytes but much work, and would else end up in a few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _window_seeds(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """For each window, where the stretch with the smallest hash inside it starts, the first of equals, and that hash."""
     stretch = window // 2 + 1
@@ -67,7 +73,8 @@ def _seeds(table: DataFrame, key: str, window: int, percent: int) -> DataFrame:
             if parts:
                 yield pd.concat(parts)
 
-    return table.select(F.col(key).alias("id"), F.encode("sequence", "UTF-32").alias("characters")).mapInPandas(work, _SEED_ROWS)
+    rows = _spread(table.select(F.col(key).alias("id"), "sequence"), "id")
+    return rows.select("id", F.encode("sequence", "UTF-32").alias("characters")).mapInPandas(work, _SEED_ROWS)
 
 
 def _candidates(queries: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
@@ -112,8 +119,10 @@ def closest_entries(queries: DataFrame, entries: DataFrame, percent: int = 3) ->
     # Too short for any edit, a query has only equal matches.
     others = sought.where(F.col("match_line_id").isNull() & (allowed_edits(F.col("sequence"), percent) > 0)).drop("match_line_id")
     pairs = _candidates(others, known, percent).join(others.withColumnRenamed("sequence", "sought"), "query").join(known, "match_line_id")
-    pairs = pairs.withColumn("edits", allowed_edits(F.col("sought"), percent))
-    compared = pairs.select("digest", F.struct(F.expr("levenshtein(sought, sequence, edits)").alias("distance"), "match_line_id").alias("m"))
-    best = compared.where("m.distance >= 0").groupBy("digest").agg(F.min("m").alias("m"))
+    pairs = _spread(pairs, "query", "match_line_id").withColumn("edits", allowed_edits(F.col("sought"), percent))
+    # Too far is -1, here made the largest number. A filter on the distance would compute it twice, and before the pairs are dealt out.
+    distance = F.pmod(F.expr("levenshtein(sought, sequence, edits)"), F.lit(_TOO_FAR + 1))
+    compared = pairs.select("digest", F.struct(distance.alias("distance"), "match_line_id").alias("m"))
+    best = compared.groupBy("digest").agg(F.min("m").alias("m")).where(F.col("m.distance") < _TOO_FAR)
     best = materialize(equal.unionByName(best.select("digest", "m.match_line_id", "m.distance")), name="closest")
     return keyed.select("line_id", "digest").join(best, "digest").select("line_id", "match_line_id", "distance")

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from quarry.operators import closest
 from quarry.operators.closest import closest_entries
 
 
@@ -45,3 +46,22 @@ def test_matches_equal_brute_force(spark, percent):
     got = [tuple(r) for r in closest_entries(sought, entries, percent).collect()]
     assert len(got) == len(set(got)) and set(got) == expected and len(expected) > 40
     assert closest_entries(sought, entries.limit(0)).count() == closest_entries(sought.limit(0), entries).count() == 0
+
+
+def test_small_tables_are_compared_by_all_tasks(spark, monkeypatch):
+    # Made-up sequences, few enough to fit one task.
+    rng = random.Random(1)
+    entries = spark.createDataFrame([(i, "".join(rng.choices("ACDEFGHIKL", k=80))) for i in range(300)], "line_id bigint, sequence string")
+    keep, tasks = closest.materialize, {}
+
+    def watched(df, path=None, name="table"):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        tasks[name] = plan.count("REPARTITION_BY_NUM")
+        # Lines of a plan run from the last step to the first.
+        assert "levenshtein" not in plan.partition("REPARTITION_BY_NUM")[2]
+        return keep(df, path, name)
+
+    monkeypatch.setattr(closest, "materialize", watched)
+    sought = entries.selectExpr("line_id", "concat(substr(sequence, 1, 40), substr(sequence, 42)) AS sequence")
+    assert {tuple(r) for r in closest_entries(sought, entries).collect()} == {(i, i, 1) for i in range(300)}
+    assert tasks["seeds"] and tasks["candidates"] and tasks["closest"]
