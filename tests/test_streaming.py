@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from quarry.operators import words
 from quarry.streaming.aggregates import stream_product_means, stream_residue_counts, stream_word_counts
 from quarry.streaming.review_etl import run_incremental_etl
@@ -139,7 +141,14 @@ def test_stream_reads_a_table_of_part_files(spark, tmp_folder):
     assert got == {"w0": 3, "w1": 3, "w2": 3}
 
 
-def test_waiting_dump_files_are_numbered_by_name(spark, tmp_folder):
+@pytest.fixture()
+def nothing_cached(spark):
+    """Release what earlier tests left cached, such as the factors of fitted models, which Spark only frees some time later."""
+    for rdd in list(spark._jsc.getPersistentRDDs().values()):
+        rdd.unpersist()
+
+
+def test_waiting_dump_files_are_numbered_by_name(spark, tmp_folder, nothing_cached):
     # Made-up dump files whose modification times run against their names.
     src = f"{tmp_folder}/dump"
     for i, name in enumerate(["a!b.txt", "a b.txt", "c.txt"]):
