@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import itertools
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.numbers import exact_sum
 from quarry.operators.evaluation import prediction_errors
 from quarry.operators.top_products import best_products, placed
 from quarry.session import checkpoint_dir, materialize
@@ -21,6 +21,10 @@ DEFAULT_SEED = 42
 # User and item blocks of a fit. A fit's result depends on it, so it follows neither data nor cluster;
 # raise it so that a block's ratings and factors fit a task's memory.
 DEFAULT_BLOCKS = 10
+# Ratings whose terms are held at once, about 100 numbers each.
+_RATINGS_AT_ONCE = 4_096
+# Stands for a null user id while rows are sorted by user; smaller than any real one.
+_NO_USER = -(1 << 40)
 
 
 @dataclass(frozen=True)
@@ -123,33 +127,56 @@ def features_of_new_users(products: DataFrame, ratings: DataFrame, reg_param: fl
 
     ``products`` has ``(id, features)``. A user's features minimise the squared
     errors over their n ratings plus ``reg_param`` x n times their own squared
-    length, which is what a fit solves for each user. The sums of that equation
-    are exact, so they are built up across tasks in any order, and users with
-    equal ratings get equal features. Ratings of other products are left out,
-    and so are users with no other ratings.
+    length, which is what a fit solves for each user. A user's ratings are
+    added up in one fixed order, so users with equal ratings get equal
+    features. Ratings of other products are left out, and so are users with no
+    other ratings.
     """
     first = products.select(F.size("features")).first()
     if first is None:
         return products.sparkSession.createDataFrame([], "id int, features array<float>, known_ratings bigint")
     rank = first[0]
     upper = np.triu_indices(rank)
-    feature = [F.col("features")[i].cast("double") for i in range(rank)]
-    terms = [feature[i] * feature[j] for i, j in zip(*map(np.ndarray.tolist, upper))] + [F.col("rating") * f for f in feature]
-    sums = ratings.join(products.select(F.col("id").alias("product_id"), "features"), "product_id").groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("known_ratings"), F.array(*[exact_sum(t).cast("double") for t in terms]).alias("sums")
+    rated = ratings.join(products.select(F.col("id").alias("product_id"), "features"), "product_id")
+    rated = rated.select(
+        F.coalesce(F.col("user_id").cast("long"), F.lit(_NO_USER)).alias("user_id"), "product_id",
+        F.coalesce(F.col("rating").cast("double"), F.lit(0.0)).alias("rating"), "features",
     )
-
-    def solve(batches):
-        for batch in batches:
-            if len(batch):
-                known, totals = batch["known_ratings"].to_numpy(), np.stack(batch["sums"])
-                left = np.zeros((len(batch), rank, rank))
-                left[:, upper[0], upper[1]] = left[:, upper[1], upper[0]] = totals[:, :-rank]
-                left += reg_param * known[:, None, None] * np.eye(rank)
-                solved = np.linalg.solve(left, totals[:, -rank:, None])[:, :, 0]
-                yield batch[["user_id", "known_ratings"]].rename(columns={"user_id": "id"}).assign(features=list(solved.astype(np.float32)))
-
-    return sums.mapInPandas(solve, "id int, features array<float>, known_ratings bigint")
+    spark = products.sparkSession
+    # A fixed number of partitions: the rows are few bytes but much work.
+    dealt = rated.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "user_id")
+
+    def solved(ids: np.ndarray, totals: np.ndarray) -> pa.RecordBatch:
+        known = totals[:, 0]
+        left = np.zeros((len(ids), rank, rank))
+        left[:, upper[0], upper[1]] = left[:, upper[1], upper[0]] = totals[:, 1:-rank]
+        left += reg_param * known[:, None, None] * np.eye(rank)
+        features = np.linalg.solve(left, totals[:, -rank:, None])[:, :, 0].astype(np.float32)
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1) * rank, pa.int32()), pa.array(features.ravel()))
+        users = pa.array(ids, mask=ids == _NO_USER).cast(pa.int32())
+        return pa.RecordBatch.from_arrays([users, lists, pa.array(known.astype(np.int64))], ["id", "features", "known_ratings"])
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last user of a batch may go on in the next one.
+        ids, totals = np.zeros(0, np.int64), np.zeros((0, 1 + len(upper[0]) + rank))
+        for whole in batches:
+            for start in range(0, len(whole), _RATINGS_AT_ONCE):
+                batch = whole.slice(start, _RATINGS_AT_ONCE)
+                f = batch.column("features").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, rank)
+                rating = batch.column("rating").to_numpy(zero_copy_only=False)[:, None]
+                terms = np.concatenate([totals, np.concatenate([np.ones_like(rating), f[:, upper[0]] * f[:, upper[1]], rating * f], axis=1)])
+                ids, row = np.unique(np.concatenate([ids, batch.column("user_id").to_numpy()]), return_inverse=True)
+                width = terms.shape[1]
+                # Adds one row after the other, so that sums do not depend on where a batch ends.
+                totals = np.bincount((row[:, None] * width + np.arange(width)).ravel(), terms.ravel()).reshape(-1, width)
+                if len(ids) > 1:
+                    yield solved(ids[:-1], totals[:-1])
+                    ids, totals = ids[-1:], totals[-1:]
+        if len(ids):
+            yield solved(ids, totals)
+
+    ordered = dealt.sortWithinPartitions("user_id", "product_id", "rating")
+    return ordered.mapInArrow(solve, "id int, features array<float>, known_ratings bigint")
 
 
 def recommend_to_new_users(model: ALSModel, ratings: DataFrame, k: int = 10, reg_param: float = 0.1) -> DataFrame:

@@ -161,3 +161,20 @@ def test_new_users_get_the_same_lists_over_several_shelves(spark, monkeypatch):
     whole = sorted(recommend.recommend_to_new_users(model, ratings, k=4).collect())
     monkeypatch.setattr(top_products, "SHELF_PRODUCTS", 9)
     assert len(whole) == 12 * 4 and sorted(recommend.recommend_to_new_users(model, ratings, k=4).collect()) == whole
+
+
+def test_features_of_new_users_add_up_over_batches_and_shuffle_only_ratings(spark, monkeypatch):
+    # Made-up factors and ratings; users 1 and 2 rated alike, and null stands for ratings without a user.
+    rng = np.random.default_rng(6)
+    items = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(40, 3)))], "id int, features array<float>")
+    own = [(int(p), float(x)) for p, x in zip(rng.integers(0, 40, 30), rng.integers(1, 6, 30), strict=True)]
+    rows = [(u, p, x) for u in (1, 2) for p, x in own] + [(u, u % 40, 4.0) for u in range(3, 60)] + [(None, 5, 2.0)]
+    ratings = spark.createDataFrame(rows, "user_id int, product_id int, rating double").repartition(3)
+    whole = recommend.features_of_new_users(items, ratings)
+    # No sums are built before the shuffle: each would have one number per pair of features.
+    assert "Aggregate" not in whole._jdf.queryExecution().executedPlan().toString()
+    expected = {r["id"]: (r["features"], r["known_ratings"]) for r in whole.collect()}
+    assert len(expected) == 60 and expected[1] == expected[2] and expected[1][1] == 30 and None in expected
+    monkeypatch.setattr(recommend, "_RATINGS_AT_ONCE", 7)
+    got = recommend.features_of_new_users(items, ratings).collect()
+    assert len(got) == 60 and {r["id"]: (r["features"], r["known_ratings"]) for r in got} == expected
