@@ -5,8 +5,9 @@ toxic documents go, one of each group of near copies stays, documents that
 hold benchmark items go, credentials are masked, and the rest is sampled
 towards balanced sources and languages. Each stage's result is written under
 the checkpoint folder and read again by the next one. Every row gets a key of
-its own, written once before the first stage, and all stages keep, change,
-drop or sample rows by that key. So ``doc_id`` may be repeated or null.
+its own, written with the first stage's result, and all stages keep, change,
+drop or sample rows by that key. So ``doc_id`` may be repeated or null. Texts
+stay where they are: a stage decides row by row, or looks up a short list of keys.
 """
 
 from __future__ import annotations
@@ -42,8 +43,12 @@ def _by_key(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Documents whose key is not among the ``doc_id`` of ``found``."""
-    return docs.join(found.select(F.col("doc_id").alias(KEY)).distinct(), KEY, "left_anti").select(*docs.columns)
+    """Documents whose key is not among the ``doc_id`` of ``found``.
+
+    The keys are written first, so that Spark knows their size and sends a short list to the texts.
+    """
+    keys = materialize(found.select(F.col("doc_id").alias(KEY)).distinct(), name="dropped")
+    return docs.join(keys, KEY, "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +57,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null and empty texts stay. An empty table gives an empty table.
     """
     refuse_reserved(docs)
-    docs = keyed(docs)
     model = toxicity.train_on_labels(docs, read_table(spark, sf_dir, "labels"))
-    return _without(docs, toxicity.score_toxicity(_by_key(docs), model).where("predicted = 1"))
+    # The other columns travel inside a struct, where their names cannot clash.
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
+    rows = docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", others)
+    kept = toxicity.score_toxicity(rows, model, carried=("text", "others")).where("predicted = 0")
+    columns = (F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns)
+    return kept.select(*columns, F.col("doc_id").alias(KEY))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -103,9 +112,9 @@ def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Null and empty texts count as texts without tokens. An empty table gives an empty table.
     """
     docs = keyed(docs)
-    taken = source_mixing.mix_sources(_by_key(docs)).where("selected")
-    chosen = taken.select(F.col("doc_id").alias(KEY), (1 / F.col("probability")).alias("sampling_weight"))
-    return docs.join(chosen, KEY).drop(KEY)
+    rows = docs.select(F.col(KEY).alias("doc_id"), "text", "source", "lang", F.struct(*docs.columns).alias("row"))
+    taken = source_mixing.mix_sources(rows, carried=["row"]).where("selected")
+    return taken.select("row.*", (1 / F.col("probability")).alias("sampling_weight")).drop(KEY)
 
 
 STAGES = [

@@ -175,6 +175,8 @@ def scan_secrets(documents: DataFrame, labelled: DataFrame | None = None) -> Dat
 def redact(documents: DataFrame, findings: DataFrame, mask: str = "[secret]") -> DataFrame:
     """Replace all credentials found in ``text``; other columns stay as they are."""
     values = findings.where("secret").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("value").alias("_values"))
+    # Written first, so that Spark knows the size: few credentials are sent to the texts, and the texts stay in place.
+    values = materialize(values, name="secrets")
     # Longest first, so that no credential is left in part because a shorter one lies inside it.
     ordered = F.array_sort("_values", lambda a, b: F.length(b) - F.length(a))
     hidden = F.aggregate(ordered, F.col("text"), lambda text, v: F.replace(text, v, F.lit(mask)))

@@ -8,6 +8,8 @@ combination that is wanted. All of it is native Spark functions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -77,34 +79,38 @@ def rake(cells: DataFrame, budget: float = BUDGET, flatten: dict[str, float] = F
     return cells.select(*DIMENSIONS, "tokens", "wanted")
 
 
-def mix_sources(documents: DataFrame, budget: float = BUDGET, seed: str = "mix") -> DataFrame:
+def mix_sources(
+    documents: DataFrame, budget: float = BUDGET, seed: str = "mix", carried: Sequence[str] = ()
+) -> DataFrame:
     """Every document's chance to be taken, and whether it is.
 
     The choice depends on ``doc_id`` and ``seed`` only, so repeated rows share
     it. A null source or language counts as a value of its own, shown as
     ``(none)``. Null texts and those without words have no tokens and are not taken. An empty
     table gives an empty result. Only ``doc_id``, ``text``, ``source`` and
-    ``lang`` are read.
+    ``lang`` are read. The columns named in ``carried`` are given back too, so
+    that rows can be chosen without a join.
     """
     none = F.lit("(none)")
     text = F.coalesce("text", F.lit(""))
-    rows = materialize(
-        documents.select(
-            "doc_id",
-            F.coalesce("source", none).alias("source"),
-            F.coalesce("lang", none).alias("lang"),
-            topic_of(text).alias("topic"),
-            token_count(text).alias("n_tokens"),
-        ),
-        name="tokens",
+    rows = documents.select(
+        "doc_id",
+        F.coalesce("source", none).alias("source"),
+        F.coalesce("lang", none).alias("lang"),
+        topic_of(text).alias("topic"),
+        token_count(text).alias("n_tokens"),
+        *([text.rlike(TOKEN).alias("has_tokens"), *carried] if carried else []),
     )
+    if not carried:
+        # Carried columns are read again instead of being written once more.
+        rows = materialize(rows, name="tokens").withColumn("has_tokens", F.col("n_tokens") > 0)
     cells = rows.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens"))
     cells = materialize(rake(materialize(cells.where("tokens > 0"), name="cells"), budget), name="cells")
     chance = cells.select(*DIMENSIONS, (F.col("wanted") / F.col("tokens")).alias("probability"))
-    probability = F.when(F.col("n_tokens") > 0, F.coalesce("probability", F.lit(0.0))).otherwise(0.0)
+    probability = F.when(F.col("has_tokens"), F.coalesce("probability", F.lit(0.0))).otherwise(0.0)
     return (
         rows.join(chance, list(DIMENSIONS), "left")
-        .select("doc_id", *DIMENSIONS, "n_tokens", probability.alias("probability"))
+        .select("doc_id", *DIMENSIONS, "n_tokens", probability.alias("probability"), *carried)
         .withColumn("selected", unit_hash("doc_id", salt=seed) < F.col("probability"))
     )
 
